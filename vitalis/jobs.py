@@ -167,3 +167,262 @@ def features_long(spark: SparkSession, root: str) -> DataFrame:
 def department_cause_shares(spark: SparkSession, root: str) -> DataFrame:
     """Department shares of deaths per ICD chapter, per period."""
     return deaths.department_cause_shares(features_long(spark, root))
+
+
+# Dictionaries and crosswalks.
+
+def parse_code_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """One code-to-label pair per dictionary variable and code."""
+    from vitalis.operators.dictionary import parse_block_dictionary
+
+    return parse_block_dictionary(_t(spark, root).code_dictionary)
+
+
+def describe_icd_codes(spark: SparkSession, root: str) -> DataFrame:
+    """ICD-10 code-to-description lookup."""
+    from vitalis.operators.crosswalk import describe_codes
+
+    return describe_codes(_t(spark, root).icd_names)
+
+
+def build_range_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    """Three-character ICD-10 code to cause group."""
+    from vitalis.operators.crosswalk import build_range_crosswalk as build
+
+    return build(_t(spark, root).cause_rules)
+
+
+def check_stage_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Landed death-record schema against the declared landing schema."""
+    from vitalis.operators.quality import check_schema
+
+    raw = _t(spark, root).death_records
+    return check_schema(spark, raw.schema, deaths.check_stage_schema_columns(), strict=True)
+
+
+# Count files and report sheets.
+
+def unpivot_wide_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Count files in long form per file, code, sex and age band."""
+    from vitalis.plans import counts
+
+    return counts.unpivot_wide_counts(_t(spark, root).wide_counts)
+
+
+def short_list_mapping(spark: SparkSession, root: str) -> DataFrame:
+    """Short-list attributes and level of every code in the count files."""
+    from vitalis.plans import counts
+
+    t = _t(spark, root)
+    return counts.short_list_mapping(t.wide_counts, t.short_list)
+
+
+def fact_wide_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Count-file deaths by year, cause key, sex and age band."""
+    from vitalis.plans import counts
+
+    t = _t(spark, root)
+    return counts.fact_wide_counts(t.wide_counts, t.short_list)
+
+
+def stage_wide_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stage table of the count files."""
+    from vitalis.plans import counts
+
+    t = _t(spark, root)
+    return counts.stage_wide_counts(t.wide_counts, t.short_list)
+
+
+def detect_report_header(spark: SparkSession, root: str) -> DataFrame:
+    """Heading row and age labels of each report sheet."""
+    from vitalis.sources import report
+
+    return report.detect_header(_t(spark, root).report_cells)
+
+
+def flatten_report_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Report sheets as long counts per file, code, sex and age label."""
+    from vitalis.sources import report
+
+    return report.flatten_report(_t(spark, root).report_cells)
+
+
+def reconcile_report_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Stated totals of report rows against their band sums."""
+    from vitalis.sources import report
+
+    return report.reconcile_report_totals(_t(spark, root).report_cells)
+
+
+def convert_report_sheets(spark: SparkSession, root: str) -> DataFrame:
+    """Report sheets as wide cause x sex x band rows, checked against the stated totals."""
+    from vitalis.plans.counts import ALL_BANDS
+    from vitalis.sources import report
+
+    return report.convert_report_sheets(_t(spark, root).report_cells, list(ALL_BANDS))
+
+
+# Modelled estimates.
+
+def regional_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Modelled deaths by year and country."""
+    from vitalis.plans import estimates
+
+    return estimates.regional_trend(_t(spark, root).gbd_estimates)
+
+
+def country_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Countries compared on modelled deaths before and after 2020."""
+    from vitalis.plans import estimates
+
+    return estimates.country_comparison(_t(spark, root).gbd_estimates)
+
+
+def estimate_bounds_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Unusable values and inconsistent bounds per measure and metric."""
+    from vitalis.plans import estimates
+
+    return estimates.estimate_bounds_repair(_t(spark, root).gbd_estimates)
+
+
+def unmapped_estimate_values(spark: SparkSession, root: str) -> DataFrame:
+    """Estimate locations and causes the lookups miss."""
+    from vitalis.plans import estimates
+
+    t = _t(spark, root)
+    return estimates.unmapped_estimate_values(t.gbd_estimates, t.cause_rules)
+
+
+def stage_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """Stage table of modelled estimates."""
+    from vitalis.plans import estimates
+
+    t = _t(spark, root)
+    return estimates.stage_estimates(t.gbd_estimates, t.cause_rules)
+
+
+def dim_estimate_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Estimate-profile dimension of measure and metric pairs."""
+    from vitalis.plans import estimates
+
+    return estimates.dim_estimate_profile(_t(spark, root).gbd_estimates)
+
+
+# Indicator and population exports.
+
+def parse_indicator_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Indicator export rows with their preamble entries."""
+    from vitalis.sources.exports import parse_indicator_exports as parse
+
+    return parse(_t(spark, root).who_export_lines)
+
+
+def stage_who_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Stage table of indicator deaths."""
+    from vitalis.plans import who
+
+    return who.stage_indicators(_t(spark, root).who_export_lines)
+
+
+def stage_who_population(spark: SparkSession, root: str) -> DataFrame:
+    """Stage table of population by leaf age band."""
+    from vitalis.plans import who
+
+    return who.stage_population(_t(spark, root).who_export_lines)
+
+
+def small_cell_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Small indicator counts per country and indicator."""
+    from vitalis.plans import who
+
+    return who.small_cell_flags(_t(spark, root).who_export_lines)
+
+
+def fact_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """All-ages indicator fact."""
+    from vitalis.plans import who
+
+    return who.fact_indicators(_t(spark, root).who_export_lines)
+
+
+def fact_population(spark: SparkSession, root: str) -> DataFrame:
+    """Population fact of male and female leaf bands."""
+    from vitalis.plans import who
+
+    return who.fact_population(_t(spark, root).who_export_lines)
+
+
+def mortality_rate_per_100k(spark: SparkSession, root: str) -> DataFrame:
+    """Indicator deaths per 100,000 population."""
+    from vitalis.plans import who
+
+    return who.mortality_rate_per_100k(_t(spark, root).who_export_lines)
+
+
+# National series and run control.
+
+def stage_annual_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Stage table of national yearly death totals."""
+    from vitalis.plans import national
+
+    return national.stage_annual_totals(_t(spark, root).annual_totals)
+
+
+def stage_annual_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Stage table of national yearly death rates per 100,000."""
+    from vitalis.plans import national
+
+    return national.stage_annual_rates(_t(spark, root).annual_rates)
+
+
+def national_series(spark: SparkSession, root: str) -> DataFrame:
+    """National totals and rates merged per year."""
+    from vitalis.plans import national
+
+    t = _t(spark, root)
+    return national.national_series(t.annual_totals, t.annual_rates)
+
+
+def national_rate_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Average national rate per 100,000 by year."""
+    from vitalis.plans import national
+
+    t = _t(spark, root)
+    return national.national_rate_by_year(t.annual_totals, t.annual_rates)
+
+
+def latest_successful_run(spark: SparkSession, root: str) -> DataFrame:
+    """Newest successful run per pipeline."""
+    from vitalis.plans import national
+
+    return national.latest_successful_run(_t(spark, root).run_log)
+
+
+def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    """Declared natural keys of the raw inputs: rows, distinct keys and collisions."""
+    from functools import reduce
+
+    from vitalis.operators.quality import check_primary_key as check
+
+    t = _t(spark, root)
+    checks = [
+        (t.annual_totals, ["year"], "annual_totals"),
+        (t.annual_rates, ["year"], "annual_rates"),
+        (t.short_list, ["codigo"], "short_list"),
+        (t.run_log, ["run_id"], "run_log"),
+        (t.wide_counts, ["_source_file", "codigo", "sexo"], "wide_counts"),
+    ]
+    return reduce(DataFrame.unionByName, [check(df, keys, name) for df, keys, name in checks])
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Null and orphan references from count and estimate rows to their lookups."""
+    from pyspark.sql import functions as F
+
+    from vitalis.operators.quality import check_foreign_key
+
+    t = _t(spark, root)
+    groups = t.cause_rules.filter(F.col("rule_kind") == "ranges")
+    return check_foreign_key(t.wide_counts, "codigo", t.short_list, "codigo", "wide_counts.codigo").unionByName(
+        check_foreign_key(t.gbd_estimates, "cause", groups, "group_name", "gbd_estimates.cause")
+    )
