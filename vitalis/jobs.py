@@ -426,3 +426,179 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     return check_foreign_key(t.wide_counts, "codigo", t.short_list, "codigo", "wide_counts.codigo").unionByName(
         check_foreign_key(t.gbd_estimates, "cause", groups, "group_name", "gbd_estimates.cause")
     )
+
+
+# Star schema.
+
+def _inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    t = _t(spark, root)
+    names = ("death_records", "code_dictionary", "icd_names", "cause_rules", "short_list", "wide_counts",
+             "gbd_estimates", "who_export_lines", "annual_totals", "annual_rates")
+    return {n: getattr(t, n) for n in names}
+
+
+def dim_time(spark: SparkSession, root: str) -> DataFrame:
+    """Time dimension of monthly and annual members."""
+    from vitalis.plans import warehouse
+
+    t = _t(spark, root)
+    return warehouse.dim_time(t.death_records, t.annual_totals, t.annual_rates)
+
+
+def dim_geography(spark: SparkSession, root: str) -> DataFrame:
+    """Geography dimension of places of death and estimate countries."""
+    from vitalis.plans import warehouse
+
+    t = _t(spark, root)
+    return warehouse.dim_geography(t.death_records, t.code_dictionary, t.gbd_estimates)
+
+
+def dim_person_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Person-profile dimension."""
+    from vitalis.plans import warehouse
+
+    t = _t(spark, root)
+    return warehouse.dim_person_profile(t.death_records, t.code_dictionary)
+
+
+def dim_cause(spark: SparkSession, root: str) -> DataFrame:
+    """Cause dimension over the four cause vocabularies."""
+    from vitalis.plans import warehouse
+
+    t = _t(spark, root)
+    return warehouse.dim_cause(t.death_records, t.icd_names, t.cause_rules, t.short_list, t.gbd_estimates,
+                               t.who_export_lines)
+
+
+def fact_deaths(spark: SparkSession, root: str) -> DataFrame:
+    """Main death fact at natural-key grain."""
+    from vitalis.plans import warehouse
+
+    t = _t(spark, root)
+    return warehouse.fact_deaths_natural(t.death_records, t.code_dictionary)
+
+
+def fact_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """Estimate fact keyed to the dimensions."""
+    from vitalis.plans import estimates, warehouse
+
+    inputs = _inputs(spark, root)
+    dims = {
+        "dim_geografia": warehouse.dim_geography(inputs["death_records"], inputs["code_dictionary"],
+                                                 inputs["gbd_estimates"]),
+        "dim_tiempo": warehouse.dim_time(inputs["death_records"], inputs["annual_totals"], inputs["annual_rates"]),
+        "dim_causa": warehouse.dim_cause(inputs["death_records"], inputs["icd_names"], inputs["cause_rules"],
+                                         inputs["short_list"], inputs["gbd_estimates"], inputs["who_export_lines"]),
+        "dim_ihme_perfil": estimates.dim_estimate_profile(inputs["gbd_estimates"]),
+    }
+    staged = estimates.stage_estimates(inputs["gbd_estimates"], inputs["cause_rules"])
+    return warehouse.fact_estimates(staged, dims)
+
+
+def range_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Death rows split into chunks of twenty time keys."""
+    from vitalis.plans import replication
+
+    t = _t(spark, root)
+    return replication.death_time_chunks(t.death_records, t.annual_totals, t.annual_rates, size=20)
+
+
+def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Build and write all fourteen tables, then validate them; returns the table row counts and verdict."""
+    from vitalis.plans import replication
+
+    return replication.build_and_validate(spark, _inputs(spark, root))
+
+
+def validate_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Validation report of the star schema built from the landed tables."""
+    from vitalis.plans import replication, warehouse
+
+    return warehouse.validate_star(replication.materialise_star(spark, _inputs(spark, root)))
+
+
+def replicate_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Build the warehouse and copy every table to a replica folder; returns the replication report."""
+    from vitalis.plans import replication
+    from vitalis.sources.files import new_run_dir
+
+    tables = replication.materialise_star(spark, _inputs(spark, root))
+    replica = replication.ParquetReplica(spark, new_run_dir(spark, "replica"))
+    return replication.replication_report(replication.replicate_tables(tables, replica))
+
+
+def replication_report(spark: SparkSession, root: str) -> DataFrame:
+    """Copy the run-control table and its latest-success summary to a replica and report both counts."""
+    from vitalis.plans import national, replication
+    from vitalis.sources.files import new_run_dir
+
+    run_log = _t(spark, root).run_log
+    tables = {"run_log": run_log, "run_log_latest_success": national.latest_successful_run(run_log)}
+    replica = replication.ParquetReplica(spark, new_run_dir(spark, "replica"))
+    return replication.replication_report(replication.replicate_tables(tables, replica))
+
+
+def stage_death_records(spark: SparkSession, root: str) -> DataFrame:
+    """Stage table of death certificates (41 columns)."""
+    from vitalis.plans.staging import stage_death_records as stage
+
+    t = _t(spark, root)
+    return stage(t.death_records, t.code_dictionary, t.icd_names, t.cause_rules)
+
+
+# Models.
+
+def excess_deaths(spark: SparkSession, root: str) -> DataFrame:
+    """Expected and excess deaths per month from the pre-2020 seasonal trend."""
+    from vitalis.plans import models
+
+    return models.excess_deaths(features_long(spark, root))
+
+
+def excess_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Excess deaths per year with the post-2019 peak year."""
+    from vitalis.plans import models
+
+    return models.excess_summary(models.excess_deaths(features_long(spark, root)))
+
+
+def forecast_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly projections for 2025-2027 from the 2022-2024 seasonal trend."""
+    from vitalis.plans import models
+
+    return models.forecast_monthly(features_long(spark, root))
+
+
+def forecast_scenarios(spark: SparkSession, root: str) -> DataFrame:
+    """Annual projections for 2025-2027 from three trend windows."""
+    from vitalis.plans import models
+
+    return models.forecast_scenarios(features_long(spark, root))
+
+
+def fit_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """In-sample R-squared of the baseline and forecast fits."""
+    from vitalis.plans import models
+
+    return models.fit_metrics(features_long(spark, root))
+
+
+def driver_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Top twenty factors of a 200-tree random forest, with held-out R-squared."""
+    from vitalis.plans import models
+
+    return models.driver_importance(features_long(spark, root))
+
+
+def segment_departments(spark: SparkSession, root: str) -> DataFrame:
+    """Departments clustered by standardised cause-chapter shares, both periods together."""
+    from vitalis.plans import models
+
+    return models.segment_departments(features_long(spark, root))
+
+
+def segment_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Pre and post cluster per department and whether it changed."""
+    from vitalis.plans import models
+
+    return models.segment_transitions(models.segment_departments(features_long(spark, root)))

@@ -68,8 +68,13 @@ def variable_pairs(pairs: DataFrame, prefix: str) -> DataFrame:
     return pairs.filter(F.col("variable").startswith(prefix)).select("code", "label")
 
 
+def label_keys(pairs: DataFrame) -> DataFrame:
+    """(variable, lower-case label, label): the case-insensitive label lookup of every variable."""
+    return pairs.groupBy("variable", F.lower("label").alias("label_key")).agg(F.min("label").alias("label"))
+
+
 def decode_column(df: DataFrame, column: str, pairs: DataFrame, prefix: str, out: str | None = None,
-                  match_labels: bool = False, checked: bool = False) -> DataFrame:
+                  match_labels: bool = False, checked: bool = False, labels: DataFrame | None = None) -> DataFrame:
     """Decode `column` (already cleaned) by the dictionary variable named by `prefix`.
 
     A value equal to a code becomes its label. With `match_labels`, a value equal to a
@@ -84,10 +89,10 @@ def decode_column(df: DataFrame, column: str, pairs: DataFrame, prefix: str, out
     res = df.join(codes, df[column] == codes[f"__c_{out}"], "left")
     decoded = F.coalesce(F.col(f"__l_{out}"), F.col(column))
     if match_labels:
-        labels = (
-            variable_pairs(pairs, prefix)
-            .groupBy(F.lower("label").alias(f"__k_{out}"))
-            .agg(F.min("label").alias(f"__m_{out}"))
+        if labels is None:
+            labels = label_keys(pairs)
+        labels = labels.filter(F.col("variable").startswith(prefix)).select(
+            F.col("label_key").alias(f"__k_{out}"), F.col("label").alias(f"__m_{out}")
         )
         labels = F.broadcast(labels) if checked else bounded_broadcast(labels)
         res = res.join(labels, F.lower(res[column]) == labels[f"__k_{out}"], "left")

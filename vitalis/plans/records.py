@@ -16,7 +16,7 @@ from vitalis.functions.codes import (
 from vitalis.functions.parse import date_from_parts, int_in_range, month_number
 from vitalis.functions.text import clean_text
 from vitalis.operators.crosswalk import apply_prefix_crosswalk, cause_group_table
-from vitalis.operators.dictionary import DEATH_RECORD_VARIABLES, checked_pairs, decode_column
+from vitalis.operators.dictionary import DEATH_RECORD_VARIABLES, checked_pairs, decode_column, label_keys
 
 # Years accepted as a year of death or registration.
 YEAR_MIN, YEAR_MAX = 1900, 2030
@@ -86,10 +86,20 @@ def dictionary_pairs(dictionary: DataFrame) -> DataFrame:
 
 
 class Decoder:
-    """Decodes death-record columns by the variable dictionary, checking its size once."""
+    """Decodes death-record columns by the variable dictionary, checking its size once.
+
+    The parsed dictionary is checkpointed to the shared checkpoint folder: each decoded
+    column broadcasts a slice of it, and those broadcasts then read a small file instead
+    of re-running the windowed parse.
+    """
 
     def __init__(self, dictionary: DataFrame):
-        self.pairs, self.small = checked_pairs(dictionary_pairs(dictionary))
+        from vitalis.sources.files import shared_dir
+
+        shared_dir(dictionary.sparkSession)
+        pairs = dictionary_pairs(dictionary).checkpoint(eager=True)
+        self.pairs, self.small = checked_pairs(pairs)
+        self.labels = label_keys(self.pairs).checkpoint(eager=True)
 
     def prefix_of(self, column: str) -> str:
         return dict((c, p) for p, c in DEATH_RECORD_VARIABLES)[column]
@@ -98,7 +108,7 @@ class Decoder:
         tmp = f"__clean_{out}"
         df = df.withColumn(tmp, clean_text(column))
         df = decode_column(df, tmp, self.pairs, self.prefix_of(column), out=out,
-                           match_labels=match_labels, checked=self.small)
+                           match_labels=match_labels, checked=self.small, labels=self.labels)
         return df.drop(tmp)
 
     def with_department(self, df: DataFrame, out: str = "department") -> DataFrame:
