@@ -602,3 +602,55 @@ def segment_transitions(spark: SparkSession, root: str) -> DataFrame:
     from vitalis.plans import models
 
     return models.segment_transitions(models.segment_departments(features_long(spark, root)))
+
+
+# Streams.
+
+def stream_monthly_death_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly death counts maintained by a restartable stream over the death-record files."""
+    from vitalis.sources.files import new_run_dir
+    from vitalis.sources.tables import table_path
+    from vitalis.streaming.deaths import stream_monthly_counts
+
+    return stream_monthly_counts(spark, table_path(root, "death_records"), new_run_dir(spark, "monthly-stream"))
+
+
+def land_death_records_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Land the death-record files through a restartable stream; rows landed per source file."""
+    from vitalis.sources.files import new_run_dir
+    from vitalis.sources.tables import table_path
+    from vitalis.streaming.deaths import land_incrementally, landed_files_report
+
+    work = new_run_dir(spark, "landing")
+    landing = land_incrementally(spark, table_path(root, "death_records"), f"{work}/table", f"{work}/checkpoint")
+    return landed_files_report(landing)
+
+
+def top_causes_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Ten leading cause groups in certificates and in count files."""
+    t = _t(spark, root)
+    return deaths.top_causes_by_source(t.death_records, t.cause_rules, t.wide_counts, t.short_list)
+
+
+def country_cause_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Annual deaths by country and cause from estimates, certificates and count files."""
+    t = _t(spark, root)
+    return deaths.country_cause_trend(t.gbd_estimates, t.death_records, t.cause_rules, t.wide_counts, t.short_list)
+
+
+def publish_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Export the feature and prediction tables as Parquet and CSV and register them as views."""
+    from vitalis.plans import models
+    from vitalis.sources.files import new_run_dir
+
+    tables = models.prediction_tables(features_long(spark, root), with_drivers=False)
+    return models.publish_tables(tables, new_run_dir(spark, "predictions"))
+
+
+def train_models(spark: SparkSession, root: str) -> DataFrame:
+    """The whole modelling job, drivers included, publishing every prediction table."""
+    from vitalis.plans import models
+    from vitalis.sources.files import new_run_dir
+
+    tables = models.prediction_tables(features_long(spark, root), with_drivers=True)
+    return models.publish_tables(tables, new_run_dir(spark, "models"))

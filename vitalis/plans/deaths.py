@@ -356,3 +356,37 @@ def check_stage_schema_columns():
     cols += [("anio", "int", True), ("_source_file", "string", True), ("_ingestion_timestamp", "timestamp", True)]
     return cols
 
+
+
+def top_causes_by_source(raw: DataFrame, rules: DataFrame, wide: DataFrame, short_list: DataFrame,
+                         k: int = 10) -> DataFrame:
+    """The `k` leading cause groups in each death-count source (certificates and count files)."""
+    from vitalis.plans.counts import deaths_by_short_list_group
+
+    rec = deaths_by_cause_group(raw, rules).withColumn("source", F.lit("records"))
+    cnt = deaths_by_short_list_group(wide, short_list).withColumn("source", F.lit("wide_counts"))
+    both = rec.unionByName(cnt)
+    ranked = top_k(both, [F.col("deaths").desc_nulls_last(), F.col("gbd_nombre").asc_nulls_last()], k,
+                   by=["source"], rank_name="cause_rank")
+    return ranked.select("source", F.col("cause_rank").cast("int"), "gbd_nombre", "deaths")
+
+
+def country_cause_trend(estimates_raw: DataFrame, raw: DataFrame, rules: DataFrame, wide: DataFrame,
+                        short_list: DataFrame) -> DataFrame:
+    """Annual deaths by country and cause from modelled estimates, certificates and count files."""
+    from vitalis.operators.lookup import bounded_broadcast
+    from vitalis.plans.counts import unpivot_wide_counts
+    from vitalis.plans.estimates import regional_deaths
+
+    est = regional_deaths(estimates_raw).groupBy("pais", "anio", "causa").agg(F.sum("valor").alias("deaths"))
+    est = est.select(F.lit("estimates").alias("source"), "pais", "anio", "causa", "deaths")
+    rec = with_cause_group(with_year(counted(raw)), rules).groupBy(
+        F.col("year").alias("anio"), F.col("gbd_nombre").alias("causa")).agg(F.count(F.lit(1)).alias("deaths"))
+    rec = rec.select(F.lit("records").alias("source"), F.lit("Guatemala").alias("pais"), "anio", "causa",
+                     F.col("deaths").cast("double"))
+    long = unpivot_wide_counts(wide)
+    t = bounded_broadcast(short_list.select(F.col("codigo").alias("__sl"), F.col("gbd_nombre").alias("causa")))
+    cnt = long.join(t, long["codigo"] == t["__sl"], "left").groupBy("anio", "causa").agg(
+        F.sum("defunciones").cast("double").alias("deaths"))
+    cnt = cnt.select(F.lit("wide_counts").alias("source"), F.lit("Panama").alias("pais"), "anio", "causa", "deaths")
+    return est.unionByName(rec).unionByName(cnt)
