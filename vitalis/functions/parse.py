@@ -19,26 +19,32 @@ MONTH_NAMES = (
 )
 
 
+def within(v: Column, lo=None, hi=None) -> Column:
+    """`v` if it lies within inclusive bounds, else NULL, evaluating `v` once.
+
+    The value goes through a one-element array filter, so an expensive `v` (a cast of
+    cleaned text) is computed once even inside a filter condition.
+    """
+    def keep(e):
+        cond = e.isNotNull()
+        if lo is not None:
+            cond = cond & (e >= lo)
+        if hi is not None:
+            cond = cond & (e <= hi)
+        return cond
+
+    return F.get(F.filter(F.array(v), keep), 0)
+
+
 def int_in_range(c, lo: int | None = None, hi: int | None = None) -> Column:
     """Text or number as an integer within inclusive bounds, else NULL."""
-    v = _col(c).try_cast("int")
-    cond = v.isNotNull()
-    if lo is not None:
-        cond = cond & (v >= lo)
-    if hi is not None:
-        cond = cond & (v <= hi)
-    return F.when(cond, v)
+    return within(_col(c).try_cast("int"), lo, hi)
 
 
 def number_in_range(c, lo: float | None = None, hi: float | None = None) -> Column:
     """Text or number as a double within inclusive bounds, else NULL. NaN is NULL."""
     v = F.trim(_col(c).cast("string")).try_cast("double")
-    cond = v.isNotNull() & ~F.isnan(v)
-    if lo is not None:
-        cond = cond & (v >= lo)
-    if hi is not None:
-        cond = cond & (v <= hi)
-    return F.when(cond, v)
+    return within(F.nanvl(v, F.lit(None).cast("double")), lo, hi)
 
 
 def truncated_count(c) -> Column:
@@ -47,13 +53,21 @@ def truncated_count(c) -> Column:
     return F.when(v.isNotNull() & ~F.isnan(v), v.cast("long"))
 
 
+def month_spellings() -> list[tuple[str, int]]:
+    """Every accepted spelling of a month (lower case): its name, `1`-`12` and `01`-`09`."""
+    out = [(m, i) for i, m in enumerate(MONTH_NAMES, 1)]
+    out += [(str(i), i) for i in range(1, 13)] + [(f"0{i}", i) for i in range(1, 10)]
+    return out
+
+
 def month_number(c) -> Column:
-    """Spanish month name in any case, or 1-12 with an optional leading zero, else NULL."""
-    c = _col(c)
-    by_name = F.create_map(*[x for i, m in enumerate(MONTH_NAMES, 1) for x in (F.lit(m), F.lit(i))])
-    named = F.element_at(by_name, F.lower(c))
-    numeric = F.when(c.rlike(r"^0?([1-9]|1[0-2])$"), c.try_cast("int"))
-    return F.coalesce(named, numeric)
+    """Spanish month name in any case, or 1-12 with an optional leading zero, else NULL.
+
+    One map lookup over every accepted spelling, so the input is evaluated once.
+    """
+    words = month_spellings()
+    pos = F.array_position(F.array(*[F.lit(k) for k, _ in words]), F.lower(_col(c)))
+    return F.get(F.array(*[F.lit(i) for _, i in words]), (pos - 1).cast("int"))
 
 
 def month_name(n) -> Column:

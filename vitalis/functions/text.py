@@ -8,6 +8,8 @@ they run inside whole-stage code generation with no Python per row.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,15 +26,19 @@ def _col(c) -> Column:
 
 def squash_spaces(c) -> Column:
     """No-break space and BOM become space, white-space runs collapse to one space, ends trim."""
-    c = F.regexp_replace(_col(c), INVISIBLE_SPACES, " ")
+    c = F.translate(_col(c), "\u00a0\ufeff", "  ")
     return F.trim(F.regexp_replace(c, r"\s+", " "))
 
 
 def clean_text(c, unknown_markers=("ignorado",)) -> Column:
-    """Squash spaces; an empty result or an unknown marker (compared ignoring case) is NULL."""
-    s = squash_spaces(c)
-    markers = [m.lower() for m in unknown_markers]
-    return F.when((s == "") | F.lower(s).isin(markers), F.lit(None).cast("string")).otherwise(s)
+    """Squash spaces; an empty result or an unknown marker (compared ignoring case) is NULL.
+
+    Written so that the input is referenced once: filters on derived values are not
+    de-duplicated by code generation, and a repeated regular expression costs per row.
+    """
+    alternatives = "|".join(re.escape(m) for m in unknown_markers)
+    s = F.regexp_replace(squash_spaces(c), f"(?i)^({alternatives})$", "")
+    return F.nullif(s, F.lit(""))
 
 
 def blank_to_null(c) -> Column:
