@@ -72,6 +72,8 @@ def test_unpivot_merges_ages_one_to_four(spark):
     got = sorted(tuple(r) for r in unpivot_wide_counts(df).collect())
     assert got == [("f.csv", 2015, "001", "Hombres", 2, 6), ("f.csv", 2015, "001", "Hombres", 3, None),
                    ("f.csv", 2015, "002", "Mujeres", 2, None), ("f.csv", 2015, "002", "Mujeres", 3, None)]
+    absent = df.withColumn("de_5_a_9", F.lit(None).cast("string"))
+    assert all(r.id_etario != 3 for r in unpivot_wide_counts(absent).collect())
 
 
 def cells(spark, header_row=4):
