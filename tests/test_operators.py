@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from vitalis.operators.crosswalk import build_range_crosswalk, cause_group_table, describe_codes
 from vitalis.operators.dictionary import parse_block_dictionary
 from vitalis.operators.quality import check_foreign_key, check_primary_key
+from vitalis.operators.reshape import carry_forward
 from vitalis.plans.counts import unpivot_wide_counts
 from vitalis.plans.estimates import estimate_bounds_repair
 from vitalis.plans.national import append_new_rows, stage_annual_rates
@@ -142,3 +143,27 @@ def test_append_new_rows_is_idempotent(spark):
     assert new.count() == 3
     again = append_new_rows(batch, existing.unionByName(new))
     assert again.count() == 0
+
+
+def test_carry_forward_matches_a_sequential_fill(spark):
+    import random
+
+    rnd = random.Random(7)
+    rows = []
+    for g in ("a", "b", None):
+        pos = sorted(rnd.sample(range(0, 60), 35))
+        for p in pos:
+            v = rnd.choice(["x", "y", "z"]) if rnd.random() < 0.2 else None
+            rows.append((g, p, v))
+    rows.append(("c", 5, None))
+    df = spark.createDataFrame(rows, "g string, pos long, v string")
+    expected = []
+    for g in ("a", "b", None, "c"):
+        last = None
+        for _, p, v in sorted((r for r in rows if r[0] == g), key=lambda r: r[1]):
+            last = v if v is not None else last
+            expected.append((g, p, v, last))
+    for block in (1, 3, 1000):
+        got = carry_forward(df, "v", ["g"], "pos", "filled", block=block).collect()
+        key = lambda r: (r[0] is None, r[0] or "", r[1])
+        assert sorted((tuple(r) for r in got), key=key) == sorted(expected, key=key)

@@ -9,11 +9,12 @@ carried down its block with a window per source file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalis.functions.text import clean_text
 from vitalis.operators.lookup import bounded_broadcast
+from vitalis.operators.reshape import carry_forward
 
 # The cell that marks a repeated heading row in the dictionary.
 HEADING_CODE = "Código"
@@ -55,8 +56,7 @@ def parse_block_dictionary(lines: DataFrame, order: str = "line_no", file_col: s
         clean_text(code_col).alias("code"),
         clean_text(label_col).alias("label"),
     ).filter(F.coalesce(F.col("code") != HEADING_CODE, F.lit(True)))
-    w = Window.partitionBy("__file").orderBy("__line").rowsBetween(Window.unboundedPreceding, 0)
-    carried = rows.withColumn("variable", F.last("variable", ignorenulls=True).over(w))
+    carried = carry_forward(rows, "variable", ["__file"], "__line", "variable")
     pairs = carried.filter(F.col("variable").isNotNull() & F.col("code").isNotNull() & F.col("label").isNotNull())
     return pairs.groupBy("variable", "code").agg(
         F.max_by("label", F.struct("__line", "__file")).alias("label")

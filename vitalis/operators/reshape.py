@@ -96,6 +96,37 @@ def best_row_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> Dat
     return df.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
 
 
+# Consecutive positions per block of a carry-forward scan: the most rows one task sorts.
+CARRY_BLOCK_POSITIONS = 65_536
+
+
+def carry_forward(df: DataFrame, value: Column | str, by: list[str], order: str, out: str,
+                  block: int = CARRY_BLOCK_POSITIONS) -> DataFrame:
+    """Set `out`: the last non-NULL `value` at or before each row of its `by` group by `order`.
+
+    The same result as `last(value, ignorenulls)` over a window from the group's start, but
+    a segmented scan, so a group never has to fit in one task: rows are cut into blocks of
+    `block` consecutive `order` positions (an integral line or row number); each block fills
+    itself with a window, and a table of one row per block (its last non-NULL value) passes
+    values on to the blocks after it. That table is about `block` times smaller than the
+    input; AQE broadcasts it when small and otherwise shuffles it on the block key.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    rows = df.withColumn("__v", v).withColumn("__blk", F.floor(F.col(order) / F.lit(block)).cast("long"))
+    inside = Window.partitionBy(*by, "__blk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("__local", F.last("__v", ignorenulls=True).over(inside))
+    ends = rows.groupBy(*by, "__blk").agg(
+        F.max_by("__v", F.when(F.col("__v").isNotNull(), F.col(order))).alias("__end")
+    )
+    earlier = Window.partitionBy(*by).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = ends.select(*[F.col(c).alias(f"__c_{i}") for i, c in enumerate(by)], F.col("__blk").alias("__c_blk"),
+                        F.last("__end", ignorenulls=True).over(earlier).alias("__in"))
+    cond = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(carry[f"__c_{i}"]) for i, c in enumerate(by)],
+                  rows["__blk"] == carry["__c_blk"])
+    j = rows.join(carry, cond, "left")
+    return j.select(*[c for c in df.columns if c != out], F.coalesce("__local", "__in").alias(out))
+
+
 def assign_surrogate_key(df: DataFrame, name: str, order: list[Column]) -> DataFrame:
     """Number rows 1..n in `order` (NULLs first by default).
 

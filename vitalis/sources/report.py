@@ -14,11 +14,12 @@ window partition fits a task however many sheets there are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalis.functions.text import blank_to_null
 from vitalis.operators.lookup import bounded_broadcast
+from vitalis.operators.reshape import carry_forward
 
 # Candidate heading rows (0-based) and the first data row.
 HEADER_ROWS = (4, 5)
@@ -107,8 +108,7 @@ def sex_rows(cells: DataFrame) -> DataFrame:
         F.when(c0.rlike(r"^[0-9]{3}$"), F.concat(F.lit("open:"), c0))
         .when(c0.rlike(r"^[0-9]{3}-[0-9]{3}$") | (c0 == TOTAL_LABEL) | (c0 == HEADING_CODE), F.lit("close"))
     )
-    w = Window.partitionBy("file").orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
-    state = rows.withColumn("__state", F.last(event, ignorenulls=True).over(w))
+    state = carry_forward(rows, event, ["file"], "row_no", "__state")
     code = F.when(F.col("__state").startswith("open:"), F.substring(F.col("__state"), 6, 3))
     sex = F.lower(F.col("c1"))
     return state.filter(c0.isNull() & sex.isin(*SEX_LABELS) & code.isNotNull()).select(
