@@ -2,9 +2,10 @@
 
 Cause-group rules are written as ICD-10 ranges that may cross letters (`N77-O12.6`) and
 overlap between groups. Instead of a range join against every death, the rules are
-expanded once into an equi-join table keyed by the three-character code. That table is
-bounded by the code space itself (26 letters x 100 numbers = 2,600 rows), so
-broadcasting it is always safe.
+expanded once into an equi-join table keyed by the three-character code. The expanded
+ranges are bounded by the code space itself (26 letters x 100 numbers = 2,600 rows);
+overrides and name-only codes add rule rows, so the table is broadcast after a capped
+count rather than on trust.
 """
 
 from __future__ import annotations
@@ -14,12 +15,7 @@ from pyspark.sql import functions as F
 
 from vitalis.functions.codes import ICD10_PATTERN
 from vitalis.functions.text import squash_spaces
-
-# Upper bound on distinct three-character ICD-10 codes: one letter and two digits.
-ICD3_SPACE = 26 * 100
-
-# Upper bound on distinct well-formed ICD-10 codes: 3-character codes with an optional 4th letter or digit.
-ICD4_SPACE = ICD3_SPACE * 37
+from vitalis.operators.lookup import bounded_broadcast
 
 _END = r"^\s*([A-Z])([0-9]{2})"
 
@@ -85,7 +81,7 @@ def build_range_crosswalk(rules: DataFrame) -> DataFrame:
     merged = single.join(overrides, "icd3", "full_outer").select(
         "icd3", F.coalesce("override_group", "group_name").alias("group_name")
     )
-    return merged.join(F.broadcast(groups), "group_name", "left").select(
+    return merged.join(bounded_broadcast(groups), "group_name", "left").select(
         "icd3", F.col("group_name").alias("gbd_nombre"), "gbd_code", F.col("gbd_id").cast("int")
     )
 
@@ -113,9 +109,9 @@ def cause_group_table(rules: DataFrame) -> DataFrame:
 def apply_prefix_crosswalk(df: DataFrame, code_col: str, table: DataFrame) -> DataFrame:
     """Attach gbd_code, gbd_nombre and gbd_id by the first three characters of `code_col`.
 
-    The table is keyed by three-character codes, so at most ICD3_SPACE rows: broadcast.
+    The table is keyed by cause codes from the rules, so it is broadcast after a capped count.
     """
-    t = F.broadcast(table.withColumnRenamed("icd3", "__icd3"))
+    t = bounded_broadcast(table.withColumnRenamed("icd3", "__icd3"))
     return df.join(t, F.substring(df[code_col], 1, 3) == t["__icd3"], "left").drop("__icd3")
 
 
@@ -145,7 +141,5 @@ def short_list_attributes(short_list: DataFrame) -> DataFrame:
 
 def apply_code_crosswalk(df: DataFrame, key: str, table: DataFrame, table_key: str) -> DataFrame:
     """Exact-key left join to a small crosswalk (short list, cause names, indicator slugs)."""
-    from vitalis.operators.lookup import bounded_broadcast
-
     t = bounded_broadcast(table)
     return df.join(t, df[key] == t[table_key], "left").drop(t[table_key])

@@ -14,6 +14,7 @@ from vitalis.functions.codes import ALL_AGES_ID, age_band_id
 from vitalis.functions.parse import int_in_range, number_in_range
 from vitalis.functions.text import strip_parenthetical
 from vitalis.operators.reshape import percent_change
+from vitalis.operators.lookup import bounded_broadcast
 
 # Country name -> ISO3 code of the locations the warehouse keeps.
 COUNTRY_CODES = (
@@ -105,7 +106,7 @@ def estimate_bounds_repair(raw: DataFrame) -> DataFrame:
 
 def unmapped_estimate_values(raw: DataFrame, rules: DataFrame) -> DataFrame:
     """Distinct locations and causes that the country and cause lookups miss, with row counts."""
-    groups = F.broadcast(
+    groups = bounded_broadcast(
         rules.filter(F.col("rule_kind") == "ranges").select(F.col("group_name").alias("__g")).distinct()
     )
     loc = raw.groupBy(F.trim("location").alias("value")).agg(F.count(F.lit(1)).alias("rows"))
@@ -137,7 +138,7 @@ def stage_estimates(raw: DataFrame, rules: DataFrame) -> DataFrame:
     Bounds that contradict the value are removed (NULL); rows equal after staging count once.
     The cause keeps its name; the group code comes from the cause rules when the name matches.
     """
-    groups = F.broadcast(
+    groups = bounded_broadcast(
         rules.filter(F.col("rule_kind") == "ranges").groupBy("group_name").agg(
             F.min("gbd_code").alias("gbd_code"), F.min("gbd_id").alias("gbd_id")
         )

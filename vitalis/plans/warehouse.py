@@ -172,7 +172,7 @@ def dim_cause(raw_deaths: DataFrame | None, icd_names: DataFrame, rules: DataFra
         codes = with_cause(raw_deaths).select("cause_code")
     codes = codes.filter(F.col("cause_code").isNotNull()).distinct()
     rec = codes.join(bounded_broadcast(names), codes["cause_code"] == names["cie10_code"], "left").drop("cie10_code")
-    rec = rec.join(F.broadcast(groups), F.substring(rec["cause_code"], 1, 3) == groups["icd3"], "left")
+    rec = rec.join(bounded_broadcast(groups), F.substring(rec["cause_code"], 1, 3) == groups["icd3"], "left")
     parts = [rec.select(F.col("cause_code").alias("cause_key"), F.col("cause_code").alias("cie10_code"),
                         "cie10_nombre", "gbd_code", "gbd_nombre")]
     if short_list is not None:
@@ -184,7 +184,7 @@ def dim_cause(raw_deaths: DataFrame | None, icd_names: DataFrame, rules: DataFra
     if raw_estimates is not None:
         g = rules.filter(F.col("rule_kind") == "ranges").groupBy("group_name").agg(F.min("gbd_code").alias("gbd_code"))
         est = estimates.survives_staging(raw_estimates).select(F.trim("cause").alias("group_name")).distinct()
-        est = est.join(F.broadcast(g), "group_name", "left")
+        est = est.join(bounded_broadcast(g), "group_name", "left")
         parts.append(est.select(F.coalesce("gbd_code", F.concat(F.lit("IHME:"), F.col("group_name"))).alias("cause_key"),
                                 F.lit(None).cast("string").alias("cie10_code"),
                                 F.lit(None).cast("string").alias("cie10_nombre"),
