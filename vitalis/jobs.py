@@ -86,6 +86,11 @@ def deaths_by_occurrence_date(spark: SparkSession, root: str) -> DataFrame:
     return deaths.deaths_by_occurrence_date(_t(spark, root).death_records)
 
 
+def registration_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Deaths per file year by years between death and registration, with their share."""
+    return deaths.registration_lag(_t(spark, root).death_records)
+
+
 def deaths_by_age_band(spark: SparkSession, root: str) -> DataFrame:
     """Deaths per band of the age grid."""
     t = _t(spark, root)

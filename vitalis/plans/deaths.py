@@ -7,7 +7,7 @@ they group by, so the heavy work is one distinct and one partial/final aggregate
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalis.functions.codes import icd_chapter, period_label, is_pre_covid, sex_flags
@@ -15,7 +15,7 @@ from vitalis.functions.parse import period_start
 from vitalis.functions.text import INVISIBLE_SPACES, clean_text, fold_accents
 from vitalis.operators.reshape import percent_change, period_change, top_k
 from vitalis.plans.records import (
-    NOT_APPLICABLE, Decoder, counted, with_cause, with_cause_group, with_date, with_month, with_year,
+    NOT_APPLICABLE, Decoder, counted, with_cause, with_cause_group, with_date, with_month, with_year, year_expr,
 )
 
 # The period the dashboards compare: five years before the pandemic against five after.
@@ -123,6 +123,25 @@ def deaths_by_occurrence_date(raw: DataFrame) -> DataFrame:
     return df.groupBy("fecha_ocurrencia").agg(F.count(F.lit(1)).alias("deaths"))
 
 
+def registration_lag(raw: DataFrame) -> DataFrame:
+    """Deaths per file year by whole years between death and registration.
+
+    The lag is the cleaned registration year minus the cleaned year of death; it is NULL
+    when either year is unknown, and negative lags (registered before the death) stay
+    visible as data errors. `share` is the lag's part of the file year's deaths, so the
+    late-registration tail can be compared across file years of different size. The share
+    window runs over the aggregate (file years x lags), never over records.
+    """
+    df = counted(raw).select(
+        "anio", (year_expr("anoreg") - year_expr("anoocu")).alias("lag_years"),
+    )
+    out = df.groupBy("anio", "lag_years").agg(F.count(F.lit(1)).alias("deaths"))
+    per_file = Window.partitionBy("anio")
+    return out.select(
+        "anio", "lag_years", "deaths", (F.col("deaths") / F.sum("deaths").over(per_file)).alias("share"),
+    )
+
+
 def deaths_by_age_band(raw: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Deaths per band of the 21-member age grid."""
     df = Decoder(dictionary).with_age(counted(raw))
