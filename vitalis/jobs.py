@@ -560,6 +560,13 @@ def excess_deaths(spark: SparkSession, root: str) -> DataFrame:
     return models.excess_deaths(features_long(spark, root))
 
 
+def excess_deaths_by_department(spark: SparkSession, root: str) -> DataFrame:
+    """Expected and excess deaths per department and month, one pre-2020 seasonal trend per department."""
+    from vitalis.plans import models
+
+    return models.excess_deaths_by_department(features_long(spark, root))
+
+
 def excess_summary(spark: SparkSession, root: str) -> DataFrame:
     """Excess deaths per year with the post-2019 peak year."""
     from vitalis.plans import models
