@@ -1,4 +1,4 @@
-"""Operators on small tables built here: dictionary blocks, crosswalks, unpivot, checks."""
+"""Operators on small tables built here: dictionary blocks, crosswalks, unpivot, checks, registration lag."""
 
 from __future__ import annotations
 
@@ -167,3 +167,21 @@ def test_carry_forward_matches_a_sequential_fill(spark):
         got = carry_forward(df, "v", ["g"], "pos", "filled", block=block).collect()
         key = lambda r: (r[0] is None, r[0] or "", r[1])
         assert sorted((tuple(r) for r in got), key=key) == sorted(expected, key=key)
+
+
+def test_registration_lag_counts_distinct_rows_and_keeps_odd_lags(spark):
+    from vitalis.plans.deaths import registration_lag
+
+    rows = [
+        (2020, "2020", "2020", "a.csv"), (2020, "2020", "2020", "a.csv"),  # exact repeat counts once
+        (2020, "2020", "2018", "a.csv"), (2020, "2020", " 2019 ", "a.csv"),
+        (2020, "2020", "Ignorado", "a.csv"), (2020, "2020", "1899", "a.csv"),
+        (2020, "2019", "2020", "a.csv"),  # registered before the death: a negative lag stays visible
+        (2021, "2021", "2021", "b.csv"),
+    ]
+    df = spark.createDataFrame(rows, "anio int, anoreg string, anoocu string, _source_file string")
+    got = {(r.anio, r.lag_years): (r.deaths, r.share) for r in registration_lag(df).collect()}
+    assert got == {
+        (2020, 0): (1, 1 / 6), (2020, 2): (1, 1 / 6), (2020, 1): (1, 1 / 6),
+        (2020, None): (2, 2 / 6), (2020, -1): (1, 1 / 6), (2021, 0): (1, 1.0),
+    }
