@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalis.sources.files import materialise
+from vitalis.llm.storage import stored
+
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -17,10 +18,11 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     shuffle, and each pass is written to the shared checkpoint folder. Loops and repeated
     edges are allowed; edges with a null end are left out.
     """
-    links = materialise(
+    links = stored(
         edges.filter(F.col(a) != F.col(b))
         .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
-        .distinct()
+        .distinct(),
+        "links",
     )
     state = _state(links)
     while state[0]:
@@ -31,10 +33,11 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
             .select(F.col("v").alias("u"), F.least("m", "u").alias("v")).distinct()
         )
         least = links.groupBy("u").agg(F.min("v").alias("m"))
-        links = materialise(
+        links = stored(
             links.join(least, "u")
             .select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v"))
-            .distinct()
+            .distinct(),
+            "links",
         )
         before, state = state, _state(links)
         if state == before:

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalis.llm.storage import stored
 from vitalis.llm import mixing, packing, passages, perplexity, pii, rules, simhash, toxicity
-from vitalis.sources.files import materialise
 from vitalis.sources.tables import read_table
 
 
@@ -42,7 +42,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go into a mix of all sources at target weights."""
     docs = read_table(spark, folder, "documents")
-    sizes = materialise(docs.select("doc_id", "source", mixing.count_words("text").alias("size"), F.xxhash64("text").alias("tie")))
+    sizes = stored(docs.select("doc_id", "source", mixing.count_words("text").alias("size"), F.xxhash64("text").alias("tie")), "sizes")
     return mixing.mix_sources(sizes, ("doc_id", "tie")).select("doc_id", "size", "source_size", "target", "taken")
 
 
@@ -60,7 +60,7 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of every document and whether it passes the rules and its source's verdict."""
-    measured = materialise(rules.measure(read_table(spark, folder, "documents"), keep=("doc_id", "source")))
+    measured = stored(rules.measure(read_table(spark, folder, "documents"), keep=("doc_id", "source")), "measures")
     return rules.judge(measured).select("doc_id", *rules.MEASURES, "base_failed", "kept")
 
 

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalis.llm.storage import stored
 from vitalis.llm.text import WORD
 from vitalis.operators.lookup import bounded_broadcast
-from vitalis.sources.files import materialise
 
 BLOCK_WORDS = 16
 SHARD_WORDS = 2_000_000  # words that one shard of a source should hold
@@ -82,7 +82,7 @@ def mix_sources(docs: DataFrame, order: tuple[str, ...] = ("doc_id",), seed: int
     targets = source_targets(docs, weights, total)
     blocks = F.round(F.sum("target").over(Window.partitionBy(F.lit(1))) / block_words).cast("long")
     quotas = apportion(targets.withColumn("blocks", blocks), "target", "blocks").withColumnRenamed("won", "quota").drop("blocks")
-    quotas = bounded_broadcast(materialise(quotas).withColumnRenamed("source", "__source"))
+    quotas = bounded_broadcast(stored(quotas, "quotas").withColumnRenamed("source", "__source"))
     place = F.xxhash64(F.lit(seed), *order)
     dealt = docs.withColumn("__place", place).join(quotas, F.col("source").eqNullSafe(F.col("__source"))).drop("__source")
     count = F.ceil(F.col("source_size") / shard_words)
@@ -92,7 +92,7 @@ def mix_sources(docs: DataFrame, order: tuple[str, ...] = ("doc_id",), seed: int
         F.col("source").alias("__s"), F.col("__shard").alias("__h"), "__size",
         F.least(F.col("won") * block_words, MAX_REPEATS * F.col("__size")).alias("__wanted"),
     )
-    dealt = dealt.join(bounded_broadcast(materialise(shards)), F.col("source").eqNullSafe(F.col("__s")) & (F.col("__shard") == F.col("__h")))
+    dealt = dealt.join(bounded_broadcast(stored(shards, "shards")), F.col("source").eqNullSafe(F.col("__s")) & (F.col("__shard") == F.col("__h")))
     before = Window.partitionBy("source", "__shard").orderBy("__place", *order, "size").rowsBetween(Window.unboundedPreceding, -1)
     full, all_words = F.col("__wanted"), F.greatest("__size", F.lit(1))
     part = F.least(F.greatest(full % all_words - F.coalesce(F.sum("size").over(before), F.lit(0)), F.lit(0)), F.col("size"))

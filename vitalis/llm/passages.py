@@ -19,8 +19,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalis.llm.storage import stored
 from vitalis.llm.text import gram_hashes, map_rows, mixed, signed, word_hashes, words_of
-from vitalis.sources.files import materialise, new_run_dir
+from vitalis.operators.lookup import bounded_broadcast
 
 SEED_WORDS = 12
 WINDOW_WORDS = 50
@@ -53,8 +54,6 @@ def _with_keys(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 def repeated_runs(keyed: DataFrame, window: int = WINDOW_WORDS, seed: int = SEED_WORDS) -> DataFrame:
     """Runs of words to remove: (id, tag, first, windows), with bit i of `windows` for the window at word first + i."""
-    spark = keyed.sparkSession
-
     def find(cols: dict[str, list]) -> dict:
         made = [paths_of(t, window, seed) for t in cols["text"]]
         counts = [len(m[0]) for m in made]
@@ -62,18 +61,15 @@ def repeated_runs(keyed: DataFrame, window: int = WINDOW_WORDS, seed: int = SEED
         return {"id": np.repeat(np.array(cols["id"], np.int64), counts), "tag": np.repeat(np.array(cols["tag"], np.int32), counts),
                 "seed": signed(seeds), "path": signed(whole), "first": first.astype(np.int32), "n": n.astype(np.int8)}
 
-    written = new_run_dir(spark, "paths")
-    map_rows(keyed.select("id", "tag", "text"), find, "id long, tag int, seed long, path long, first int, n byte").write.parquet(written)
-    paths = spark.read.parquet(written)
-    seeds = paths.groupBy("seed").agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.min("path").alias("p"), F.max("path").alias("q"))
-    shared = materialise(
-        paths.join(seeds.filter("lo < hi").select("seed", F.col("lo").alias("seed_id"), (F.col("p") < F.col("q")).alias("branches")), "seed")
-    )
-    kinds = materialise(
-        shared.groupBy("seed", "path", "n", "branches", "seed_id").agg(F.min(F.struct("id", "tag", "first")).alias("at"))
-    )
+    schema = "id long, tag int, seed long, path long, first int, n byte"
+    paths = stored(map_rows(keyed.select("id", "tag", "text"), find, schema), "paths")
+    seeds = paths.groupBy("seed").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).filter("lo < hi").select("seed")
+    shared = stored(paths.join(seeds, "seed"), "shared-paths")
+    kinds = shared.groupBy("seed", "path", "n").agg(F.min(F.struct("id", "tag", "first")).alias("at"))
+    kinds = stored(kinds, "path-kinds")
+    branching = kinds.groupBy("seed").count().filter("count > 1").select("seed")
     # windows of different paths with one seed, read again where they first occur
-    wanted = kinds.filter("branches").groupBy("at.id", "at.tag").agg(
+    wanted = kinds.join(branching, "seed").groupBy("at.id", "at.tag").agg(
         F.collect_list(F.struct("seed", "path", "at.first", "n")).alias("paths")
     )
 
@@ -90,8 +86,10 @@ def repeated_runs(keyed: DataFrame, window: int = WINDOW_WORDS, seed: int = SEED
                 out["edge"].append(edges[p["first"] : p["first"] + n])
         return out | {"edge": np.concatenate(out["edge"]) if out["edge"] else []}
 
-    texts = keyed.select("id", "tag", "text").join(wanted, ["id", "tag"])
-    edges = materialise(map_rows(texts.select("id", "text", "paths"), unfold, "seed long, path long, id long, at int, edge long"))
+    wanted = stored(wanted, "branching-paths")
+    texts = keyed.select("id", "tag", "text").join(bounded_broadcast(wanted.select("id").distinct()), "id", "left_semi")
+    texts = texts.join(wanted, ["id", "tag"]).select("id", "text", "paths")
+    edges = stored(map_rows(texts, unfold, "seed long, path long, id long, at int, edge long"), "edges")
     owners = edges.groupBy("seed", "edge").agg(F.min("id").alias("owner"), F.max("id").alias("other")).filter("owner < other")
     earlier = edges.join(owners, ["seed", "edge"]).filter("owner < id").groupBy("seed", "path").agg(
         F.bit_or(F.expr("shiftleft(1L, at)")).alias("own")

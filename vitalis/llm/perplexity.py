@@ -19,9 +19,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalis.llm.storage import stored
 from vitalis.llm.text import map_rows
 from vitalis.operators.lookup import bounded_broadcast
-from vitalis.sources.files import materialise
 
 SYMBOLS, ORDER = 32, 4
 QUANTILE = 0.995
@@ -125,11 +125,11 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE
     """
     ids = trusted_ids.select(F.col(doc_id)).distinct()
     counts = count_grams(docs.join(bounded_broadcast(ids), doc_id, "left_semi"), text)
-    scored = materialise(perplexities(docs, kneser_ney(counts), text, (doc_id, lang)))
+    scored = stored(perplexities(docs, kneser_ney(counts), text, (doc_id, lang)), "perplexities")
     trusted = scored.join(ids, doc_id, "left_semi")
     cut = F.percentile_approx("perplexity", quantile, F.lit(10_000)).alias("threshold")
     overall = trusted.agg(cut).first()[0]
-    by_lang = materialise(trusted.groupBy(F.col(lang).alias("__lang")).agg(cut))
+    by_lang = stored(trusted.groupBy(F.col(lang).alias("__lang")).agg(cut), "thresholds")
     out = scored.join(bounded_broadcast(by_lang), F.col(lang).eqNullSafe(F.col("__lang")), "left").drop("__lang")
     out = out.withColumn("threshold", F.coalesce("threshold", F.lit(overall).cast("double"), F.lit(float("inf"))))
     return out.withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)))

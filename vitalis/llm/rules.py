@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 import numpy as np
 
+from vitalis.llm.storage import stored
 from vitalis.llm.text import gram_hashes, map_rows, word_hashes, words_of
 from vitalis.operators.lookup import bounded_broadcast
-from vitalis.sources.files import materialise
 
 _BLANKS = " \t\n\r\x0b\x0c"
 _NOT_SYMBOLS = bytes(b for b in range(256) if b not in b"#*$%&|<>")
@@ -76,7 +76,7 @@ def host_verdicts(measured: DataFrame, host: str, max_rate: float = MAX_HOST_RAT
     once. If the rates vary no more than chance allows, or there is one host only, all get the overall rate.
     """
     failed = (fails_basic() | fails_wider()).cast("long")
-    hosts = materialise(measured.groupBy(F.col(host).alias("host")).agg(F.count("*").alias("n_docs"), F.sum(failed).alias("n_failed")))
+    hosts = stored(measured.groupBy(F.col(host).alias("host")).agg(F.count("*").alias("n_docs"), F.sum(failed).alias("n_failed")), "hosts")
     rate = F.col("n_failed") / F.col("n_docs")
     all_hosts = hosts.agg(
         F.avg(rate).alias("mean"), F.var_samp(rate).alias("var"), F.avg(1 / F.col("n_docs")).alias("inverse"),

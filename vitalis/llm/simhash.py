@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalis.llm.graph import connected_components
+from vitalis.llm.storage import stored
 from vitalis.llm.text import map_rows, signed
-from vitalis.sources.files import materialise
 
 SHARD_POINTS = 10_000  # distinct fingerprints that one shard should hold
 SAMPLE_POINTS = 20_000  # distinct fingerprints from which the sharding tree is grown
@@ -155,8 +155,8 @@ def near_duplicate_groups(prints: DataFrame, doc_id: str = "doc_id", max_bits: i
     without an id take part and get the id of their group, null if no member has one. Texts
     without words have fingerprint 0 and are linked like any other.
     """
-    prints = materialise(prints)
-    points = materialise(prints.groupBy("fingerprint").agg(F.min(doc_id).alias("__least")))
+    prints = stored(prints, "fingerprints")
+    points = stored(prints.groupBy("fingerprint").agg(F.min(doc_id).alias("__least")), "points")
     roots = connected_components(close_fingerprints(points.select("fingerprint"), max_bits))
     members = points.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "__least", F.coalesce("root", "fingerprint").alias("__root")

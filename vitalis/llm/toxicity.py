@@ -21,8 +21,8 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalis.llm.storage import stored
 from vitalis.llm.text import map_rows
-from vitalis.sources.files import materialise
 
 FEATURES = ("n_words", "lexicon", "lexicon_hits", "lexicon_kinds", "near_you", "you", "capitals", "exclaims", "punctuation", "obfuscated")
 MAX_TRAINING_ROWS = 20_000
@@ -109,7 +109,7 @@ def _margin(scored: DataFrame) -> DataFrame:
 
 def sample_texts(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
     """Texts of at most `max_rows` labelled documents, chosen by a hash of their id; the chosen labels are few enough to broadcast."""
-    chosen = materialise(labels.dropDuplicates([doc_id]).orderBy(F.xxhash64(doc_id), doc_id).limit(max_rows))
+    chosen = stored(labels.dropDuplicates([doc_id]).orderBy(F.xxhash64(doc_id), doc_id).limit(max_rows), "labels")
     return docs.select(doc_id, "text").join(F.broadcast(chosen), doc_id)
 
 
@@ -120,9 +120,9 @@ def train(rows: DataFrame, text: str = "text", label: str = "toxic", max_rows: i
     label are left out. A quarter of the rows is kept from the lexicon and the trees and calibrates their scores.
     """
     place = F.pmod(F.xxhash64(F.lit(seed), F.coalesce(text, F.lit(""))), F.lit(1_000_003))
-    rows = materialise(rows.filter(F.col(label).isNotNull()).select(text, label, place.alias("place")).orderBy("place", text).limit(max_rows))
+    rows = stored(rows.filter(F.col(label).isNotNull()).select(text, label, place.alias("place")).orderBy("place", text).limit(max_rows), "training")
     lexicon = learn_lexicon(rows.filter("place % 4 != 0"), text, label)
-    made = materialise(with_features(rows, lexicon, text, (label, "place")).withColumn("label", F.col(label).cast("double")))
+    made = stored(with_features(rows, lexicon, text, (label, "place")).withColumn("label", F.col(label).cast("double")), "features")
     steps = [
         VectorAssembler(inputCols=[f"f_{f}" for f in FEATURES], outputCol="features"),
         GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.2, seed=seed, minInstancesPerNode=5),
