@@ -63,11 +63,13 @@ def repeated_runs(keyed: DataFrame, window: int = WINDOW_WORDS, seed: int = SEED
 
     schema = "id long, tag int, seed long, path long, first int, n byte"
     paths = stored(map_rows(keyed.select("id", "tag", "text"), find, schema), "paths")
+    # the small sides of joins on a seed are written first, so that Spark can split the rows of a very common one
     seeds = paths.groupBy("seed").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).filter("lo < hi").select("seed")
+    seeds = stored(seeds, "shared-seeds")
     shared = stored(paths.join(seeds, "seed"), "shared-paths")
     kinds = shared.groupBy("seed", "path", "n").agg(F.min(F.struct("id", "tag", "first")).alias("at"))
     kinds = stored(kinds, "path-kinds")
-    branching = kinds.groupBy("seed").count().filter("count > 1").select("seed")
+    branching = stored(kinds.groupBy("seed").count().filter("count > 1").select("seed"), "branching-seeds")
     # windows of different paths with one seed, read again where they first occur
     wanted = kinds.join(branching, "seed").groupBy("at.id", "at.tag").agg(
         F.collect_list(F.struct("seed", "path", "at.first", "n")).alias("paths")
