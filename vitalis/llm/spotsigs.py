@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from vitalis.llm.text import gram_hashes, map_rows, mixed, word_hashes
 
 CHAIN_WORDS = 2
+SAMPLED_ANCHORS = 8
 #: Common words of English, French, German and Spanish.
 COMMON = (
     "the of and to in is that for it as was with be by on not he his but at are this have from or had an they which you were "
@@ -34,16 +35,17 @@ def _common_hashes() -> np.ndarray:
 def signatures(text: str | None, chain: int = CHAIN_WORDS) -> np.ndarray:
     """The signatures of a text, sorted, as 32-bit numbers.
 
-    The start of the text is an anchor too. If no word is common, all are anchors, so only a text without words has no
-    signatures. Case and punctuation don't count. The chain of the last anchors is shorter where the text ends.
+    The start of the text is an anchor too, and so is one word in SAMPLED_ANCHORS, chosen by its hash: lists and tables have
+    few common words, but need signatures as well. Only a text without words has none. Case and punctuation
+    don't count. Chains are shorter where the text ends.
     """
     words = text.lower().encode("utf-8", "replace").translate(None, _PUNCTUATION).split() if text else []
     if not words:
         return np.zeros(0, np.uint32)
     hashes = word_hashes(words)
     common = np.isin(hashes, _common_hashes())
-    anchors = np.append(0, np.flatnonzero(common)) if common.any() else np.arange(len(words))
-    content = np.flatnonzero(~common) if common.any() else np.arange(len(words))
+    anchors = np.append(0, np.flatnonzero(common | (hashes % np.uint64(SAMPLED_ANCHORS) == 0)))
+    content = np.flatnonzero(~common)
     padded = np.concatenate([hashes[content], np.zeros(chain, np.uint64)])
     after = np.searchsorted(content, anchors, side="right")
     made = mixed(hashes[anchors] ^ gram_hashes(padded, chain)[after])
