@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalis.llm.text import map_rows
-from vitalis.llm.tokens import piece_ids
+from vitalis.llm.tokens import text_ids
 from vitalis.sources.files import new_run_dir
 
 
@@ -32,7 +32,7 @@ def tokenise(docs: DataFrame, tokenizer_file: str, text: str = "text", keep: tup
     sums: dict[int, int] = {}  # ids so far, by task
 
     def run(cols: dict[str, list]) -> dict:
-        task, encode = TaskContext.get(), piece_ids(tokenizer_file).encode
+        task, encode = TaskContext.get(), text_ids(tokenizer_file).encode
         before = sums.get(task.taskAttemptId(), 0)
         ids = [encode(t) + end for t in cols["__text"]]
         ends = before + np.cumsum([len(x) // 4 for x in ids], dtype=np.int64)

@@ -1,57 +1,46 @@
 """Token ids of texts, fast enough for whole corpora.
 
-Byte-level BPE first splits a text into pieces (a word with the blank before it, digits, symbols,
-white space) and then merges inside each piece. Pieces repeat, so each task keeps
-the ids of the pieces it has met and asks the tokenizer only for new ones; the ids are those that
-the tokenizer gives the whole text.
+Byte-level BPE is read from a rank file (a line per token: its bytes in base64, its id) by `tiktoken`, which gives the
+ids of the `tokenizers` file with the same vocabulary several times faster.
 """
 
 from __future__ import annotations
 
+import base64
 import re
-import unicodedata
+from array import array
 from functools import cache
 
-import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
-#: White space by the Unicode property, which Python's own class exceeds by some control characters.
-_SPACE = "\t-\r \x85\xa0  -     　"
-#: Pieces that a task remembers; beyond it, new ones are encoded each time.
-KEPT_PIECES = 400_000
+#: How byte-level BPE splits a text into pieces before merging.
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A run of white space this long could exhaust the stack of `tiktoken`'s pattern search.
+_LONG_BLANK = re.compile(r"\s{100000}")
 
 
-@cache
-def piece_pattern() -> re.Pattern:
-    """Byte-level BPE's usual split into pieces, for Python's `re`."""
-    fractions = "".join(c for c in map(chr, range(0x20000)) if unicodedata.category(c) in ("No", "Nl"))
-    letter, number = rf"[^\W\d_{fractions}]", rf"[\d{fractions}]"
-    other, space = rf"(?:[^\w{_SPACE}]|_)", f"[{_SPACE}]"
-    return re.compile(
-        rf"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{number}+| ?{other}+|{space}+(?![^{_SPACE}])|{space}+"
-    )
-
-
-class PieceIds(dict):
-    """The ids of each piece as little-endian unsigned 32-bit numbers, filled on demand."""
+class TextIds:
+    """Encodes texts to little-endian unsigned 32-bit ids. Special tokens' strings in a text are ordinary text."""
 
     def __init__(self, tokenizer_file: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(self) < KEPT_PIECES:
-            self[piece] = ids
-        return ids
+        self.file = tokenizer_file
+        with open(tokenizer_file.removesuffix(".json") + ".tiktoken", "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.fast = tiktoken.Encoding("text", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text; a null text has none."""
-        return b"".join(map(self.__getitem__, piece_pattern().findall(text))) if text else b""
+        if not text:
+            return b""
+        if len(text) >= 100_000 and _LONG_BLANK.search(text):
+            slow = Tokenizer.from_file(self.file)
+            slow.encode_special_tokens = True
+            return array("I", slow.encode(text, add_special_tokens=False).ids).tobytes()
+        return array("I", self.fast.encode_ordinary(text)).tobytes()
 
 
 @cache
-def piece_ids(tokenizer_file: str) -> PieceIds:
-    """One set of remembered pieces per task process and tokenizer file."""
-    return PieceIds(tokenizer_file)
+def text_ids(tokenizer_file: str) -> TextIds:
+    """One encoder per task process and tokenizer file (`.json`, with the rank file beside it)."""
+    return TextIds(tokenizer_file)
