@@ -77,8 +77,9 @@ def mix_sources(docs: DataFrame, order: tuple[str, ...] = ("doc_id",), seed: int
     `docs` has `source` (null is a source of its own), `size` in words, and the columns `order`, which
     with `seed` fix the order of documents and so make reruns agree. `taken` is at most twice `size`;
     a row that is taken 1.4 times gives all its words once and its first 40% again. Rows without words
-    give none. The table is read several times, so pass one that is cheap to read.
+    give none. Columns named like the new ones are replaced. The table is read several times, so pass one that is cheap to read.
     """
+    docs = docs.drop("source_size", "target", "taken")
     targets = source_targets(docs, weights, total)
     blocks = F.round(F.sum("target").over(Window.partitionBy(F.lit(1))) / block_words).cast("long")
     quotas = apportion(targets.withColumn("blocks", blocks), "target", "blocks").withColumnRenamed("won", "quota").drop("blocks")
