@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage reads what the one before it wrote and returns a DataFrame; all but the last return the columns of the
-documents table.
+documents table (COLUMNS) and drop any others. Empty tables stay empty.
 """
 
 from __future__ import annotations
@@ -14,37 +14,39 @@ from vitalis.llm.jobs import tokenizer_file
 from vitalis.sources.files import new_run_dir
 from vitalis.sources.tables import table_path
 
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that pass the rules and their source's verdict."""
-    return rules.judge(rules.measure(docs)).filter("kept").select(*docs.columns)
+    return rules.judge(rules.measure(docs.select(*COLUMNS))).filter("kept").select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates: the one with the smallest id."""
-    tagged = docs.withColumn("tie", F.xxhash64("text"))
+    tagged = docs.select(*COLUMNS).withColumn("tie", F.xxhash64("text"))
     groups = simhash.near_duplicate_groups(simhash.fingerprints(tagged, keep=("doc_id", "tie")))
     # of rows that share the group's smallest id, one text stays; a group without ids keeps one text too
     chosen = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id", F.when(F.col("doc_id").isNull(), F.col("fingerprint"))).agg(F.min("tie").alias("tie")).select("doc_id", "tie")
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("tie") == F.col("t"))
     kept = tagged.join(chosen.select(F.col("doc_id").alias("id"), F.col("tie").alias("t")), same, "left_semi")
-    return kept.dropDuplicates(["doc_id", "tie"]).select(*docs.columns)
+    return kept.dropDuplicates(["doc_id", "tie"]).select(*COLUMNS)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
-    return _with_length(pii.mask_personal_data(pii.find_personal_data(docs))).select(*docs.columns)
+    return _with_length(pii.mask_personal_data(pii.find_personal_data(docs.select(*COLUMNS)))).select(*COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and cut documents so that the sources come in their target shares."""
-    sized = docs.withColumns({"size": mixing.count_words("text"), "tie": F.xxhash64("text")})
-    return _with_length(mixing.take_words(mixing.mix_sources(sized, ("doc_id", "tie")))).select(*docs.columns)
+    sized = docs.select(*COLUMNS).withColumns({"size": mixing.count_words("text"), "tie": F.xxhash64("text")})
+    return _with_length(mixing.take_words(mixing.mix_sources(sized, ("doc_id", "tie")))).select(*COLUMNS)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents, in pieces that fill sequences of 1,024 tokens."""
-    return packing.pack(packing.tokenise(docs, tokenizer_file()))
+    return packing.pack(packing.tokenise(docs.select(*COLUMNS), tokenizer_file()))
 
 
 def _with_length(docs: DataFrame) -> DataFrame:
