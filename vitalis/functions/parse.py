@@ -7,6 +7,8 @@ NULL and the row stays.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,20 +22,9 @@ MONTH_NAMES = (
 
 
 def within(v: Column, lo=None, hi=None) -> Column:
-    """`v` if it lies within inclusive bounds, else NULL, evaluating `v` once.
-
-    The value goes through a one-element array filter, so an expensive `v` (a cast of
-    cleaned text) is computed once even inside a filter condition.
-    """
-    def keep(e):
-        cond = e.isNotNull()
-        if lo is not None:
-            cond = cond & (e >= lo)
-        if hi is not None:
-            cond = cond & (e <= hi)
-        return cond
-
-    return F.get(F.filter(F.array(v), keep), 0)
+    """`v` if it lies within inclusive bounds, else NULL."""
+    bounds = [c for c in (v >= lo if lo is not None else None, v <= hi if hi is not None else None) if c is not None]
+    return F.when(reduce(lambda a, b: a & b, bounds), v) if bounds else v
 
 
 def int_in_range(c, lo: int | None = None, hi: int | None = None) -> Column:

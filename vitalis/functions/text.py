@@ -78,9 +78,10 @@ def record_hash(cols, null_token: str = "", sep: str = "||") -> Column:
 
 
 def row_fingerprint(cols) -> Column:
-    """SHA-256 over an unambiguous JSON rendering of the whole row.
+    """Binary SHA-256 over an unambiguous JSON rendering of the whole row, timestamps to the microsecond.
 
     Used as a compact state key where a stream must remember every row it has seen:
     32 bytes per row instead of the full row.
     """
-    return F.sha2(F.to_json(F.struct(*[_col(c) for c in cols])), 256)
+    row = F.to_json(F.struct(*[_col(c) for c in cols]), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    return F.unhex(F.sha2(row, 256))

@@ -17,6 +17,29 @@ def _t(spark: SparkSession, root: str) -> Landing:
     return Landing(spark, root)
 
 
+def _published(df: DataFrame, name: str, columns: str, keys: tuple[str, ...] = (), formats: tuple[str, ...] = ("parquet",)) -> DataFrame:
+    """Check a table against its declared `columns` (DDL), write it to a new folder and return the written rows.
+
+    Wrong columns, or several rows for one of the `keys`, are an error. The table is written in each of `formats`.
+    """
+    from pyspark.sql import types as T
+
+    from vitalis.operators.quality import check_primary_key as check_key
+    from vitalis.operators.quality import check_schema
+    from vitalis.sources.files import export_table, new_run_dir
+
+    declared = [(f.name, f.dataType.simpleString(), True) for f in T.StructType.fromDDL(columns)]
+    issues = check_schema(df.sparkSession, df.schema, declared).collect()
+    if issues:
+        raise ValueError(f"{name} does not have its declared columns: {issues}")
+    folder = new_run_dir(df.sparkSession, name)
+    first = df.sparkSession.read.parquet(export_table(df, folder, formats[:1])[formats[0]])
+    export_table(first, folder, formats[1:])
+    if keys and not check_key(first, list(keys), name).first()["ok"]:
+        raise ValueError(f"{name} has several rows for one key")
+    return first
+
+
 # Death certificates: period comparisons and dashboard series.
 
 def pre_post_change(spark: SparkSession, root: str) -> DataFrame:
@@ -166,7 +189,9 @@ def decode_death_columns(spark: SparkSession, root: str) -> DataFrame:
 def features_long(spark: SparkSession, root: str) -> DataFrame:
     """The long modelling table of deaths."""
     t = _t(spark, root)
-    return deaths.features_long(t.death_records, t.code_dictionary)
+    columns = ("anio int, mes int, es_pre_covid boolean, departamento string, causa_capitulo string, sexo string, "
+               "grupo_edad string, defunciones bigint")
+    return _published(deaths.features_long(t.death_records, t.code_dictionary), "features_long", columns, formats=("parquet", "csv"))
 
 
 def department_cause_shares(spark: SparkSession, root: str) -> DataFrame:
@@ -333,7 +358,8 @@ def stage_who_population(spark: SparkSession, root: str) -> DataFrame:
     """Stage table of population by leaf age band."""
     from vitalis.plans import who
 
-    return who.stage_population(_t(spark, root).who_export_lines)
+    columns = "country_code string, anio int, age_group_code string, sex string, id_etario int, population double"
+    return _published(who.stage_population(_t(spark, root).who_export_lines), "stage_who_population", columns)
 
 
 def small_cell_flags(spark: SparkSession, root: str) -> DataFrame:
@@ -370,14 +396,16 @@ def stage_annual_totals(spark: SparkSession, root: str) -> DataFrame:
     """Stage table of national yearly death totals."""
     from vitalis.plans import national
 
-    return national.stage_annual_totals(_t(spark, root).annual_totals)
+    columns = "pais_iso3 string, anio int, defunciones bigint, source_table string"
+    return _published(national.stage_annual_totals(_t(spark, root).annual_totals), "stage_annual_totals", columns)
 
 
 def stage_annual_rates(spark: SparkSession, root: str) -> DataFrame:
     """Stage table of national yearly death rates per 100,000."""
     from vitalis.plans import national
 
-    return national.stage_annual_rates(_t(spark, root).annual_rates)
+    columns = "pais_iso3 string, anio int, tasa_por_100k double, source_table string"
+    return _published(national.stage_annual_rates(_t(spark, root).annual_rates), "stage_annual_rates", columns)
 
 
 def national_series(spark: SparkSession, root: str) -> DataFrame:
@@ -472,15 +500,27 @@ def dim_cause(spark: SparkSession, root: str) -> DataFrame:
 
     t = _t(spark, root)
     return warehouse.dim_cause(t.death_records, t.icd_names, t.cause_rules, t.short_list, t.gbd_estimates,
-                               t.who_export_lines)
+                               t.who_export_lines, wide=t.wide_counts)
 
 
 def fact_deaths(spark: SparkSession, root: str) -> DataFrame:
-    """Main death fact at natural-key grain."""
+    """Main death fact at natural-key grain: written, with its keys and its references to fixed dimensions checked."""
+    from pyspark.sql import functions as F
+
+    from vitalis.operators.quality import check_foreign_key
     from vitalis.plans import warehouse
 
     t = _t(spark, root)
-    return warehouse.fact_deaths_natural(t.death_records, t.code_dictionary)
+    keys = ("dep_ocurrencia", "mun_ocurrencia", "anio", "mes", "cie10_code", "id_etario", "sexo",
+            "estado_civil", "escolaridad", "asistencia_medica", "tipo_ocurrencia")
+    types = {"anio": "int", "mes": "int", "id_etario": "int"}
+    columns = ", ".join(f"{k} {types.get(k, 'string')}" for k in keys) + ", defuncion bigint"
+    fact = _published(warehouse.fact_deaths_natural(t.death_records, t.code_dictionary), "fact_deaths", columns, keys)
+    for key, dim, column in (("id_etario", warehouse.dim_age(spark), "id_etario"), ("sexo", warehouse.dim_sex(spark), "sexo_nombre")):
+        report = check_foreign_key(fact, key, dim, column, f"fact_deaths.{key}")
+        if report.filter(F.col("orphan_rows") > 0).count():
+            raise ValueError(f"fact_deaths has values of {key} that its dimension lacks")
+    return fact
 
 
 def fact_estimates(spark: SparkSession, root: str) -> DataFrame:
@@ -517,9 +557,9 @@ def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Validation report of the star schema built from the landed tables."""
-    from vitalis.plans import replication, warehouse
+    from vitalis.plans import replication
 
-    return warehouse.validate_star(replication.materialise_star(spark, _inputs(spark, root)))
+    return replication.validated_star(spark, _inputs(spark, root))[1]
 
 
 def replicate_warehouse(spark: SparkSession, root: str) -> DataFrame:

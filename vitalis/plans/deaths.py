@@ -25,14 +25,14 @@ POST_YEARS = (2020, 2024)
 
 def pre_post_change(raw: DataFrame) -> DataFrame:
     """Deaths in 2015-2019 against 2020-2024 and the percent change."""
-    df = with_year(counted(raw))
+    df = with_year(counted(raw, "anoocu"))
     out = period_change(df, "year", PRE_YEARS, POST_YEARS)
     return out.select("total_pre", "total_post", percent_change(F.col("total_pre"), F.col("total_post")).alias("pct_change"))
 
 
 def monthly_deaths(raw: DataFrame) -> DataFrame:
     """Deaths per calendar month of death in 2015-2024, labelled by period."""
-    df = with_month(with_year(counted(raw)))
+    df = with_month(with_year(counted(raw, "anoocu", "mesocu")))
     df = df.filter(F.col("year").between(2015, 2024) & F.col("month").isNotNull())
     out = df.groupBy("year", "month").agg(F.count(F.lit(1)).alias("deaths"))
     return out.select(
@@ -42,7 +42,7 @@ def monthly_deaths(raw: DataFrame) -> DataFrame:
 
 def annual_deaths(raw: DataFrame) -> DataFrame:
     """Deaths per year of death in 2015-2024, labelled by period."""
-    df = with_year(counted(raw)).filter(F.col("year").between(2015, 2024))
+    df = with_year(counted(raw, "anoocu")).filter(F.col("year").between(2015, 2024))
     out = df.groupBy("year").agg(F.count(F.lit(1)).alias("deaths"))
     return out.select(
         F.col("year").alias("anio"), period_start("year").alias("fecha_anio"),
@@ -52,7 +52,7 @@ def annual_deaths(raw: DataFrame) -> DataFrame:
 
 def period_trend(raw: DataFrame) -> DataFrame:
     """Deaths per year of death and period over all years, late and unknown years included."""
-    df = with_year(counted(raw))
+    df = with_year(counted(raw, "anoocu"))
     out = df.groupBy("year").agg(F.count(F.lit(1)).alias("deaths"))
     return out.select(
         F.col("year").alias("anio"), period_label(F.col("year")).alias("periodo"),
@@ -61,7 +61,7 @@ def period_trend(raw: DataFrame) -> DataFrame:
 
 
 def deaths_by_cause_group(raw: DataFrame, rules: DataFrame) -> DataFrame:
-    df = with_cause_group(counted(raw), rules)
+    df = with_cause_group(counted(raw, "caudef"), rules)
     return df.groupBy("gbd_nombre").agg(F.count(F.lit(1)).alias("deaths"))
 
 
@@ -83,32 +83,32 @@ def top_causes(raw: DataFrame, rules: DataFrame) -> DataFrame:
 
 def deaths_by_department(raw: DataFrame, dictionary: DataFrame, k: int = 22) -> DataFrame:
     """Departments of death ranked by deaths; the first `k`."""
-    df = Decoder(dictionary).with_department(counted(raw))
+    df = Decoder(dictionary).with_department(counted(raw, "depocu"))
     out = df.groupBy("department").agg(F.count(F.lit(1)).alias("deaths"))
     return top_k(out, [F.col("deaths").desc(), F.col("department").asc_nulls_last()], k)
 
 
 def deaths_by_age_category_year(raw: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Deaths per year of death and age category."""
-    df = Decoder(dictionary).with_age(with_year(counted(raw)))
+    df = Decoder(dictionary).with_age(with_year(counted(raw, "anoocu", "edadif", "perdif")))
     return df.groupBy(F.col("year").alias("anio"), "categoria_etaria").agg(F.count(F.lit(1)).alias("deaths"))
 
 
 def deaths_by_sex_year(raw: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Deaths per year of death and harmonised sex."""
-    df = Decoder(dictionary).with_sex(with_year(counted(raw)), out="sexo_nombre")
+    df = Decoder(dictionary).with_sex(with_year(counted(raw, "anoocu", "sexo")), out="sexo_nombre")
     return df.groupBy(F.col("year").alias("anio"), "sexo_nombre").agg(F.count(F.lit(1)).alias("deaths"))
 
 
 def cause_by_department(raw: DataFrame, dictionary: DataFrame, rules: DataFrame) -> DataFrame:
     """Deaths by cause group and department of death, in long form (absent pairs give no row)."""
-    df = Decoder(dictionary).with_department(with_cause_group(counted(raw), rules))
+    df = Decoder(dictionary).with_department(with_cause_group(counted(raw, "caudef", "depocu"), rules))
     return df.groupBy("gbd_nombre", "department").agg(F.count(F.lit(1)).alias("deaths"))
 
 
 def department_period_change(raw: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Per department of death: deaths in 2015-2019 and 2020-2024 and their change."""
-    df = Decoder(dictionary).with_department(with_year(counted(raw)))
+    df = Decoder(dictionary).with_department(with_year(counted(raw, "anoocu", "depocu")))
     out = period_change(df, "year", PRE_YEARS, POST_YEARS, by=["department"])
     return out.select(
         "department", "total_pre", "total_post",
@@ -119,7 +119,7 @@ def department_period_change(raw: DataFrame, dictionary: DataFrame) -> DataFrame
 
 def deaths_by_occurrence_date(raw: DataFrame) -> DataFrame:
     """Deaths per valid date of death; invalid or incomplete dates form the NULL group."""
-    df = with_date(counted(raw))
+    df = with_date(counted(raw, "anoocu", "mesocu", "diaocu"))
     return df.groupBy("fecha_ocurrencia").agg(F.count(F.lit(1)).alias("deaths"))
 
 
@@ -132,7 +132,7 @@ def registration_lag(raw: DataFrame) -> DataFrame:
     late-registration tail can be compared across file years of different size. The share
     window runs over the aggregate (file years x lags), never over records.
     """
-    df = counted(raw).select(
+    df = counted(raw, "anio", "anoreg", "anoocu").select(
         "anio", (year_expr("anoreg") - year_expr("anoocu")).alias("lag_years"),
     )
     out = df.groupBy("anio", "lag_years").agg(F.count(F.lit(1)).alias("deaths"))
@@ -144,13 +144,13 @@ def registration_lag(raw: DataFrame) -> DataFrame:
 
 def deaths_by_age_band(raw: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Deaths per band of the 21-member age grid."""
-    df = Decoder(dictionary).with_age(counted(raw))
+    df = Decoder(dictionary).with_age(counted(raw, "edadif", "perdif"))
     return df.groupBy("id_etario", "categoria_etaria").agg(F.count(F.lit(1)).alias("deaths"))
 
 
 def deaths_by_sex_flag(raw: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Deaths by harmonised sex, with four exclusive flags."""
-    df = Decoder(dictionary).with_sex(counted(raw))
+    df = Decoder(dictionary).with_sex(counted(raw, "sexo"))
     out = df.groupBy("sexo").agg(F.count(F.lit(1)).alias("deaths"))
     flags = sex_flags(F.col("sexo"))
     return out.select("sexo", *[v.alias(k) for k, v in flags.items()], "deaths")
@@ -158,7 +158,7 @@ def deaths_by_sex_flag(raw: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def deaths_by_icd_chapter(raw: DataFrame) -> DataFrame:
     """Deaths per year of death and broad ICD-10 chapter, COVID-19 apart."""
-    df = with_cause(with_year(counted(raw)))
+    df = with_cause(with_year(counted(raw, "anoocu", "caudef")))
     return df.groupBy("year", icd_chapter(F.col("cause_code")).alias("chapter")).agg(
         F.count(F.lit(1)).alias("deaths")
     )
@@ -166,7 +166,7 @@ def deaths_by_icd_chapter(raw: DataFrame) -> DataFrame:
 
 def cause_group_by_code(raw: DataFrame, rules: DataFrame) -> DataFrame:
     """Per validated cause code: its cause group and the deaths coded with it."""
-    df = with_cause(counted(raw))
+    df = with_cause(counted(raw, "caudef"))
     per_code = df.groupBy("cause_code").agg(F.count(F.lit(1)).alias("deaths"))
     out = with_cause_group(per_code, rules)
     return out.select("cause_code", "gbd_code", "gbd_nombre", "deaths")
@@ -174,7 +174,7 @@ def cause_group_by_code(raw: DataFrame, rules: DataFrame) -> DataFrame:
 
 def cause_mapping_coverage(raw: DataFrame, rules: DataFrame) -> DataFrame:
     """Per year of death: rows, rows mapped to a cause group, rows named, and the share mapped."""
-    df = with_cause(with_year(counted(raw)))
+    df = with_cause(with_year(counted(raw, "anoocu", "caudef")))
     per = df.groupBy("year", "cause_code").agg(F.count(F.lit(1)).alias("n"))
     per = with_cause_group(per, rules)
     out = per.groupBy("year").agg(
@@ -191,7 +191,7 @@ def cause_mapping_coverage(raw: DataFrame, rules: DataFrame) -> DataFrame:
 
 def infant_death_flags(raw: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Deaths per year of death by the under-one flag (NULL when the age unit is unknown)."""
-    df = Decoder(dictionary).with_infant_flag(with_year(counted(raw)))
+    df = Decoder(dictionary).with_infant_flag(with_year(counted(raw, "anoocu", "edadif", "perdif")))
     return df.groupBy(F.col("year").alias("anio"), "es_menor_de_1_anio").agg(F.count(F.lit(1)).alias("deaths"))
 
 
@@ -215,7 +215,7 @@ def features_long(raw: DataFrame, dictionary: DataFrame) -> DataFrame:
     modelled as a place or time.
     """
     dec = Decoder(dictionary)
-    df = with_cause(with_month(with_year(counted(raw))))
+    df = with_cause(with_month(with_year(counted(raw, "anoocu", "mesocu", "caudef", "depocu", "sexo", "edadif", "perdif"))))
     df = dec.with_department(df)
     df = dec.with_sex(df)
     df = dec.with_age(df)
@@ -346,26 +346,6 @@ def decode_death_columns(raw: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
-def dim_time_members(raw: DataFrame) -> DataFrame:
-    """(year, month) members seen in death records; an unknown month is 0."""
-    df = with_month(with_year(counted(raw)))
-    return df.select(
-        F.col("year").alias("anio_ocurrencia"), F.coalesce("month", F.lit(0)).alias("mes_ocurrencia_num")
-    ).distinct()
-
-
-def geography_of_deaths(raw: DataFrame, dictionary: DataFrame, country=("GTM", "Guatemala")) -> DataFrame:
-    """Country, department and municipality of each counted death (`No aplica` for unknown)."""
-    dec = Decoder(dictionary)
-    df = dec.with_municipality(dec.with_department(counted(raw)))
-    return df.select(
-        "*",
-        F.lit(country[0]).alias("pais_iso3"), F.lit(country[1]).alias("pais_nombre"),
-        F.coalesce("department", F.lit(NOT_APPLICABLE)).alias("dep_ocurrencia"),
-        F.coalesce("municipality", F.lit(NOT_APPLICABLE)).alias("mun_ocurrencia"),
-    )
-
-
 def check_stage_schema_columns():
     """The declared landing schema of death records: (name, type, required)."""
     from vitalis.plans.records import OPTIONAL_TEXT_COLUMNS, RAW_TEXT_COLUMNS
@@ -399,7 +379,7 @@ def country_cause_trend(estimates_raw: DataFrame, raw: DataFrame, rules: DataFra
 
     est = regional_deaths(estimates_raw).groupBy("pais", "anio", "causa").agg(F.sum("valor").alias("deaths"))
     est = est.select(F.lit("estimates").alias("source"), "pais", "anio", "causa", "deaths")
-    rec = with_cause_group(with_year(counted(raw)), rules).groupBy(
+    rec = with_cause_group(with_year(counted(raw, "anoocu", "caudef")), rules).groupBy(
         F.col("year").alias("anio"), F.col("gbd_nombre").alias("causa")).agg(F.count(F.lit(1)).alias("deaths"))
     rec = rec.select(F.lit("records").alias("source"), F.lit("Guatemala").alias("pais"), "anio", "causa",
                      F.col("deaths").cast("double"))

@@ -119,14 +119,20 @@ def unmapped_estimate_values(raw: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def estimate_age_id(age) -> F.Column:
-    """Age label of an estimate to the age grid: `All ages` 99, `<1 year` 1, `N to M` / `N-M years` by lower bound, `N plus` 19."""
+    """The member of the age grid that an estimate's label names exactly, else 98.
+
+    `All ages` is 99, `<1 year` 1, `1-4 years` 2, five-year bands theirs, `85 plus` 19. Wider groups such as `15-49 years`
+    span several members, so they keep only their label.
+    """
     a = F.lower(F.trim(age))
     lo = F.regexp_extract(a, r"^([0-9]+)", 1).try_cast("int")
+    hi = F.regexp_extract(a, r"^[0-9]+\s*(?:-|to)\s*([0-9]+)", 1).try_cast("int")
     return (
         F.when(a == "all ages", F.lit(ALL_AGES_ID))
         .when(a.rlike(r"^<\s*1\b"), F.lit(1))
-        .when(a.rlike(r"^<\s*5\b"), F.lit(2))
-        .when(lo.isNotNull(), age_band_id(lo))
+        .when((lo == 1) & (hi == 4), F.lit(2))
+        .when((lo % 5 == 0) & lo.between(5, 80) & (hi == lo + 4), age_band_id(lo))
+        .when((lo == 85) & a.rlike(r"^85\s*(\+|plus|or)"), F.lit(19))
         .otherwise(F.lit(98))
         .cast("int")
     )

@@ -35,13 +35,18 @@ NOT_APPLICABLE = "No aplica"
 UNKNOWN = "Desconocido"
 
 
-def counted(raw: DataFrame) -> DataFrame:
-    """Rows equal in every column count once.
+def counted(raw: DataFrame, *columns: str) -> DataFrame:
+    """Rows equal in every column count once; returns `columns`, all by default.
 
-    A distinct over all columns: the partial aggregate collapses repeats map-side, so
-    even a file landed many times shuffles each distinct row once per map task.
+    With `columns`, only these and a 128-bit fingerprint of the whole row are shuffled. The fingerprint
+    also covers which columns are NULL. Repeats are collapsed before the shuffle either way.
     """
-    return raw.distinct()
+    if not columns:
+        return raw.distinct()
+    missing = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in raw.columns])
+    row = [F.col(c) for c in raw.columns]
+    prints = [F.xxhash64(missing, *row).alias("__row_a"), F.xxhash64(F.lit(1), *reversed(row), missing).alias("__row_b")]
+    return raw.select(*prints, *columns).distinct().select(*columns)
 
 
 def year_expr(col: str = "anoocu") -> Column:

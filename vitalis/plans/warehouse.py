@@ -8,6 +8,7 @@ never shuffled for a lookup; the only fact shuffle is its aggregation to grain.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,10 +110,11 @@ def dim_time(raw_deaths: DataFrame, totals: DataFrame | None = None, rates: Data
 
 
 def dim_geography(raw_deaths: DataFrame | None, dictionary: DataFrame | None, raw_estimates: DataFrame | None = None,
-                  places: DataFrame | None = None) -> DataFrame:
+                  places: DataFrame | None = None, countries: DataFrame | None = None) -> DataFrame:
     """Geography: country, department and municipality of deaths, plus national rows of estimate countries.
 
-    `places` (dep_ocurrencia, mun_ocurrencia, decoded) may be given instead of landed records.
+    `places` (dep_ocurrencia, mun_ocurrencia, decoded) may be given instead of landed records, and `countries` (pais_iso3,
+    pais_nombre) adds national rows of other sources.
     """
     if places is None:
         dec = Decoder(dictionary)
@@ -122,6 +124,9 @@ def dim_geography(raw_deaths: DataFrame | None, dictionary: DataFrame | None, ra
                            "dep_ocurrencia", "mun_ocurrencia")]
     if raw_estimates is not None:
         parts.append(estimates.estimate_geography(raw_estimates))
+    if countries is not None:
+        none = F.lit(None).cast("string")
+        parts.append(countries.select("pais_iso3", "pais_nombre", none.alias("dep_ocurrencia"), none.alias("mun_ocurrencia")))
     geo = union_by_name(parts).select(
         "pais_iso3", "pais_nombre",
         *[F.coalesce(c, F.lit(NOT_APPLICABLE)).alias(c) for c in ("dep_ocurrencia", "mun_ocurrencia")],
@@ -159,7 +164,7 @@ def renumber(dim: DataFrame, key: str, order: list[str]) -> DataFrame:
 
 def dim_cause(raw_deaths: DataFrame | None, icd_names: DataFrame, rules: DataFrame, short_list: DataFrame | None = None,
               raw_estimates: DataFrame | None = None, export_lines: DataFrame | None = None,
-              codes: DataFrame | None = None) -> DataFrame:
+              codes: DataFrame | None = None, wide: DataFrame | None = None) -> DataFrame:
     """Cause dimension over four vocabularies, one row per cause key.
 
     Keys: a valid ICD-10 code (death records, short-list single codes), else a group code
@@ -181,6 +186,11 @@ def dim_cause(raw_deaths: DataFrame | None, icd_names: DataFrame, rules: DataFra
                                F.lit(None).cast("string").alias("cie10_nombre"),
                                F.coalesce("gbd_code", "sl_codigo").alias("gbd_code"),
                                F.coalesce("gbd_nombre", "sl_codigo").alias("gbd_nombre")))
+        if wide is not None:  # codes that the short list lacks
+            own = wide.select(F.trim("codigo").alias("cause_key")).distinct()
+            own = own.join(bounded_broadcast(sl.select("sl_codigo")), F.col("cause_key") == F.col("sl_codigo"), "left_anti")
+            parts.append(own.select("cause_key", F.lit(None).cast("string").alias("cie10_code"), F.lit(None).cast("string").alias("cie10_nombre"),
+                                    F.col("cause_key").alias("gbd_code"), F.col("cause_key").alias("gbd_nombre")))
     if raw_estimates is not None:
         g = rules.filter(F.col("rule_kind") == "ranges").groupBy("group_name").agg(F.min("gbd_code").alias("gbd_code"))
         est = estimates.survives_staging(raw_estimates).select(F.trim("cause").alias("group_name")).distinct()
@@ -213,7 +223,9 @@ def dim_cause(raw_deaths: DataFrame | None, icd_names: DataFrame, rules: DataFra
 def fact_deaths_natural(raw_deaths: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Deaths by place, month, cause code, age band, sex and person profile (natural keys)."""
     dec = Decoder(dictionary)
-    df = with_cause(with_month(with_year(counted(raw_deaths))))
+    df = with_cause(with_month(with_year(counted(
+        raw_deaths, "anoocu", "mesocu", "caudef", "depocu", "mupocu", "edadif", "perdif", "sexo", "ecidif", "escodif", "asist", "ocur"
+    ))))
     df = dec.with_municipality(dec.with_department(df))
     df = dec.with_profile(dec.with_sex(dec.with_age(df)))
     out = df.groupBy(
@@ -261,10 +273,9 @@ def fact_deaths(natural: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 
 def fact_estimates(staged: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """`fact_ihme`: each staged estimate keyed to geography, sex, cause, year, source and profile."""
-    staged = staged.filter(F.col("id_etario") == ALL_AGES_ID)
+    """`fact_ihme`: every staged estimate keyed to geography, sex, cause, year, age label, source and profile."""
     f = staged.select(
-        "valor", "limite_inferior", "limite_superior", "pais_iso3", "sexo", "anio", "medida", "metrica",
+        "valor", "limite_inferior", "limite_superior", "pais_iso3", "sexo", "anio", "medida", "metrica", "id_etario", "grupo_edad",
         F.coalesce("gbd_code", F.concat(F.lit("IHME:"), F.col("causa"))).alias("cause_key"),
         F.lit(NOT_APPLICABLE).alias("dep_ocurrencia"), F.lit(NOT_APPLICABLE).alias("mun_ocurrencia"),
         F.lit(0).alias("mes"),
@@ -273,17 +284,14 @@ def fact_estimates(staged: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     f = lookup_key(f, dims["dim_tiempo"], {"anio": "anio_ocurrencia", "mes": "mes_ocurrencia_num"}, "id_tiempo")
     f = lookup_key(f, dims["dim_causa"], ["cause_key"], "id_causa", null_safe=False)
     f = lookup_key(f, dims["dim_ihme_perfil"], ["metrica", "medida"], "id_ihme_perfil", null_safe=False)
-    f = f.withColumn("id_genero", sex_id(F.col("sexo")))
-    keys = ["id_geografia", "id_genero", "id_causa", "id_tiempo", "id_ihme_perfil"]
-    f = best_row_per_key(f, keys, [F.col("valor").desc(), F.col("limite_inferior").desc_nulls_last(),
-                                   F.col("limite_superior").desc_nulls_last()])
     return f.select(
         "valor", "limite_inferior", "limite_superior", "id_geografia", sex_id(F.col("sexo")).alias("id_genero"),
-        "id_causa", "id_tiempo", F.lit(SOURCE_KEYS["IHME"]).alias("id_source"), "id_ihme_perfil",
+        "id_causa", "id_tiempo", F.lit(SOURCE_KEYS["IHME"]).alias("id_source"), "id_ihme_perfil", "id_etario", "grupo_edad",
     )
 
 
-def national_geography_key(f: DataFrame, dims: dict[str, DataFrame], iso3: str = "GTM") -> DataFrame:
+def national_geography_key(f: DataFrame, dims: dict[str, DataFrame], iso3: F.Column | str = "GTM") -> DataFrame:
+    """Key rows to their country as a whole: a constant code, or a column of codes."""
     f = f.withColumn("pais_iso3", F.lit(iso3)).withColumn("dep_ocurrencia", F.lit(NOT_APPLICABLE)) \
         .withColumn("mun_ocurrencia", F.lit(NOT_APPLICABLE))
     return lookup_key(f, dims["dim_geografia"], ["pais_iso3", "dep_ocurrencia", "mun_ocurrencia"], "id_geografia")
@@ -322,7 +330,7 @@ def fact_indicators(lines: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     f = nat.select("*", F.concat(F.lit("WHO:"), F.col("indicator_code")).alias("cause_key"), F.lit(0).alias("mes"),
                    F.when(F.col("sexo") == "Male", "Hombre").when(F.col("sexo") == "Female", "Mujer")
                    .when(F.col("sexo") == "All", "Ambos").alias("sexo_label"))
-    f = national_geography_key(f, dims, "GTM")
+    f = national_geography_key(f, dims, F.col("country_code"))
     f = lookup_key(f, dims["dim_tiempo"], {"anio": "anio_ocurrencia", "mes": "mes_ocurrencia_num"}, "id_tiempo")
     f = lookup_key(f, dims["dim_causa"], ["cause_key"], "id_causa", null_safe=False)
     return f.select("number", "prc_cause_specific_deaths_out_of_total_deaths",
@@ -335,7 +343,7 @@ def fact_population(lines: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """`fact_who_population`: male and female leaf-band population keyed to the dimensions."""
     nat = who.fact_population(lines).withColumn("mes", F.lit(0))
     nat = nat.withColumn("sexo_label", F.when(F.col("sex") == "Male", "Hombre").otherwise("Mujer"))
-    f = national_geography_key(nat, dims, "GTM")
+    f = national_geography_key(nat, dims, F.col("country_code"))
     f = lookup_key(f, dims["dim_tiempo"], {"anio": "anio_ocurrencia", "mes": "mes_ocurrencia_num"}, "id_tiempo")
     return f.select("population", F.lit(SOURCE_KEYS["WHO"]).alias("id_source"), "id_tiempo", "id_geografia",
                     sex_id(F.col("sexo_label")).alias("id_genero"), F.col("id_etario").cast("int"))
@@ -362,8 +370,8 @@ WAREHOUSE_CONTRACT = (
      ["id_geografia", "id_tiempo", "id_source", "id_causa", "id_etario", "id_genero", "id_ine_perfil"]),
     ("fact_ihme", [("valor", "double"), ("limite_inferior", "double"), ("limite_superior", "double"),
                    ("id_geografia", "int"), ("id_genero", "int"), ("id_causa", "int"), ("id_tiempo", "int"),
-                   ("id_source", "int"), ("id_ihme_perfil", "int")],
-     ["id_geografia", "id_genero", "id_causa", "id_tiempo", "id_source", "id_ihme_perfil"]),
+                   ("id_source", "int"), ("id_ihme_perfil", "int"), ("id_etario", "int"), ("grupo_edad", "string")],
+     ["id_geografia", "id_genero", "id_causa", "id_tiempo", "id_source", "id_ihme_perfil", "id_etario", "grupo_edad"]),
     ("fact_mspas", [("defunciones", "bigint"), ("tasa_por_100k", "double"), ("id_geografia", "int"),
                     ("id_source", "int"), ("id_tiempo", "int")], ["id_geografia", "id_source", "id_tiempo"]),
     ("fact_panama", [("id_etario", "int"), ("id_causa", "int"), ("id_genero", "int"), ("id_source", "int"),
@@ -379,20 +387,11 @@ WAREHOUSE_CONTRACT = (
      ["id_source", "id_tiempo", "id_geografia", "id_genero", "id_etario"]),
 )
 
-# Foreign keys of each fact: key column -> dimension.
+_DIMENSION_OF = {keys[0]: table for table, _, keys in WAREHOUSE_CONTRACT if table.startswith("dim_")}
+# Each fact's references: the dimension whose key has the column's name.
 FACT_REFERENCES = {
-    "fact_ine": {"id_geografia": "dim_geografia", "id_tiempo": "dim_tiempo", "id_source": "dim_source",
-                 "id_causa": "dim_causa", "id_etario": "dim_etario", "id_genero": "dim_genero",
-                 "id_ine_perfil": "dim_ine_perfil"},
-    "fact_ihme": {"id_geografia": "dim_geografia", "id_genero": "dim_genero", "id_causa": "dim_causa",
-                  "id_tiempo": "dim_tiempo", "id_source": "dim_source", "id_ihme_perfil": "dim_ihme_perfil"},
-    "fact_mspas": {"id_geografia": "dim_geografia", "id_source": "dim_source", "id_tiempo": "dim_tiempo"},
-    "fact_panama": {"id_etario": "dim_etario", "id_causa": "dim_causa", "id_genero": "dim_genero",
-                    "id_source": "dim_source", "id_tiempo": "dim_tiempo", "id_geografia": "dim_geografia"},
-    "fact_who_deaths": {"id_source": "dim_source", "id_geografia": "dim_geografia", "id_causa": "dim_causa",
-                        "id_tiempo": "dim_tiempo", "id_genero": "dim_genero"},
-    "fact_who_population": {"id_source": "dim_source", "id_tiempo": "dim_tiempo", "id_geografia": "dim_geografia",
-                            "id_genero": "dim_genero", "id_etario": "dim_etario"},
+    table: {c: _DIMENSION_OF[c] for c, _ in cols if c in _DIMENSION_OF}
+    for table, cols, _ in WAREHOUSE_CONTRACT if table.startswith("fact_")
 }
 
 
@@ -402,13 +401,25 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in cols])
 
 
-def build_star(inputs: dict[str, DataFrame], stage: DataFrame | None = None) -> dict[str, DataFrame]:
+def source_countries(spark: SparkSession, export_lines: DataFrame | None) -> DataFrame:
+    """Countries that count files and exports speak of: (pais_iso3, pais_nombre)."""
+    own = spark.createDataFrame([("GTM", "Guatemala"), ("PAN", "Panama")], "pais_iso3 string, pais_nombre string")
+    if export_lines is None:
+        return own
+    found = [rows.select(F.col("country_code").alias("pais_iso3"), F.col("country_name").alias("pais_nombre")) for rows in
+             (who.parse_indicator_exports(export_lines), who.parse_population_exports(export_lines))]
+    return union_by_name([own, *found]).filter("pais_iso3 IS NOT NULL").distinct()
+
+
+def build_star(inputs: dict[str, DataFrame], stage: DataFrame | None = None,
+               keep: Callable[[str, DataFrame], DataFrame] | None = None) -> dict[str, DataFrame]:
     """All fourteen tables from the landed inputs; absent optional sources are skipped.
 
     `inputs` holds death_records, code_dictionary, icd_names, cause_rules and optionally
     short_list, wide_counts, gbd_estimates, who_export_lines, annual_totals, annual_rates.
     `stage` is the death-record stage table; pass a written one so that dimensions and the
-    fact read it instead of re-deriving it from the landed text.
+    fact read it instead of re-deriving it from the landed text. `keep` writes a dimension and returns the written
+    table, so that facts look their keys up in files instead of deriving each dimension again.
     """
     from vitalis.plans.staging import stage_death_records
 
@@ -423,17 +434,20 @@ def build_star(inputs: dict[str, DataFrame], stage: DataFrame | None = None) ->
         "dim_genero": dim_sex(spark),
         "dim_tiempo": dim_time(None, members=stage_time_members(stage, g("annual_totals"), g("annual_rates"))),
         "dim_geografia": dim_geography(None, None, g("gbd_estimates"),
-                                       places=stage.select("dep_ocurrencia", "mun_ocurrencia")),
+                                       places=stage.select("dep_ocurrencia", "mun_ocurrencia"),
+                                       countries=source_countries(spark, g("who_export_lines"))),
         "dim_ine_perfil": dim_person_profile(None, None, profiles=stage),
         "dim_causa": dim_cause(None, inputs["icd_names"], inputs["cause_rules"], g("short_list"),
                                g("gbd_estimates"), g("who_export_lines"),
-                               codes=stage.select(F.col("cie10_code").alias("cause_code"))),
+                               codes=stage.select(F.col("cie10_code").alias("cause_code")), wide=g("wide_counts")),
     }
     if g("gbd_estimates") is not None:
         dims["dim_ihme_perfil"] = estimates.dim_estimate_profile(g("gbd_estimates"))
     else:
         dims["dim_ihme_perfil"] = spark.createDataFrame([(-1, UNKNOWN, UNKNOWN)],
                                                         "id_ihme_perfil int, metrica string, medida string")
+    if keep is not None:
+        dims = {name: keep(name, df) for name, df in dims.items()}
     facts = {"fact_ine": fact_deaths(fact_deaths_from_stage(stage), dims)}
     if g("gbd_estimates") is not None:
         facts["fact_ihme"] = fact_estimates(estimates.stage_estimates(g("gbd_estimates"), inputs["cause_rules"]), dims)
@@ -452,14 +466,19 @@ def build_star(inputs: dict[str, DataFrame], stage: DataFrame | None = None) ->
 STATUS_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()), T.StructField("check", T.StringType()),
     T.StructField("detail", T.StringType()), T.StructField("value", T.LongType()),
-    T.StructField("passed", T.BooleanType()),
+    T.StructField("share", T.DoubleType()), T.StructField("passed", T.BooleanType()),
 ])
 
+MIN_COVERAGE = 0.5  # share of a fact's rows that a key must map to a real member
+
 
-def validate_star(tables: dict[str, DataFrame]) -> DataFrame:
-    """Existence, schema, primary keys, foreign keys and mapping coverage of every table, plus a verdict.
+def validate_star(tables: dict[str, DataFrame], totals: dict[str, tuple[str, float]] | None = None,
+                  min_coverage: float = MIN_COVERAGE) -> DataFrame:
+    """Existence, schema, primary keys, foreign keys, mapping coverage and totals of the tables, plus a verdict.
 
-    Keys and references are one aggregate per table; schema checks read only metadata.
+    Coverage is the `share` of rows whose key is a real member; below `min_coverage` it fails. `totals` gives for a fact the SQL
+    of an aggregate and the value that its stage table has; any difference fails. Keys and
+    references are one aggregate per table; schema checks read only metadata.
     """
     from functools import reduce
 
@@ -468,24 +487,25 @@ def validate_star(tables: dict[str, DataFrame]) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession
     reports = []
     meta = []
+    no_share = F.lit(None).cast("double").alias("share")
     for name, cols, keys in WAREHOUSE_CONTRACT:
         df = tables.get(name)
-        meta.append((name, "exists", None, None, df is not None))
+        meta.append((name, "exists", None, None, None, df is not None))
         if df is None:
             continue
         issues = check_schema(spark, df.schema, [(c, t, True) for c, t in cols]).collect()
         meta.append((name, "schema", "; ".join(f"{r.column_name}:{r.issue}" for r in issues) or None,
-                     len(issues), not issues))
+                     len(issues), None, not issues))
         pk = check_primary_key(df, keys, name)
         reports.append(pk.select("table_name", F.lit("primary_key").alias("check"), "key_columns",
-                                 "collisions", "ok").toDF(*STATUS_SCHEMA.names))
+                                 "collisions", no_share, "ok").toDF(*STATUS_SCHEMA.names))
     for fact, refs in FACT_REFERENCES.items():
         if fact not in tables:
             continue
         dims = {k: tables[d] for k, d in refs.items() if d in tables}
         fk = check_surrogate_references(tables[fact], dims, fact)
         reports.append(fk.select("table_name", F.lit("foreign_key").alias("check"), "key_column",
-                                 (F.col("null_rows") + F.col("orphan_rows")).alias("value"),
+                                 (F.col("null_rows") + F.col("orphan_rows")).alias("value"), no_share,
                                  ((F.col("null_rows") + F.col("orphan_rows")) == 0).alias("passed"))
                        .toDF(*STATUS_SCHEMA.names))
         for key in refs:
@@ -495,10 +515,15 @@ def validate_star(tables: dict[str, DataFrame]) -> DataFrame:
                 F.try_divide(F.count_if((F.col(key) != -1) & F.col(key).isNotNull()).cast("double"),
                              F.count(F.lit(1)).cast("double")).alias("c"))
             reports.append(cov.select(F.lit(fact), F.lit("coverage"), F.lit(key),
-                                      F.lit(None).cast("long"), F.col("c").isNotNull()).toDF(*STATUS_SCHEMA.names))
+                                      F.lit(None).cast("long"), "c", F.coalesce(F.col("c") >= min_coverage, F.lit(False))).toDF(*STATUS_SCHEMA.names))
+    for fact, (measure, expected) in (totals or {}).items():
+        found = tables[fact].agg(F.expr(measure).cast("double").alias("v")) if fact in tables else spark.createDataFrame([(None,)], "v double")
+        same = F.coalesce(F.abs(F.col("v") - F.lit(float(expected))) <= 1e-9 * abs(float(expected)), F.lit(False))
+        reports.append(found.select(F.lit(fact), F.lit("total"), F.lit(f"{measure} = {expected}"), F.col("v").cast("long"),
+                                    no_share, same).toDF(*STATUS_SCHEMA.names))
     report = reduce(DataFrame.unionByName, [spark.createDataFrame(meta, STATUS_SCHEMA)] + reports)
     verdict = report.agg(F.bool_and(F.coalesce("passed", F.lit(False))).alias("ok"))
     return report.unionByName(verdict.select(F.lit(None).cast("string"), F.lit("verdict"),
                                              F.when(F.col("ok"), F.lit("PASS")).otherwise(F.lit("FAIL")),
-                                             F.lit(None).cast("long"), F.col("ok")).toDF(*STATUS_SCHEMA.names))
+                                             F.lit(None).cast("long"), no_share, F.col("ok")).toDF(*STATUS_SCHEMA.names))
 

@@ -38,7 +38,9 @@ def age_code_id(code) -> F.Column:
 
 def stage_population(lines: DataFrame) -> DataFrame:
     """Population by country, year, leaf age band and sex; repeated lines once, the largest wins."""
-    rows = parse_population_exports(lines).filter(~F.col("age_group_code").isin(*OVERLAPPING_AGE_CODES))
+    rows = parse_population_exports(lines).filter(
+        ~F.coalesce(F.col("age_group_code").isin(*OVERLAPPING_AGE_CODES), F.lit(False))
+    )
     df = rows.select(
         "country_code",
         int_in_range(F.trim("year"), YEAR_MIN, YEAR_MAX).alias("anio"),

@@ -52,14 +52,11 @@ def clean_cells(cells: DataFrame) -> DataFrame:
 def detect_header(cells: DataFrame) -> DataFrame:
     """Per file: the heading row (4 or 5, the one with more age-like labels; a tie picks 5),
     its band labels (col 3 on, without `Total`, in column order) and how many are age-like."""
-    c = clean_cells(cells).filter(F.col("row_no").isin(*HEADER_ROWS))
-    per_row = c.groupBy("file", "row_no").agg(F.count_if(is_age_label(F.col("value"))).alias("n_age"))
-    pick = per_row.groupBy("file").agg(
-        F.max(F.struct(F.col("n_age"), F.col("row_no"))).alias("best")
-    )
-    files = c.select("file").distinct()
-    header = files.join(pick, "file", "left").select(
-        "file", F.coalesce(F.col("best.row_no"), F.lit(HEADER_ROWS[-1])).cast("int").alias("header_row")
+    c = clean_cells(cells)
+    first, last = HEADER_ROWS
+    labels_in = lambda row: F.count_if((F.col("row_no") == row) & is_age_label(F.col("value")))
+    header = c.groupBy("file").agg(
+        F.when(labels_in(first) > labels_in(last), first).otherwise(last).cast("int").alias("header_row")
     )
     labels = (
         c.join(header, "file")
@@ -152,7 +149,10 @@ def reconcile_report_totals(cells: DataFrame) -> DataFrame:
         F.sum("band_sum").cast("long").alias("band_sum"),
         F.grouping_id().alias("__gid"),
     )
-    out = out.filter(F.col("file").isNotNull() & F.col("__gid").isin(0, 3))
+    out = out.filter(F.col("file").isNotNull() & F.col("__gid").isin(0, 3)).drop("__gid")
+    bare = cells.select("file").distinct().join(sr.select("file").distinct(), "file", "left_anti")  # sheets without sex rows
+    none, zero = F.lit(None).cast("string"), F.lit(0).cast("long")
+    out = out.unionByName(bare.select("file", none.alias("codigo"), none.alias("sexo"), zero.alias("stated_total"), zero.alias("band_sum")))
     return out.select(
         "file", "codigo", "sexo", "stated_total", "band_sum",
         (F.col("stated_total") - F.col("band_sum")).alias("difference"),
@@ -177,9 +177,7 @@ def convert_report_sheets(cells: DataFrame, band_names: list[str]) -> DataFrame:
     the band sum and whether they agree (the check a converted file must pass)."""
     flat = flatten_report(cells).withColumn("band", band_column_name(F.col("age_label")))
     wide = flat.groupBy("file", "codigo", "sexo").pivot("band", band_names).agg(F.sum("defunciones"))
-    totals = bounded_broadcast(
-        reconcile_report_totals(cells).filter(F.col("codigo").isNotNull())
-        .select("file", "codigo", "sexo", "stated_total", "band_sum", "ok"),
-        max_rows=5_000_000,
+    totals = reconcile_report_totals(cells).filter(F.col("codigo").isNotNull()).select(
+        "file", "codigo", "sexo", "stated_total", "band_sum", "ok"
     )
     return wide.join(totals, ["file", "codigo", "sexo"], "left")

@@ -22,6 +22,10 @@ from vitalis.functions.text import row_fingerprint
 from vitalis.plans.records import with_month, with_year
 
 
+FILES_PER_BATCH = 1_000
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _source_folder(spark: SparkSession, source: str) -> tuple[str, str | None]:
     """A stream reads a folder: a table stored as one file is read from its folder, by name."""
     jvm = spark.sparkContext._jvm
@@ -40,19 +44,22 @@ def _stream(spark: SparkSession, source: str, schema, files_per_trigger: int) ->
     return r.parquet(folder)
 
 
-def stream_monthly_counts(spark: SparkSession, source: str, work: str, files_per_trigger: int = 1,
+def stream_monthly_counts(spark: SparkSession, source: str, work: str, files_per_trigger: int = FILES_PER_BATCH,
                           schema=None) -> DataFrame:
     """Run the monthly-count stream over all files now in `source`, then return the counts.
 
     `work` holds the checkpoint and the result table; calling again with the same `work`
     resumes and only processes new files.
     """
-    schema = schema or spark.read.parquet(source).schema
+    schema = schema or spark.read.option("mergeSchema", True).parquet(source).schema
     rows = _stream(spark, source, schema, files_per_trigger)
     fp = row_fingerprint([F.col(c) for c in schema.names])
     distinct = rows.withColumn("__fp", fp).dropDuplicates(["__fp"])
     counts = with_month(with_year(distinct)).groupBy("year", "month").agg(F.count(F.lit(1)).alias("deaths"))
     result = f"{work}/result"
+    # seen rows outgrow memory; a session that has chosen its own state store keeps it
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(result)
@@ -65,14 +72,17 @@ def stream_monthly_counts(spark: SparkSession, source: str, work: str, files_per
 
 
 def land_incrementally(spark: SparkSession, source: str, landing: str, checkpoint: str,
-                       files_per_trigger: int = 1, schema=None) -> DataFrame:
+                       files_per_trigger: int = FILES_PER_BATCH, schema=None) -> DataFrame:
     """Append every file now in `source` to the landing table at `landing`, each exactly once.
 
-    Raw columns are kept as given (text, lineage included) and unioned by name.
+    Raw columns are kept as given and unioned by name over all files. Rows without a source file or
+    an ingestion time get theirs.
     Returns the landing table.
     """
-    schema = schema or spark.read.parquet(source).schema
+    schema = schema or spark.read.option("mergeSchema", True).parquet(source).schema
     rows = _stream(spark, source, schema, files_per_trigger)
+    for name, value in (("_source_file", F.col("_metadata.file_name")), ("_ingestion_timestamp", F.current_timestamp())):
+        rows = rows.withColumn(name, F.coalesce(name, value) if name in schema.names else value)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{landing}/batch_id={batch_id}")
