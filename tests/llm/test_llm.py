@@ -128,15 +128,15 @@ def test_token_ids_equal_the_tokenizer_on_odd_texts():
 
 def test_personal_data_spans_and_masking(spark, docs):
     # addresses and numbers are invented; the card and account numbers are published test values
-    text = "é a.b@c.de x@y 1.2.3.4 999.1.1.1 4111 1111 1111 1111, 4111111111111112 +1 (555) 555-0100 DE89370400440532013000 ssn 123-45-6789"
+    text = "é a.b@c.de x@y 1.2.3.4 999.1.1.1, 4111 1111 1111 1111, 4111111111111112 +1 (555) 555-0100 DE89370400440532013000 ssn 123-45-6789"
     rows = spark.createDataFrame([(1, text), (2, None), (3, ""), (4, "pi " + "7" * 50_000 + " " + "a" * 50_000)], "doc_id long, text string")
     found = pii.find_personal_data(rows)
     spans = {r["doc_id"]: r["s"] for r in found.select("doc_id", pii.span_list(F.col("pii")).alias("s")).collect()}
     assert spans == {
-        1: "email:2:10,ip:15:22,card:33:52,phone:71:88,iban:89:111,ssn:116:127", 2: "", 3: "", 4: "",
+        1: "email:2:10,ip:15:22,card:34:53,phone:72:89,iban:90:112,ssn:117:128", 2: "", 3: "", 4: "",
     }
     masked = {r["doc_id"]: r["text"] for r in pii.mask_personal_data(found).collect()}
-    assert masked[1] == "é [email] x@y [ip] 999.1.1.1 [card], 4111111111111112 [phone] [iban] ssn [ssn]" and masked[2] is None
+    assert masked[1] == "é [email] x@y [ip] 999.1.1.1, [card], 4111111111111112 [phone] [iban] ssn [ssn]" and masked[2] is None
 
 
 def test_mix_reaches_targets_and_reruns_agree(docs, empty):
