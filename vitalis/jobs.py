@@ -8,6 +8,7 @@ lazy; the caller decides whether to show, write or count them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalis.plans import deaths
 from vitalis.sources.tables import Landing
@@ -450,8 +451,6 @@ def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     """Null and orphan references from count and estimate rows to their lookups."""
-    from pyspark.sql import functions as F
-
     from vitalis.operators.quality import check_foreign_key
 
     t = _t(spark, root)
@@ -505,8 +504,6 @@ def dim_cause(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_deaths(spark: SparkSession, root: str) -> DataFrame:
     """Main death fact at natural-key grain: written, with its keys and its references to fixed dimensions checked."""
-    from pyspark.sql import functions as F
-
     from vitalis.operators.quality import check_foreign_key
     from vitalis.plans import warehouse
 
@@ -706,3 +703,107 @@ def train_models(spark: SparkSession, root: str) -> DataFrame:
 
     tables = models.prediction_tables(features_long(spark, root), with_drivers=True)
     return models.publish_tables(tables, new_run_dir(spark, "models"))
+
+
+# Dashboard views and indicators.
+
+def view_deaths(spark: SparkSession, root: str) -> DataFrame:
+    """The death fact with all its descriptions."""
+    from vitalis.plans import views, warehouse
+
+    t = _t(spark, root)
+    return views.deaths_view(warehouse.fact_deaths_natural(t.death_records, t.code_dictionary), t.icd_names, t.cause_rules)
+
+
+def view_regional_burden(spark: SparkSession, root: str) -> DataFrame:
+    """Modelled deaths with country, cause, sex, year and bounds."""
+    from vitalis.plans import views
+
+    t = _t(spark, root)
+    return views.regional_burden(t.gbd_estimates, t.cause_rules)
+
+
+def publish_dashboard_views(spark: SparkSession, root: str) -> DataFrame:
+    """Write the four dashboard views and report their rows and totals, checked against their facts."""
+    from vitalis.plans import estimates, national, views, who
+    from vitalis.sources.files import new_run_dir, write_table
+
+    t, folder = _t(spark, root), new_run_dir(spark, "views")
+    keep = lambda name, df: spark.read.parquet(write_table(df, f"{folder}/{name}"))
+    deaths_fact, people = fact_deaths(spark, root), keep("population-fact", who.fact_population(t.who_export_lines))
+    measure, metric = F.trim("measure") == "Deaths", F.trim("metric") == "Number"
+    modelled = estimates.survives_staging(t.gbd_estimates).filter(measure & metric).distinct().select(F.trim("val").cast("double").alias("valor"))
+    return views.check_views({
+        "deaths": (keep("deaths", views.deaths_view(deaths_fact, t.icd_names, t.cause_rules)), deaths_fact, "defuncion"),
+        "national": (keep("national", views.national_view(t.annual_totals, t.annual_rates)),
+                     national.national_series(t.annual_totals, t.annual_rates), "defunciones"),
+        "regional": (keep("regional", views.regional_burden(t.gbd_estimates, t.cause_rules)), modelled, "valor"),
+        "population": (keep("population", views.population_view(people)), people, "population"),
+    })
+
+
+def department_rate_per_100k(spark: SparkSession, root: str) -> DataFrame:
+    """Deaths per 100,000 residents by department and year."""
+    from vitalis.plans import views
+
+    t = _t(spark, root)
+    return views.department_rates(t.death_records, t.code_dictionary, t.department_population)
+
+
+def estimate_vs_records_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Modelled against recorded deaths per year."""
+    from vitalis.plans import views
+
+    t = _t(spark, root)
+    return views.estimate_gap(t.gbd_estimates, t.death_records)
+
+
+def release_safe_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Deaths per cell for publication, with small cells blanked; written."""
+    from vitalis.plans import views
+
+    t = _t(spark, root)
+    columns = ("anio int, department string, gbd_nombre string, categoria_etaria string, sexo_nombre string, "
+               "deaths bigint, suppressed boolean")
+    return _published(views.release_safe(views.death_cells(t.death_records, t.code_dictionary, t.cause_rules)), "release_safe_counts", columns)
+
+
+def deaths_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Deaths for every combination of year, department, cause group, age category and sex, with subtotals; written."""
+    from vitalis.plans import views
+
+    t = _t(spark, root)
+    columns = ("dimensions string, anio int, department string, gbd_nombre string, categoria_etaria string, "
+               "sexo_nombre string, deaths bigint")
+    return _published(views.cube(views.death_cells(t.death_records, t.code_dictionary, t.cause_rules)), "deaths_cube", columns)
+
+
+def residence_to_death_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Deaths by department of residence and of death."""
+    from vitalis.plans import views
+
+    t = _t(spark, root)
+    return views.residence_flows(t.death_records, t.code_dictionary)
+
+
+def life_expectancy(spark: SparkSession, root: str) -> DataFrame:
+    """Life expectancy at birth per country, year and sex."""
+    from vitalis.plans import views
+
+    return views.life_expectancy(_t(spark, root).who_export_lines)
+
+
+def export_heading_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Columns of all export files under normalised names."""
+    from vitalis.plans import views
+
+    return views.heading_drift(_t(spark, root).who_export_lines)
+
+
+def driver_holdout_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Real and predicted deaths of the rows held out from the driver forest; written."""
+    from vitalis.plans import models
+
+    columns = ("anio int, mes int, departamento string, causa_capitulo string, sexo string, grupo_edad string, "
+               "defunciones bigint, prediccion double")
+    return _published(models.driver_holdout_predictions(features_long(spark, root)), "driver_holdout_predictions", columns)
