@@ -49,14 +49,6 @@ def icd10_code(c) -> Column:
     return F.when(s.rlike(ICD10_PATTERN), s)
 
 
-def validate_pattern(c, pattern: str, upper: bool = False) -> Column:
-    """Trim, optionally upper-case, and keep the value only if it matches `pattern`."""
-    s = F.trim(_col(c))
-    if upper:
-        s = F.upper(s)
-    return F.when(s.rlike(pattern), s)
-
-
 def icd_chapter(code) -> Column:
     """Broad chapter of an ICD-10 code; NULL and unlisted letters give `Otras`."""
     code = _col(code)
@@ -152,14 +144,6 @@ def code_level(c) -> Column:
     )
 
 
-def cause_key(icd, group_code, local_code=None) -> Column:
-    """Warehouse cause key: a valid ICD-10 code, else the group code, else the source's own code."""
-    parts = [_col(icd), _col(group_code)]
-    if local_code is not None:
-        parts.append(_col(local_code))
-    return F.coalesce(*parts)
-
-
 def flag_small_cells(count, k: int = 5) -> Column:
     """True when a count is below `k` (0 included); NULL counts are not flagged."""
     c = _col(count)

@@ -47,12 +47,6 @@ def blank_to_null(c) -> Column:
     return F.when(s == "", F.lit(None).cast("string")).otherwise(s)
 
 
-def null_markers(c, markers) -> Column:
-    """Exact sentinel values become NULL; other values pass through unchanged."""
-    c = _col(c)
-    return F.when(c.isin(list(markers)), F.lit(None).cast("string")).otherwise(c)
-
-
 def fold_accents(c) -> Column:
     """Remove acute accents from vowels (both cases); keep ñ and ü."""
     return F.translate(_col(c), "áéíóúÁÉÍÓÚ", "aeiouAEIOU")

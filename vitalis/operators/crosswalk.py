@@ -127,19 +127,3 @@ def describe_codes(icd_names: DataFrame, order: str = "line_no", code_col: str =
         squash_spaces(desc_col).alias("cie10_nombre"),
     ).filter(F.col("cie10_code").rlike(ICD10_PATTERN) & (F.col("cie10_nombre") != ""))
     return rows.groupBy("cie10_code").agg(F.max_by("cie10_nombre", "__line").alias("cie10_nombre"))
-
-
-def short_list_attributes(short_list: DataFrame) -> DataFrame:
-    """Short-list code -> ICD-10 code (only when the range is one valid code), group code and name."""
-    return short_list.select(
-        F.col("codigo").alias("sl_codigo"),
-        F.when(F.trim("cie10_rango").rlike(ICD10_PATTERN), F.trim("cie10_rango")).alias("cie10_code"),
-        "gbd_code",
-        "gbd_nombre",
-    )
-
-
-def apply_code_crosswalk(df: DataFrame, key: str, table: DataFrame, table_key: str) -> DataFrame:
-    """Exact-key left join to a small crosswalk (short list, cause names, indicator slugs)."""
-    t = bounded_broadcast(table)
-    return df.join(t, df[key] == t[table_key], "left").drop(t[table_key])

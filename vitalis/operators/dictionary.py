@@ -107,13 +107,3 @@ def checked_pairs(pairs: DataFrame, max_rows: int = 200_000) -> tuple[DataFrame,
     """Check once that the whole dictionary is small; every per-variable slice then is too."""
     n = pairs.limit(max_rows + 1).count()
     return pairs, n <= max_rows
-
-
-def decode_columns(df: DataFrame, pairs: DataFrame, variables=DEATH_RECORD_VARIABLES,
-                   match_labels: bool = False) -> DataFrame:
-    """Decode every listed column present in `df` by its dictionary variable."""
-    pairs, small = checked_pairs(pairs)
-    for prefix, column in variables:
-        if column in df.columns:
-            df = decode_column(df, column, pairs, prefix, match_labels=match_labels, checked=small)
-    return df

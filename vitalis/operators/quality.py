@@ -44,11 +44,6 @@ def check_schema(spark: SparkSession, actual: T.StructType, expected: list[tuple
     return spark.createDataFrame(rows, SCHEMA_REPORT)
 
 
-def unmapped_values(df: DataFrame, source: str, mapped: str) -> DataFrame:
-    """Distinct inputs that a lookup missed (mapped column NULL), with row counts."""
-    return df.filter(F.col(mapped).isNull()).groupBy(source).agg(F.count(F.lit(1)).alias("rows"))
-
-
 def check_primary_key(df: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Rows, distinct keys (NULL is a value) and collisions of a declared key.
 
@@ -100,27 +95,3 @@ def check_surrogate_references(fact: DataFrame, dims: dict[str, DataFrame], tabl
                  F.coalesce("null_rows", F.lit(0)).cast("long").alias("null_rows"),
                  F.coalesce("orphan_rows", F.lit(0)).cast("long").alias("orphan_rows")))
     return reduce(DataFrame.unionByName, reports)
-
-
-def mapping_coverage(df: DataFrame, column: str, unknown=-1, by: list[str] | None = None,
-                     weight: str | None = None) -> DataFrame:
-    """Share of rows (or of `weight`) whose key is a real member rather than the unknown one."""
-    w = F.col(weight) if weight else F.lit(1)
-    real = F.col(column).isNotNull() & (F.col(column) != unknown)
-    out = df.groupBy(*(by or [])).agg(
-        F.sum(w).alias("rows"), F.sum(F.when(real, w).otherwise(0)).alias("mapped")
-    )
-    return out.select(*(by or []), "rows", "mapped",
-                      F.try_divide(F.col("mapped").cast("double"), F.col("rows").cast("double")).alias("coverage"))
-
-
-def reconcile_totals(left: DataFrame, right: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Per-key totals of two tables (absent or non-numeric is 0, truncated) and their difference."""
-    def totals(df, name):
-        v = F.trim(F.col(value).cast("string")).try_cast("double")
-        return df.groupBy(*keys).agg(F.sum(F.coalesce(v, F.lit(0.0)).cast("long")).alias(name))
-
-    j = totals(left, "left_total").join(totals(right, "right_total"), keys, "full_outer")
-    return j.select(*keys, F.coalesce("left_total", F.lit(0)).alias("left_total"),
-                    F.coalesce("right_total", F.lit(0)).alias("right_total"),
-                    (F.coalesce("left_total", F.lit(0)) - F.coalesce("right_total", F.lit(0))).alias("difference"))

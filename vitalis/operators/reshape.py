@@ -12,17 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def aggregate_to_grain(df: DataFrame, keys: list[str], measures: dict[str, Column] | None = None,
-                       count_name: str | None = None) -> DataFrame:
-    """COUNT and/or SUM to a declared key; a partial aggregate runs before the shuffle."""
-    aggs = []
-    if count_name:
-        aggs.append(F.count(F.lit(1)).alias(count_name))
-    for name, expr in (measures or {}).items():
-        aggs.append(expr.alias(name))
-    return df.groupBy(*keys).agg(*aggs)
-
-
 def period_change(df: DataFrame, year: str, pre: tuple[int, int] = (2015, 2019),
                   post: tuple[int, int] = (2020, 2024), by: list[str] | None = None,
                   value: Column | None = None, names=("total_pre", "total_post")) -> DataFrame:
@@ -81,15 +70,6 @@ def union_by_name(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def deduplicate(df: DataFrame, keys: list[str] | None = None, prefer: list[Column] | None = None) -> DataFrame:
-    """Distinct rows, or one row per key chosen deterministically by `prefer` then all columns."""
-    if not keys:
-        return df.distinct()
-    others = [c for c in df.columns if c not in keys]
-    order = (prefer or []) + [F.col(c).asc_nulls_last() for c in others]
-    return best_row_per_key(df, keys, order)
-
-
 def best_row_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """One row per key: the first by `order` (a window with a group limit of one)."""
     w = Window.partitionBy(*keys).orderBy(*order)
@@ -165,23 +145,3 @@ def share_pivot(df: DataFrame, entity: list[str], category: str, value: str, pre
     wide = shares.groupBy(*entity).pivot(category).agg(F.first("__share"))
     cats = [c for c in wide.columns if c not in entity]
     return wide.select(*entity, *[F.coalesce(F.col(f"`{c}`"), F.lit(0.0)).alias(f"{prefix}{c}") for c in cats])
-
-
-def crosstab(df: DataFrame, rows: list[str], cols: str, value: str, agg: str = "sum") -> DataFrame:
-    """Two-way table: one row per `rows` value, one column per `cols` value."""
-    f = {"sum": F.sum, "first": F.first}[agg]
-    return df.groupBy(*rows).pivot(cols).agg(f(value))
-
-
-def metric_query(df: DataFrame, metrics: dict[str, Column], by: list[Column | str] | None = None,
-                 where: Column | None = None, order: list[Column] | None = None,
-                 limit: int | None = None) -> DataFrame:
-    """The shape of a dashboard chart: filter, group, aggregate, order, limit."""
-    if where is not None:
-        df = df.filter(where)
-    out = df.groupBy(*(by or [])).agg(*[e.alias(n) for n, e in metrics.items()])
-    if order:
-        out = out.orderBy(*order)
-    if limit:
-        out = out.limit(limit)
-    return out

@@ -15,7 +15,7 @@ from vitalis.functions.parse import period_start
 from vitalis.functions.text import INVISIBLE_SPACES, clean_text, fold_accents
 from vitalis.operators.reshape import percent_change, period_change, top_k
 from vitalis.plans.records import (
-    NOT_APPLICABLE, Decoder, counted, with_cause, with_cause_group, with_date, with_month, with_year, year_expr,
+    Decoder, counted, with_cause, with_cause_group, with_date, with_month, with_year, year_expr,
 )
 
 # The period the dashboards compare: five years before the pandemic against five after.

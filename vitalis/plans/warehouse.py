@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from vitalis.functions.codes import AGE_CATEGORIES, ALL_AGES_ID, UNKNOWN_AGE_ID, is_pre_covid
 from vitalis.functions.parse import int_in_range, month_name
-from vitalis.functions.text import record_hash
 from vitalis.operators.crosswalk import cause_group_table, describe_codes
 from vitalis.operators.lookup import bounded_broadcast, lookup_key
 from vitalis.operators.reshape import assign_surrogate_key, best_row_per_key, union_by_name, with_unknown_member
@@ -156,12 +155,6 @@ def dim_person_profile(raw_deaths: DataFrame | None, dictionary: DataFrame | Non
                                natural_key=list(PROFILE_COLUMNS))
 
 
-def renumber(dim: DataFrame, key: str, order: list[str]) -> DataFrame:
-    real = dim.filter(F.col(key) != -1).drop(key)
-    unknown = dim.filter(F.col(key) == -1)
-    return unknown.unionByName(assign_surrogate_key(real, key, [F.col(c) for c in order]))
-
-
 def dim_cause(raw_deaths: DataFrame | None, icd_names: DataFrame, rules: DataFrame, short_list: DataFrame | None = None,
               raw_estimates: DataFrame | None = None, export_lines: DataFrame | None = None,
               codes: DataFrame | None = None, wide: DataFrame | None = None) -> DataFrame:
@@ -526,4 +519,3 @@ def validate_star(tables: dict[str, DataFrame], totals: dict[str, tuple[str, flo
     return report.unionByName(verdict.select(F.lit(None).cast("string"), F.lit("verdict"),
                                              F.when(F.col("ok"), F.lit("PASS")).otherwise(F.lit("FAIL")),
                                              F.lit(None).cast("long"), no_share, F.col("ok")).toDF(*STATUS_SCHEMA.names))
-

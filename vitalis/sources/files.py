@@ -8,7 +8,6 @@ an object store.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,8 +56,12 @@ def read_drifting_csvs(spark: SparkSession, paths: list[str], sep: str = ",",
     A single scan over files with different headers would assign values by position, so
     files are grouped by their header line first. Absent columns are NULL.
     """
-    heads = spark.read.text(paths).select(F.col("_metadata.file_path").alias("path"), "value")
-    first = heads.groupBy("path").agg(F.first("value").alias("header")).collect()
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), "value",
+    )
+    # ids rise in the order of lines within a block, and a file's heading opens its first block
+    first = lines.filter("block = 0").groupBy("path").agg(F.min_by("value", "place").alias("header")).collect()
     groups: dict[str, list[str]] = {}
     for r in first:
         groups.setdefault(r.header, []).append(r.path)
@@ -92,12 +95,6 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     return path
 
 
-def save_as_table(df: DataFrame, name: str, fmt: str = "parquet") -> str:
-    """Replace a catalog table and its schema."""
-    df.write.mode("overwrite").format(fmt).saveAsTable(name)
-    return name
-
-
 def export_table(df: DataFrame, path: str, formats=("parquet", "csv")) -> dict[str, str]:
     """Write a table as Parquet and/or CSV (with header) under `path/<format>`."""
     out = {}
@@ -162,7 +159,3 @@ def materialise(df: DataFrame) -> DataFrame:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalis.functions.text import blank_to_null
-from vitalis.operators.lookup import bounded_broadcast
 from vitalis.operators.reshape import carry_forward
 
 # Candidate heading rows (0-based) and the first data row.
