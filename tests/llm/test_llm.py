@@ -196,14 +196,46 @@ def test_fingerprint_likeness(docs):
     assert len(rows) == docs.count() and all(r["near_copy"] == 1 and r["fingerprint"] == r["copy_fingerprint"] for r in rows)
 
 
-def test_kneser_ney_is_a_distribution_and_rejects_junk(spark):
-    counts = np.bincount(perplexity.gram_codes(words(20, 5000)), minlength=perplexity.SYMBOLS**perplexity.ORDER)
-    model = np.exp(perplexity.kneser_ney(counts).astype(float)).reshape(-1, perplexity.SYMBOLS)
-    assert np.allclose(model.sum(axis=1), 1, atol=1e-4) and model.min() > 0
-    rows = [(i, words(i, 80), "en", "s", 0) for i in range(60)] + [(100, "XQ%%## ZZ!! 99$$ " * 20, "en", "s", 0), (101, None, None, "s", 0), (102, words(70, 80), "xx", "s", 0)]
-    table = spark.createDataFrame(rows, DOCS)
-    kept = {r["doc_id"]: r["kept"] for r in perplexity.classify(table, table.filter("doc_id < 50").select("doc_id")).collect()}
-    assert not kept[100] and not kept[101] and sum(kept[i] for i in range(60)) >= 55
+def test_word_model_matches_plain_counts(spark):
+    texts = [words(i, 150) for i in range(40)] + ["", None, "one"]
+    table = spark.createDataFrame([(i, t, i < 30) for i, t in enumerate(texts)], "doc_id long, text string, trains boolean")
+    dealt = perplexity.deal_pairs(table, 5, "text", "trains", ("doc_id",))
+    model = perplexity.train(dealt.filter("trains"))
+    seen = Counter(int(p) for t in texts[:30] for p in perplexity.word_pairs(t))
+    after, leads = {}, {}
+    for pair, n in seen.items():
+        after.setdefault(pair >> 16, []).append(n)
+        leads.setdefault(pair & 0xFFFF, set()).add(pair >> 16)
+
+    off = perplexity.discounts([sum(len(v) == k for v in leads.values()) for k in (1, 2, 3, 4)])
+    cut = perplexity.discounts([sum(c == k for c in seen.values()) for k in (1, 2, 3, 4)])
+    lower = Counter(min(len(v), 3) for v in leads.values())
+
+    def chance(before, word):
+        own, n = seen[before << 16 | word], len(leads.get(word, ()))
+        base = (n - off[min(n, 3)] + sum(off[k] * c for k, c in lower.items()) / perplexity.CLASSES) / sum(map(len, leads.values()))
+        if before not in after:
+            return base
+        return (own - cut[min(own, 3)] + sum(cut[min(c, 3)] for c in after[before]) * base) / sum(after[before])
+
+    assert abs(model.chance.sum() - 1) < 1e-9
+    got = {r["doc_id"]: r["perplexity"] for r in perplexity.perplexities(dealt, model).collect()}
+    assert len(got) == len(texts) and got[40] is None and got[41] is None
+    for i in (0, 29, 30, 39, 42):
+        pairs = [int(p) for p in perplexity.word_pairs(texts[i])]
+        expected = np.exp(-np.mean([np.log(chance(p >> 16, p & 0xFFFF)) for p in pairs]))
+        assert got[i] == pytest.approx(expected, rel=1e-4)
+
+
+def test_unlikely_texts_are_rejected(spark, empty):
+    rows = [(i, words(i, 80), "en", "s", 0) for i in range(200)] + [(900, "XQ%%## ZZ!! 99$$ " * 20, "en", "s", 0), (901, None, None, "s", 0), (902, words(70, 80), "xx", "s", 0)]
+    rows += [rows[3], (None, rows[5][1], "en", "s", 0), (None, None, None, None, None)]  # a repeated row, and rows without ids
+    table = spark.createDataFrame(rows, DOCS).withColumns({"kept": F.lit(1), "threshold": F.lit("clash")})
+    got = perplexity.classify(table, table.filter("doc_id < 150").select("doc_id")).collect()
+    kept = {r["doc_id"]: r["kept"] for r in got if r["doc_id"] is not None}
+    assert len(got) == len(rows) and not kept[900] and not kept[901] and kept[902] and sum(kept[i] for i in range(200)) >= 190
+    assert all(r["kept"] == (r["doc_id"] != 901 and r["perplexity"] is not None) for r in perplexity.classify(table, empty.select("doc_id")).collect())
+    assert perplexity.classify(empty, empty.select("doc_id")).count() == 0
 
 
 def test_toxicity_on_held_out_texts(spark):
@@ -219,5 +251,3 @@ def test_toxicity_on_held_out_texts(spark):
     scores = {r["doc_id"]: r["score"] for r in model.score(table).collect()}
     held = [(scores[i] >= 0.3) == bool(bad) for i, _, bad in rows if i % 3 == 0]
     assert sum(held) >= 0.95 * len(held) and all(0 <= s <= 1 for s in scores.values()) and len(scores) == 602
-
-

@@ -47,7 +47,7 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def likely_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Perplexity of every document under a model of the texts labelled as good, and whether it is kept."""
+    """Perplexity of every document under a word model of the texts labelled as good, and whether it is kept."""
     good = read_table(spark, folder, "labels").filter("quality = 1")
     return perplexity.classify(read_table(spark, folder, "documents"), good)
 

@@ -1,135 +1,226 @@
-"""Judging text by an interpolated modified Kneser-Ney model of its characters.
+"""Judging text by an interpolated modified Kneser-Ney model of its word pairs.
 
-The model learns from trusted text how characters follow each other. A text that it finds surprising (high
-perplexity) is unlike the trusted text of its language and is rejected beyond a quantile of the trusted
-texts' own perplexities.
+The model learns from trusted text which words follow each other. A text that it finds surprising (high
+perplexity) is unlike the trusted text of its language and is rejected beyond a quantile of the perplexities of trusted
+texts that the model has not seen.
 
-Characters are read as 32 symbols: letters without accents, one symbol each for capitals, digits, line ends and kinds of
-punctuation. So all n-grams of four symbols fit into a table of a million counts, whatever the size of the corpus: counts are
-summed in Spark over all trusted text, and the finished table is small enough for every task.
+Words are read as one of 65,536 classes by their hash, so each word has a class and a pair fits into 32 bits. What is known about
+single classes is a table of fixed size, which every task gets. Counts of pairs grow with the trusted text. They are never
+gathered: pairs are dealt to shards by their hash, and each document's pairs go there to meet their counts. Documents
+travel in chunks, whose pairs for one shard are one row, so that a pair takes little more than its four bytes.
 """
 
 from __future__ import annotations
 
 import math
-import unicodedata
-from functools import cache
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalis.llm.storage import stored
-from vitalis.llm.text import map_rows
+from vitalis.llm.text import mixed, word_hashes, words_of
 from vitalis.operators.lookup import bounded_broadcast
 
-SYMBOLS, ORDER = 32, 4
+CLASSES = 1 << 16
+CHUNK_WORDS = 1 << 20
+#: Bytes of text whose pairs one shard takes at most, on average.
+SHARD_BYTES = 1 << 26
 QUANTILE = 0.995
+#: One trusted text in so many sets the thresholds instead of training the model.
+HELD_BACK = 5
 
 
-@cache
-def symbol_table() -> np.ndarray:
-    """The symbol of each code point up to 0xFFFF; others count as 0xFFFF."""
-    table = np.full(1 << 16, 30, np.uint8)
-    for code in range(1 << 16):
-        char = chr(code)
-        kind = unicodedata.category(char)
-        if char == "\n":
-            table[code] = 1
-        elif kind[0] in "ZC":
-            table[code] = 0
-        elif kind == "Lu":
-            table[code] = 2
-        elif kind[0] in "LM":
-            base = unicodedata.normalize("NFKD", char)[0].lower()
-            table[code] = 3 + (ord(base) - 97 if "a" <= base <= "z" else code) % 26
-        elif kind[0] == "N":
-            table[code] = 29
-        elif char in ".,;:'?!-":
-            table[code] = 31
-    return table
-
-
-def gram_codes(text: str | None) -> np.ndarray:
-    """Each character with the three before it, as a number under a million; the text starts after blanks."""
-    codes = np.frombuffer((text or "").encode("utf-32-le", "replace"), "<u4")
-    symbols = np.concatenate([np.zeros(ORDER - 1, np.int32), symbol_table()[np.minimum(codes, 0xFFFF)].astype(np.int32)])
-    grams = symbols[: len(codes)]
-    for k in range(1, ORDER):
-        grams = grams * SYMBOLS + symbols[k : k + len(codes)]
-    return grams
-
-
-def count_grams(trusted: DataFrame, text: str = "text") -> np.ndarray:
-    """Counts of all n-grams in the trusted text, summed across the cluster."""
-    size = SYMBOLS**ORDER
-
-    def run(cols: dict[str, list]) -> dict:
-        counts = np.zeros(size, np.int64)
-        for t in cols[text]:
-            grams, n = np.unique(gram_codes(t), return_counts=True)
-            counts[grams] += n
-        seen = np.flatnonzero(counts)
-        return {"gram": seen, "n": counts[seen]}
-
-    counts = np.zeros(size, np.int64)
-    summed = map_rows(trusted.select(text), run, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
-    counts[summed["gram"]] = summed["n"]
-    return counts
-
-
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Log probability of each n-gram's last symbol after the others, interpolated down to the uniform distribution.
-
-    The highest order uses counts, lower ones the number of different symbols seen before an n-gram. Discounts for
-    counts of 1, 2 and more follow from how many n-grams have counts of 1 to 4.
+def word_pairs(text: str | None) -> np.ndarray:
+    """Each word's class with that of the word before it in the upper half; the first word follows class 0."""
+    classes = (word_hashes(words_of(text)) >> np.uint64(48)).astype(np.uint32)
+    return np.concatenate([np.zeros(1, np.uint32), classes])[:-1] << np.uint32(16) | classes
+
+
+def deal_pairs(docs: DataFrame, shards: int, text: str, trains: str, keep: tuple[str, ...]) -> DataFrame:
+    """One row per chunk of documents and shard: the distinct pairs of each document there, and how often it has them.
+
+    `sizes` says how many pairs belong to each document of the chunk. Shard 0 also gets the documents' columns
+    `keep` and their numbers of words. Partition n holds shard n, the rows that train first.
     """
-    levels = [counts.reshape(-1, SYMBOLS)]
-    for _ in range(ORDER - 1):
-        below = levels[-1].reshape(SYMBOLS, -1)
-        levels.append((below > 0).sum(axis=0).reshape(-1, SYMBOLS))
-    chance = np.full((1, SYMBOLS), 1 / SYMBOLS)
-    for level in reversed(levels):
-        n = [max(int((level == k).sum()), 1) for k in range(1, 5)]
-        y = n[0] / (n[0] + 2 * n[1])
-        discount = np.array([0.0] + [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.05) for k in (1, 2, 3)])
-        off = discount[np.minimum(level, 3)]
-        total = level.sum(axis=1, keepdims=True)
-        lower = np.tile(chance, (len(level) // len(chance), 1))
-        own = np.maximum(total, 1)
-        chance = np.where(total > 0, (level - off + off.sum(axis=1, keepdims=True) * lower) / own, lower)
-        chance = chance.reshape(-1, SYMBOLS)
-    return np.log(chance).reshape(-1).astype(np.float32)
-
-
-def perplexities(docs: DataFrame, model: np.ndarray, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The columns `keep` and `perplexity` per character; null for a text without characters."""
-    table = docs.sparkSession.sparkContext.broadcast(model)
     types = dict(docs.dtypes)
-    schema = ", ".join([f"`{c}` {types[c]}" for c in keep] + ["perplexity double"])
-
-    def run(cols: dict[str, list]) -> dict:
-        logs = table.value
-        made = [math.exp(-float(logs[gram_codes(t)].mean(dtype=np.float64))) if t else None for t in cols["__text"]]
-        return {c: cols[c] for c in keep} | {"perplexity": made}
+    fields = "".join(f"`{c}`: {types[c]}, " for c in keep)
+    schema = f"chunk long, shard int, trains boolean, sizes binary, pairs binary, counts binary, docs array<struct<{fields}n_words: long>>"
+    out = _arrow(schema)
+
+    def rows(chunk: int, trains: bool, docs: list[dict], pairs: list[np.ndarray]) -> Iterator[dict]:
+        owner = np.repeat(np.arange(len(pairs), dtype=np.uint64), [len(p) for p in pairs])
+        keys, counts = np.unique(owner << np.uint64(32) | np.concatenate(pairs), return_counts=True)
+        own = keys.astype(np.uint32)
+        shard = (mixed(own.astype(np.uint64)) % np.uint64(shards)).astype(np.int64)
+        order = np.argsort(shard, kind="stable")
+        ends = np.searchsorted(shard[order], np.arange(shards + 1))
+        for s in range(shards):
+            at = order[ends[s] : ends[s + 1]]
+            sizes = np.bincount((keys[at] >> np.uint64(32)).astype(np.int64), minlength=len(pairs))
+            yield {
+                "chunk": chunk, "shard": s, "trains": trains, "sizes": sizes.astype("<u4").tobytes(), "pairs": own[at].astype("<u4").tobytes(),
+                "counts": counts[at].astype("<u4").tobytes(), "docs": None if s else docs,
+            }
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            waiting: dict[bool, tuple[list, list]] = {True: ([], []), False: ([], [])}
+            words = {True: 0, False: 0}
+            for i in range(len(batch) + 1):
+                if i < len(batch):
+                    row = {c: batch[c][i].as_py() for c in batch.schema.names}
+                    kind, pairs = row.pop("__trains"), word_pairs(row.pop("__text"))
+                    waiting[kind][0].append(row | {"n_words": len(pairs)})
+                    waiting[kind][1].append(pairs)
+                    words[kind] += len(pairs)
+                for kind in (True, False):
+                    if waiting[kind][0] and (words[kind] >= CHUNK_WORDS or i == len(batch)):
+                        yield pa.RecordBatch.from_pylist(list(rows(chunk, kind, *waiting[kind])), schema=out)
+                        chunk, words[kind], waiting[kind] = chunk + 1, 0, ([], [])
+
+    texts = docs.select(*keep, F.col(text).alias("__text"), F.col(trains).alias("__trains"))
+    return texts.mapInArrow(run, schema).repartitionById(shards, "shard").sortWithinPartitions(F.desc("trains"))
+
+
+def count_pairs(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of some dealt rows, in order, and their counts."""
+    pairs = np.concatenate([np.zeros(0, "<u4"), *(np.frombuffer(r["pairs"], "<u4") for r in rows)])
+    counts = np.concatenate([np.zeros(0, "<u4"), *(np.frombuffer(r["counts"], "<u4") for r in rows)])
+    found, place = np.unique(pairs, return_inverse=True)
+    return found, np.bincount(place, counts, len(found)).astype(np.int64)
+
+
+@dataclass
+class WordModel:
+    """What the model knows of single classes; the counts of pairs stay in their shards.
+
+    `total` counts the words after each class and `spare` is the share of probability that discounts leave to pairs not
+    seen. `chance` is a class's own probability, by how many classes it follows.
+    """
 
-    return map_rows(docs.select(*keep, F.col(text).alias("__text")), run, schema)
+    discount: np.ndarray
+    total: np.ndarray
+    spare: np.ndarray
+    chance: np.ndarray
+
+    def log_chances(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Log probability of each pair's second word after the first; `counts` are the pairs' own in trusted text."""
+        before, word = pairs >> 16, pairs & 0xFFFF
+        seen = (counts - self.discount[np.minimum(counts, 3)]) / np.maximum(self.total[before], 1)
+        return np.log(seen + self.spare[before] * self.chance[word])
+
+
+def discounts(n: list[int]) -> np.ndarray:
+    """Discounts of counts 0, 1, 2 and more, from how many counts are 1, 2, 3 and 4."""
+    n = [max(int(k), 1) for k in n]
+    y = n[0] / (n[0] + 2 * n[1])
+    return np.array([0.0] + [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.05) for k in (1, 2, 3)])
+
+
+def train(dealt: DataFrame) -> WordModel:
+    """Fit the model to all dealt rows. Shards count their pairs, and only sums per class leave the cluster."""
+    names = ("total", "once", "twice", "thrice", "four", "followers", "leaders")
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, counts = count_pairs([r for b in batches for r in b.to_pylist()])
+        before, word = pairs >> 16, pairs & 0xFFFF
+        sums = [np.bincount(before, counts, CLASSES), *(np.bincount(before[counts == k], minlength=CLASSES) for k in (1, 2, 3, 4))]
+        sums += [np.bincount(before, minlength=CLASSES), np.bincount(word, minlength=CLASSES)]
+        used = np.flatnonzero(sums[0] + sums[-1])
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()) for a in (used, *(s[used].astype(np.int64) for s in sums))], ["class", *names])
+
+    summed = dealt.select("pairs", "counts").mapInArrow(run, "class long, " + ", ".join(f"{n} long" for n in names))
+    table = summed.groupBy("class").agg(*[F.sum(n).alias(n) for n in names]).toPandas()
+    known = {n: np.zeros(CLASSES) for n in names}
+    for n in names:
+        known[n][table["class"]] = table[n]
+    off = discounts([known[n].sum() for n in ("once", "twice", "thrice", "four")])
+    more = known["followers"] - known["once"] - known["twice"]
+    left = off[1] * known["once"] + off[2] * known["twice"] + off[3] * more
+    spare = np.where(known["total"] > 0, left / np.maximum(known["total"], 1), 1.0)
+    leaders = known["leaders"].astype(np.int64)
+    own = discounts([(leaders == k).sum() for k in (1, 2, 3, 4)])[np.minimum(leaders, 3)]
+    chance = (leaders - own + own.sum() / CLASSES) / leaders.sum() if leaders.any() else np.full(CLASSES, 1 / CLASSES)
+    return WordModel(off, known["total"], spare, chance)
+
+
+def perplexities(dealt: DataFrame, model: WordModel) -> DataFrame:
+    """The columns that were kept in `dealt`, `n_words` and `perplexity` per word; null for a text without words.
+
+    The rows of `dealt` that train hold the counts that the others meet in their shard.
+    """
+    shared = dealt.sparkSession.sparkContext.broadcast(model)
+    docs_type = dealt.schema["docs"].dataType
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs_type.elementType) + ", perplexity double"
+    part = f"chunk long, shard int, sums binary, docs {docs_type.simpleString()}"
+    part_schema, schema = _arrow(part), _arrow(columns)
+
+    def score(row: dict, known: np.ndarray, counts: np.ndarray) -> dict:
+        pairs, times, sizes = (np.frombuffer(row[c], "<u4") for c in ("pairs", "counts", "sizes"))
+        at = np.minimum(np.searchsorted(known, pairs), max(len(known) - 1, 0))
+        met = np.where(known[at] == pairs, counts[at], 0) if len(known) else np.zeros(len(pairs), np.int64)
+        logs = times * shared.value.log_chances(pairs, met)
+        sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), logs, len(sizes))
+        return {"chunk": row["chunk"], "shard": row["shard"], "sums": sums.astype("<f4").tobytes(), "docs": row["docs"]}
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        training, table = [], None
+        for batch in batches:
+            rows = batch.to_pylist()
+            if table is None:
+                training += [r for r in rows if r["trains"]]
+                rows = [r for r in rows if not r["trains"]]
+                if not rows:
+                    continue
+                table = count_pairs(training)
+                rows, training = training + rows, []
+            yield pa.RecordBatch.from_pylist([score(r, *table) for r in rows], schema=part_schema)
+        if training:
+            table = count_pairs(training)
+            yield pa.RecordBatch.from_pylist([score(r, *table) for r in training], schema=part_schema)
+
+    def finish(chunk: pa.Table) -> pa.Table:
+        rows = sorted(chunk.to_pylist(), key=lambda r: r["shard"])
+        sums = np.sum([np.frombuffer(r["sums"], "<f4") for r in rows], axis=0, dtype=np.float64)
+        made = [d | {"perplexity": math.exp(-s / d["n_words"]) if d["n_words"] else None} for d, s in zip(rows[0]["docs"], sums)]
+        return pa.Table.from_pylist(made, schema=schema)
+
+    return dealt.mapInArrow(run, part).groupBy("chunk").applyInArrow(finish, columns)
 
 
 def classify(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE, doc_id: str = "doc_id", text: str = "text",
              lang: str = "lang") -> DataFrame:
-    """Per row: id, language, `perplexity`, `threshold` of its language, and `kept`.
+    """Per row: id, language, `n_words`, `perplexity`, `threshold` of its language, and `kept`.
 
-    `trusted_ids` names the trusted documents. A language without trusted text gets the threshold of all
-    trusted text. Texts without characters are not kept; if nothing is trusted, all others are.
+    `trusted_ids` names the trusted documents. Most of them train the model; the others set the thresholds. A language
+    without any of these gets the threshold of all languages. Texts without words are not kept; if nothing is
+    trusted, all others are.
     """
-    ids = trusted_ids.select(F.col(doc_id)).distinct()
-    counts = count_grams(docs.join(bounded_broadcast(ids), doc_id, "left_semi"), text)
-    scored = stored(perplexities(docs, kneser_ney(counts), text, (doc_id, lang)), "perplexities")
-    trusted = scored.join(ids, doc_id, "left_semi")
+    ids = trusted_ids.select(F.col(doc_id).alias("__id")).filter("__id IS NOT NULL").distinct()
+    ids = ids.withColumn("__held", F.pmod(F.xxhash64("__id"), F.lit(HELD_BACK)) == 0)
+    marked = docs.select(doc_id, lang, text).join(bounded_broadcast(ids), F.col(doc_id) == F.col("__id"), "left").drop("__id")
+    marked = marked.withColumns({"__trains": F.coalesce(~F.col("__held"), F.lit(False)), "__held": F.coalesce("__held", F.lit(False))})
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / SHARD_BYTES))
+    model = train(deal_pairs(marked.filter("__trains"), shards, text, "__trains", ()))
+    scored = stored(perplexities(deal_pairs(marked, shards, text, "__trains", (doc_id, lang, "__held")), model), "perplexities")
     cut = F.percentile_approx("perplexity", quantile, F.lit(10_000)).alias("threshold")
-    overall = trusted.agg(cut).first()[0]
-    by_lang = stored(trusted.groupBy(F.col(lang).alias("__lang")).agg(cut), "thresholds")
-    out = scored.join(bounded_broadcast(by_lang), F.col(lang).eqNullSafe(F.col("__lang")), "left").drop("__lang")
+    held = scored.filter("__held")
+    overall = held.agg(cut).first()[0]
+    by_lang = stored(held.groupBy(F.col(lang).alias("__lang")).agg(cut), "thresholds")
+    out = scored.drop("__held").join(bounded_broadcast(by_lang), F.col(lang).eqNullSafe(F.col("__lang")), "left").drop("__lang")
     out = out.withColumn("threshold", F.coalesce("threshold", F.lit(overall).cast("double"), F.lit(float("inf"))))
     return out.withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)))
+
+
+def _arrow(schema: str) -> pa.Schema:
+    from pyspark.sql.pandas.types import to_arrow_schema
+    from pyspark.sql.types import StructType
+
+    return to_arrow_schema(StructType.fromDDL(schema))
