@@ -377,6 +377,13 @@ def fact_indicators(spark: SparkSession, root: str) -> DataFrame:
     return who.fact_indicators(_t(spark, root).who_export_lines)
 
 
+def broad_cause_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How each country's yearly deaths split into four broad cause categories."""
+    from vitalis.plans import who
+
+    return who.broad_cause_mix(_t(spark, root).who_export_lines)
+
+
 def fact_population(spark: SparkSession, root: str) -> DataFrame:
     """Population fact of male and female leaf bands."""
     from vitalis.plans import who

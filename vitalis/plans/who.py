@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalis.functions.codes import ALL_AGES_ID, UNKNOWN_AGE_ID, flag_small_cells
@@ -19,6 +19,13 @@ ALL_AGES_CODE = "Age_all"
 # Export sex labels and their warehouse labels.
 SEX_LABELS = (("Male", "Hombre"), ("Female", "Mujer"), ("All", "Ambos"))
 SMALL_CELL = 5
+# Broad cause categories by normalised indicator name.
+BROAD_CATEGORIES = {
+    "communicable_maternal_perinatal_and_nutritional_conditions": "WHO_I",
+    "noncommunicable_diseases": "WHO_II",
+    "injuries": "WHO_III",
+    "ill_defined_diseases": "WHO_IV",
+}
 
 
 def age_code_id(code) -> F.Column:
@@ -80,16 +87,16 @@ def _first_per_key(df: DataFrame, keys: list[str], order: str = "line_no") -> Da
     return df.groupBy(*keys).agg(best).select(*keys, F.col(f"__b.{order}").alias(order), *[F.col(f"__b.{c}").alias(c) for c in others])
 
 
-def fact_indicators(lines: DataFrame) -> DataFrame:
-    """All-ages indicator rows with count, share and two rates per country, indicator, year and sex."""
+def _named_indicators(lines: DataFrame) -> DataFrame:
+    """The rows of `fact_indicators` with the indicator's name."""
     rows = indicator_rows(lines).filter(F.col("age_group_code") == ALL_AGES_CODE)
     rows = _first_per_key(
         rows.select("country_code", "indicator_code", "year", "sex", "age_group_code", "age_group", "line_no",
-                    "number", "pct_of_total", "age_std_rate", "crude_rate"),
+                    "number", "pct_of_total", "age_std_rate", "crude_rate", "indicator_name"),
         ["country_code", "indicator_code", "year", "sex", "age_group_code", "age_group"],
     )
     df = rows.select(
-        "country_code", "indicator_code",
+        "country_code", "indicator_code", "indicator_name", "line_no",
         int_in_range(F.trim("year"), YEAR_MIN, YEAR_MAX).alias("anio"),
         F.trim("sex").alias("sexo"),
         number_in_range(F.col("number"), 0, 1e9).alias("number"),
@@ -99,10 +106,29 @@ def fact_indicators(lines: DataFrame) -> DataFrame:
     )
     return df.groupBy("country_code", "indicator_code", "anio", "sexo").agg(
         *[F.max(c).alias(c) for c in ("number", "prc_cause_specific_deaths_out_of_total_deaths",
-                                      "age_std_death_rate_per_100k_std_population", "death_rate_per_100k_population")]
+                                      "age_std_death_rate_per_100k_std_population", "death_rate_per_100k_population")],
+        F.min_by("indicator_name", "line_no").alias("indicator_name"),
     )
 
 
+def fact_indicators(lines: DataFrame) -> DataFrame:
+    """All-ages indicator rows with count, share and two rates per country, indicator, year and sex."""
+    return _named_indicators(lines).drop("indicator_name")
+
+
+def broad_cause_mix(lines: DataFrame) -> DataFrame:
+    """Deaths per country, year, sex and broad cause category, with the category's share of the four.
+
+    Other indicators, such as all causes together, are left out, so nothing counts twice. The share is null where the
+    deaths are unknown or the categories add up to 0.
+    """
+    categories = F.create_map(*[F.lit(x) for pair in BROAD_CATEGORIES.items() for x in pair])
+    rows = _named_indicators(lines).withColumn("category", F.element_at(categories, slugify(F.col("indicator_name"))))
+    deaths = rows.filter("category IS NOT NULL").groupBy("country_code", "anio", "sexo", "category").agg(F.sum("number").alias("deaths"))
+    total = F.sum("deaths").over(Window.partitionBy("country_code", "anio", "sexo"))
+    return deaths.withColumn("share", F.when(total > 0, F.col("deaths") / total))
+
+
 def stage_indicators(lines: DataFrame) -> DataFrame:
     """Stage table of indicator deaths: harmonised sex and age band, bounded measures, slug,
     small-cell flag and a record hash; one row per (indicator, year, sex, age code, age label)."""
