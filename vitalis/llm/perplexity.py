@@ -29,7 +29,7 @@ from vitalis.operators.lookup import bounded_broadcast
 CLASSES = 1 << 16
 CHUNK_WORDS = 1 << 20
 #: Bytes of text whose pairs one shard takes at most, on average.
-SHARD_BYTES = 1 << 26
+SHARD_BYTES = 1 << 25
 QUANTILE = 0.995
 #: One trusted text in so many sets the thresholds instead of training the model.
 HELD_BACK = 5
@@ -41,6 +41,18 @@ def word_pairs(text: str | None) -> np.ndarray:
     return np.concatenate([np.zeros(1, np.uint32), classes])[:-1] << np.uint32(16) | classes
 
 
+def packed(pairs: np.ndarray) -> bytes:
+    """Compressed pairs: all first words, where common ones repeat, and then all second words."""
+    return pa.compress(np.concatenate([pairs >> 16, pairs & 0xFFFF]).astype("<u2").tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(row: dict) -> np.ndarray:
+    """The pairs of a dealt row."""
+    halves = np.frombuffer(pa.decompress(row["pairs"], len(row["counts"]), "zstd", asbytes=True), "<u2").astype(np.uint32)
+    first, second = np.split(halves, 2)
+    return first << np.uint32(16) | second
+
+
 def deal_pairs(docs: DataFrame, shards: int, text: str, trains: str, keep: tuple[str, ...]) -> DataFrame:
     """One row per chunk of documents and shard: the distinct pairs of each document there, and how often it has them.
 
@@ -63,7 +75,7 @@ def deal_pairs(docs: DataFrame, shards: int, text: str, trains: str, keep: tuple
             at = order[ends[s] : ends[s + 1]]
             sizes = np.bincount((keys[at] >> np.uint64(32)).astype(np.int64), minlength=len(pairs))
             yield {
-                "chunk": chunk, "shard": s, "trains": trains, "sizes": sizes.astype("<u4").tobytes(), "pairs": own[at].astype("<u4").tobytes(),
+                "chunk": chunk, "shard": s, "trains": trains, "sizes": sizes.astype("<u4").tobytes(), "pairs": packed(own[at]),
                 "counts": counts[at].astype("<u4").tobytes(), "docs": None if s else docs,
             }
 
@@ -90,7 +102,7 @@ def deal_pairs(docs: DataFrame, shards: int, text: str, trains: str, keep: tuple
 
 def count_pairs(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of some dealt rows, in order, and their counts."""
-    pairs = np.concatenate([np.zeros(0, "<u4"), *(np.frombuffer(r["pairs"], "<u4") for r in rows)])
+    pairs = np.concatenate([np.zeros(0, "<u4"), *map(unpacked, rows)])
     counts = np.concatenate([np.zeros(0, "<u4"), *(np.frombuffer(r["counts"], "<u4") for r in rows)])
     found, place = np.unique(pairs, return_inverse=True)
     return found, np.bincount(place, counts, len(found)).astype(np.int64)
@@ -162,7 +174,7 @@ def perplexities(dealt: DataFrame, model: WordModel) -> DataFrame:
     part_schema, schema = _arrow(part), _arrow(columns)
 
     def score(row: dict, known: np.ndarray, counts: np.ndarray) -> dict:
-        pairs, times, sizes = (np.frombuffer(row[c], "<u4") for c in ("pairs", "counts", "sizes"))
+        pairs, times, sizes = unpacked(row), np.frombuffer(row["counts"], "<u4"), np.frombuffer(row["sizes"], "<u4")
         at = np.minimum(np.searchsorted(known, pairs), max(len(known) - 1, 0))
         met = np.where(known[at] == pairs, counts[at], 0) if len(known) else np.zeros(len(pairs), np.int64)
         logs = times * shared.value.log_chances(pairs, met)
@@ -207,8 +219,9 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE
     marked = docs.select(doc_id, lang, text).join(bounded_broadcast(ids), F.col(doc_id) == F.col("__id"), "left").drop("__id")
     marked = marked.withColumns({"__trains": F.coalesce(~F.col("__held"), F.lit(False)), "__held": F.coalesce("__held", F.lit(False))})
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / SHARD_BYTES))
-    model = train(deal_pairs(marked.filter("__trains"), shards, text, "__trains", ()))
+    shards = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(size / SHARD_BYTES))
+    # trusted text is a part of all text, so training has enough with half as many shards, and fewer sums to add up
+    model = train(deal_pairs(marked.filter("__trains"), math.ceil(shards / 2), text, "__trains", ()))
     scored = stored(perplexities(deal_pairs(marked, shards, text, "__trains", (doc_id, lang, "__held")), model), "perplexities")
     cut = F.percentile_approx("perplexity", quantile, F.lit(10_000)).alias("threshold")
     held = scored.filter("__held")
