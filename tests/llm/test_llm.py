@@ -187,6 +187,19 @@ def test_rules_measure_and_condemn_hosts(spark, empty):
     assert rules.judge(rules.measure(empty)).count() == 0
 
 
+def test_bad_hosts_show_among_hosts_of_one_document(spark):
+    # made-up counts: a tenth of the hosts with 50 documents fail 45 of them, beside 99 times as many hosts of one document
+    def host(i: int) -> tuple[str, int, int]:
+        return (f"h{i}", 50, 45 if i % 10 == 0 else 2) if i < 100 else (f"h{i}", 1, int(i % 8 == 0))
+
+    hosts = spark.createDataFrame([host(i) for i in range(10_000)], "source string, n int, bad int")
+    docs = hosts.select("source", "bad", F.explode(F.sequence(F.lit(1), "n")).alias("k"))
+    measured = docs.select("source", F.when(F.col("k") <= F.col("bad"), 1).otherwise(100).alias("n_words"), F.lit(500).alias("word_chars"),
+                           *[F.lit(0).alias(m) for m in ("n_symbols", "n_dup_lines", "n_repeat_words")])
+    got = {r["host"]: r for r in rules.host_verdicts(measured, "source").filter("n_docs > 1").collect()}
+    assert {h for h, r in got.items() if r["condemned"]} == {f"h{i}" for i in range(0, 100, 10)} and got["h0"]["rate"] > 0.8
+
+
 def test_fingerprint_likeness(docs):
     assert spotsigs.likeness(spotsigs.signatures("The Cat, sat of stone"), spotsigs.signatures("the cat sat of stone")) == 1
     base = words(11, 300)

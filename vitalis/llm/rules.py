@@ -72,19 +72,22 @@ def fails_wider() -> Column:
 def host_verdicts(measured: DataFrame, host: str, max_rate: float = MAX_HOST_RATE) -> DataFrame:
     """One row per host: documents, failures of any rule, shrunk failure `rate`, and `condemned`.
 
-    The prior is a beta distribution with the mean and variance of the hosts' rates, each host counting
-    once. If the rates vary no more than chance allows, or there is one host only, all get the overall rate.
+    The prior is a beta distribution with the mean of the hosts' rates, each host counting once. Its variance comes from the
+    hosts with several documents, as one document says nothing about how much hosts differ. If the rates vary no more
+    than chance allows, or there is one such host only, all get the overall rate.
     """
     failed = (fails_basic() | fails_wider()).cast("long")
     hosts = stored(measured.groupBy(F.col(host).alias("host")).agg(F.count("*").alias("n_docs"), F.sum(failed).alias("n_failed")), "hosts")
     rate = F.col("n_failed") / F.col("n_docs")
+    several = F.when(F.col("n_docs") > 1, rate)
     all_hosts = hosts.agg(
-        F.avg(rate).alias("mean"), F.var_samp(rate).alias("var"), F.avg(1 / F.col("n_docs")).alias("inverse"),
+        F.avg(rate).alias("mean"), F.avg(several).alias("centre"), F.var_samp(several).alias("var"),
+        F.avg(F.when(F.col("n_docs") > 1, 1 / F.col("n_docs"))).alias("inverse"),
     ).first()
-    mean, var = all_hosts["mean"] or 0.0, all_hosts["var"] or 0.0
-    # chance alone gives mean (1 - mean) / n; the prior explains the rest
-    own = max(var - mean * (1 - mean) * (all_hosts["inverse"] or 0.0), 1e-6)
-    strength = max(mean * (1 - mean) / own - 1, 1.0)
+    mean, centre, var, inverse = (all_hosts[k] or 0.0 for k in ("mean", "centre", "var", "inverse"))
+    # a host's rate varies by own (1 - 1 / n) + centre (1 - centre) / n, where own is the variance of the prior
+    own = max((var - centre * (1 - centre) * inverse) / (1 - inverse), 1e-6)
+    strength = max(centre * (1 - centre) / own - 1, 1.0)
     shrunk = (F.col("n_failed") + mean * strength) / (F.col("n_docs") + strength)
     return hosts.withColumn("rate", shrunk).withColumn("condemned", F.col("rate") > max_rate)
 
