@@ -139,6 +139,14 @@ def test_personal_data_spans_and_masking(spark, docs):
     assert masked[1] == "é [email] x@y [ip] 999.1.1.1, [card], 4111111111111112 [phone] [iban] ssn [ssn]" and masked[2] is None
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # published example numbers; the words around them are made up
+    texts = ["DE89 3704 0044 0532 0130 00 BIC: COBADEFF", "DE89370400440532013000 EUR 50", "AB12 GB82 WEST 1234 5698 7654 32 NO93 8601 1117 947 2024", "DE88 3704 0044 0532 0130 00"]
+    found = pii.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    spans = {r["doc_id"]: [(s["start"], s["end"]) for s in r["pii"] if s["kind"] == "iban"] for r in found.collect()}
+    assert spans == {0: [(0, 27)], 1: [(0, 22)], 2: [(5, 32), (33, 51)], 3: []}
+
+
 def test_mix_reaches_targets_and_reruns_agree(docs, empty):
     sized = docs.select("doc_id", "source", "text", mixing.count_words("text").alias("size"))
     mix = lambda: mixing.mix_sources(sized, ("doc_id", "text"), shard_words=5_000)

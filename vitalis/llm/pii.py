@@ -62,6 +62,17 @@ def _ip(address: Column) -> Column:
     return F.forall(F.split(address, r"\."), lambda part: F.coalesce(part.try_cast("int"), F.lit(256)) <= 255)
 
 
+#: Countries by how many characters follow the check digits of their bank account numbers. Only the length tells where a
+#: number ends if capitals or digits follow after a blank.
+ACCOUNT_LENGTHS = {
+    11: "NO", 12: "BE", 14: "DK FI FK FO GL NL SD", 15: "MK SI", 16: "AT BA EE KZ LT LU MN XK", 17: "CH HR LI LV",
+    18: "BG BH CR DE GB GE IE ME RS VA", 19: "AE GI IL IQ OM SO TL", 20: "AD CZ ES MD PK RO SA SE SK TN VG",
+    21: "AO CV GW LY MZ PT ST", 22: "IR IS TR", 23: "BI CF CG CM DJ DZ FR GA GQ GR IT KM MC MG MR SM TD",
+    24: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 25: "BR EG PS QA UA", 26: "JO KW MU YE", 27: "MT SC",
+    28: "LC", 29: "RU",
+}
+_ACCOUNT = "|".join(f"(?:{c.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n}}}" for n, c in ACCOUNT_LENGTHS.items())
+
 # A match may start where the last one ended, or where its first run of characters starts. Later starts in the same
 # run can't succeed if the first one fails, so this finds what the plain patterns find, but in linear time.
 # Possessive repeats (`++`) never give back what they took; here nothing that follows could use it.
@@ -71,7 +82,7 @@ KINDS = (
     Kind("ip", r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _ip, needs="."),
     Kind("card", r"[0-9](?:[ -]?[0-9])++", lambda m: F.length(_digits(m)).between(14, 19) & luhn(_digits(m))),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda m: F.length(_digits(m)).between(10, 15), needs="+"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])", mod_97),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_ACCOUNT})(?![A-Za-z0-9])", mod_97),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda m: ~m.rlike("^(000|666|9)|-00-|0000$"),
          score=0.3, context=r"(?i)\b(ssn|social security|sozialversicherung|seguridad social|sécurité sociale)", needs="-"),
     Kind("secret", r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])", lambda m: F.lit(True), needs="AKIA"),
