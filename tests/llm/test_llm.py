@@ -147,6 +147,14 @@ def test_account_numbers_end_where_their_country_says(spark):
     assert spans == {0: [(0, 27)], 1: [(0, 22)], 2: [(5, 32), (33, 51)], 3: []}
 
 
+def test_context_reaches_over_earlier_matches(spark):
+    # all numbers and keys are made up
+    texts = ["SSN 123-45-6789, 234-56-7890", "SSN 123-45-6789" + " x" * 20 + " 234-56-7890", "123-45-6789 ssn 234-56-7890"]
+    found = pii.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    spans = {r["doc_id"]: r["s"] for r in found.select("doc_id", pii.span_list(F.col("pii")).alias("s")).collect()}
+    assert spans == {0: "ssn:4:15,ssn:17:28", 1: "ssn:4:15", 2: "ssn:16:27"}
+
+
 def test_mix_reaches_targets_and_reruns_agree(docs, empty):
     sized = docs.select("doc_id", "source", "text", mixing.count_words("text").alias("size"))
     mix = lambda: mixing.mix_sources(sized, ("doc_id", "text"), shard_words=5_000)

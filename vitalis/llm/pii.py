@@ -98,21 +98,25 @@ def spans_of(text: Column, kind: Kind, rank: int) -> Column:
                        lambda gap, m: F.struct(gap.alias("gap"), m.alias("m")))
     score = F.lit(kind.score)
     if kind.context:
-        near = lambda x: F.substring(x["gap"], -CONTEXT_CHARS, CONTEXT_CHARS)
-        bonus = lambda x: F.when(near(x).rlike(kind.context), CONTEXT_BONUS).otherwise(0.0)
+        bonus = lambda before: F.when(before.rlike(kind.context), CONTEXT_BONUS).otherwise(0.0)
     else:
-        bonus = lambda x: F.lit(0.0)
+        bonus = lambda before: F.lit(0.0)
+    last = lambda *parts: F.substring(F.concat(*parts), -CONTEXT_CHARS, CONTEXT_CHARS) if kind.context else F.lit("")
     none = F.array().cast(_SPAN)
 
     def step(a: Column, x: Column) -> Column:
+        # the text before the span, with earlier matches, is carried along: cutting it from the whole text would be slow
+        before = last(a["before"], x["gap"])
         start = a["at"] + F.length(x["gap"])
         end = start + F.coalesce(F.length(x["m"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"), end.alias("end"),
-                        (score + bonus(x)).alias("score"))
-        good = x["m"].isNotNull() & kind.confirm(x["m"]) & (score + bonus(x) >= MIN_SCORE)
-        return F.struct(end.alias("at"), F.when(good, F.concat(a["spans"], F.array(span).cast(_SPAN))).otherwise(a["spans"]).alias("spans"))
+                        (score + bonus(before)).alias("score"))
+        good = x["m"].isNotNull() & kind.confirm(x["m"]) & (score + bonus(before) >= MIN_SCORE)
+        return F.struct(end.alias("at"), last(before, F.coalesce(x["m"], F.lit(""))).alias("before"),
+                        F.when(good, F.concat(a["spans"], F.array(span).cast(_SPAN))).otherwise(a["spans"]).alias("spans"))
 
-    all_spans = F.aggregate(found, F.struct(F.lit(0).alias("at"), none.alias("spans")), step)["spans"]
+    nothing = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), none.alias("spans"))
+    all_spans = F.aggregate(found, nothing, step)["spans"]
     return F.when(F.contains(text, F.lit(kind.needs)), all_spans).otherwise(none) if kind.needs else all_spans
 
 
