@@ -230,32 +230,42 @@ def test_word_model_matches_plain_counts(spark):
     table = spark.createDataFrame([(i, t, i < 30) for i, t in enumerate(texts)], "doc_id long, text string, trains boolean")
     dealt = perplexity.deal_pairs(table, 5, "text", "trains", ("doc_id",))
     model = perplexity.train(dealt.filter("trains"))
-    seen = Counter(int(p) for t in texts[:30] for p in perplexity.word_pairs(t))
-    after, leads = {}, {}
-    for pair, n in seen.items():
-        after.setdefault(pair >> 16, []).append(n)
-        leads.setdefault(pair & 0xFFFF, set()).add(pair >> 16)
-
-    off = perplexity.discounts([sum(len(v) == k for v in leads.values()) for k in (1, 2, 3, 4)])
-    cut = perplexity.discounts([sum(c == k for c in seen.values()) for k in (1, 2, 3, 4)])
-    lower = Counter(min(len(v), 3) for v in leads.values())
-
-    def chance(before, word):
-        own, n = seen[before << 16 | word], len(leads.get(word, ()))
-        base = (n - off[min(n, 3)] + sum(off[k] * c for k, c in lower.items()) / perplexity.CLASSES) / sum(map(len, leads.values()))
-        if before not in after:
-            return base
-        return (own - cut[min(own, 3)] + sum(cut[min(c, 3)] for c in after[before]) * base) / sum(after[before])
-
-    assert abs(model.chance.sum() - 1) < 1e-9
+    folds = {r["doc_id"]: r["fold"] for r in table.select("doc_id", perplexity.fold_of("text").alias("fold")).collect()}
+    assert len(set(folds.values())) == perplexity.FOLDS
+    assert np.abs(model.chance.sum(axis=1) - 1).max() < 1e-9
     got = {r["doc_id"]: r["perplexity"] for r in perplexity.perplexities(dealt, model).collect()}
     assert len(got) == len(texts) and got[40] is None and got[41] is None
-    for i in (0, 29, 30, 39, 42):
+    for i in (0, 7, 29, 30, 39, 42):
+        # a text meets the trusted texts of the other folds
+        seen = Counter(int(p) for k, t in enumerate(texts[:30]) if folds[k] != folds[i] for p in perplexity.word_pairs(t))
+        after, leads = {}, {}
+        for pair, n in seen.items():
+            after.setdefault(pair >> 16, []).append(n)
+            leads.setdefault(pair & 0xFFFF, set()).add(pair >> 16)
+        off = perplexity.discounts([sum(len(v) == k for v in leads.values()) for k in (1, 2, 3, 4)])
+        cut = perplexity.discounts([sum(c == k for c in seen.values()) for k in (1, 2, 3, 4)])
+        lower = Counter(min(len(v), 3) for v in leads.values())
+
+        def chance(before, word):
+            own, n = seen[before << 16 | word], len(leads.get(word, ()))
+            base = (n - off[min(n, 3)] + sum(off[k] * c for k, c in lower.items()) / perplexity.CLASSES) / sum(map(len, leads.values()))
+            if before not in after:
+                return base
+            return (own - cut[min(own, 3)] + sum(cut[min(c, 3)] for c in after[before]) * base) / sum(after[before])
+
         pairs = [int(p) for p in perplexity.word_pairs(texts[i])]
         expected = np.exp(-np.mean([np.log(chance(p >> 16, p & 0xFFFF)) for p in pairs]))
         assert got[i] == pytest.approx(expected, rel=1e-4)
 
 
+def test_good_texts_of_rare_languages_are_kept(spark):
+    # made-up languages with 6 trusted and 40 other texts each, all alike
+    rows = [(100 * k + i, words(5000 + 100 * k + i, 80), f"l{k}", "s", 0) for k in range(12) for i in range(46)]
+    table = spark.createDataFrame(rows, DOCS)
+    got = perplexity.classify(table, table.filter("doc_id % 100 < 6").select("doc_id")).filter("doc_id % 100 >= 6").collect()
+    assert len(got) == 480 and sum(r["kept"] for r in got) >= 0.97 * len(got)
+
+
 def test_unlikely_texts_are_rejected(spark, empty):
     rows = [(i, words(i, 80), "en", "s", 0) for i in range(200)] + [(900, "XQ%%## ZZ!! 99$$ " * 20, "en", "s", 0), (901, None, None, "s", 0), (902, words(70, 80), "xx", "s", 0)]
     rows += [rows[3], (None, rows[5][1], "en", "s", 0), (None, None, None, None, None)]  # a repeated row, and rows without ids

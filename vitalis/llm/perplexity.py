@@ -1,8 +1,10 @@
 """Judging text by an interpolated modified Kneser-Ney model of its word pairs.
 
 The model learns from trusted text which words follow each other. A text that it finds surprising (high
-perplexity) is unlike the trusted text of its language and is rejected beyond a quantile of the perplexities of trusted
-texts that the model has not seen.
+perplexity) is unlike the trusted text of its language and is rejected beyond a quantile of the perplexities of trusted texts.
+
+All trusted texts train the model, and all set thresholds. So that none is judged by its own words, texts are dealt to folds by their
+hash, and each text, trusted or not, is judged by the trusted texts of the other folds. Copies share a fold.
 
 Words are read as one of 65,536 classes by their hash, so each word has a class and a pair fits into 32 bits. What is known about
 single classes is a table of fixed size, which every task gets. Counts of pairs grow with the trusted text. They are never
@@ -15,11 +17,13 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalis.llm.storage import stored
@@ -31,8 +35,8 @@ CHUNK_WORDS = 1 << 20
 #: Bytes of text whose pairs one shard takes at most, on average.
 SHARD_BYTES = 1 << 25
 QUANTILE = 0.995
-#: One trusted text in so many sets the thresholds instead of training the model.
-HELD_BACK = 5
+#: A text is judged by the trusted texts of all folds but its own.
+FOLDS = 5
 
 
 def word_pairs(text: str | None) -> np.ndarray:
@@ -53,18 +57,23 @@ def unpacked(row: dict) -> np.ndarray:
     return first << np.uint32(16) | second
 
 
+def fold_of(text: str) -> Column:
+    """The fold of a text."""
+    return F.pmod(F.xxhash64(text), F.lit(FOLDS)).cast("int")
+
+
 def deal_pairs(docs: DataFrame, shards: int, text: str, trains: str, keep: tuple[str, ...]) -> DataFrame:
     """One row per chunk of documents and shard: the distinct pairs of each document there, and how often it has them.
 
-    `sizes` says how many pairs belong to each document of the chunk. Shard 0 also gets the documents' columns
+    `sizes` says how many pairs belong to each document of the chunk, and `folds` has the documents' folds. Shard 0 also gets the documents' columns
     `keep` and their numbers of words. Partition n holds shard n, the rows that train first.
     """
     types = dict(docs.dtypes)
     fields = "".join(f"`{c}`: {types[c]}, " for c in keep)
-    schema = f"chunk long, shard int, trains boolean, sizes binary, pairs binary, counts binary, docs array<struct<{fields}n_words: long>>"
+    schema = f"chunk long, shard int, trains boolean, folds binary, sizes binary, pairs binary, counts binary, docs array<struct<{fields}n_words: long>>"
     out = _arrow(schema)
 
-    def rows(chunk: int, trains: bool, docs: list[dict], pairs: list[np.ndarray]) -> Iterator[dict]:
+    def rows(chunk: int, trains: bool, docs: list[dict], pairs: list[np.ndarray], folds: list[int]) -> Iterator[dict]:
         owner = np.repeat(np.arange(len(pairs), dtype=np.uint64), [len(p) for p in pairs])
         keys, counts = np.unique(owner << np.uint64(32) | np.concatenate(pairs), return_counts=True)
         own = keys.astype(np.uint32)
@@ -75,45 +84,53 @@ def deal_pairs(docs: DataFrame, shards: int, text: str, trains: str, keep: tuple
             at = order[ends[s] : ends[s + 1]]
             sizes = np.bincount((keys[at] >> np.uint64(32)).astype(np.int64), minlength=len(pairs))
             yield {
-                "chunk": chunk, "shard": s, "trains": trains, "sizes": sizes.astype("<u4").tobytes(), "pairs": packed(own[at]),
+                "chunk": chunk, "shard": s, "trains": trains, "folds": bytes(folds), "sizes": sizes.astype("<u4").tobytes(), "pairs": packed(own[at]),
                 "counts": counts[at].astype("<u4").tobytes(), "docs": None if s else docs,
             }
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
-            waiting: dict[bool, tuple[list, list]] = {True: ([], []), False: ([], [])}
+            waiting: dict[bool, tuple[list, list, list]] = {True: ([], [], []), False: ([], [], [])}
             words = {True: 0, False: 0}
             for i in range(len(batch) + 1):
                 if i < len(batch):
                     row = {c: batch[c][i].as_py() for c in batch.schema.names}
                     kind, pairs = row.pop("__trains"), word_pairs(row.pop("__text"))
+                    waiting[kind][2].append(row.pop("__fold"))
                     waiting[kind][0].append(row | {"n_words": len(pairs)})
                     waiting[kind][1].append(pairs)
                     words[kind] += len(pairs)
                 for kind in (True, False):
                     if waiting[kind][0] and (words[kind] >= CHUNK_WORDS or i == len(batch)):
                         yield pa.RecordBatch.from_pylist(list(rows(chunk, kind, *waiting[kind])), schema=out)
-                        chunk, words[kind], waiting[kind] = chunk + 1, 0, ([], [])
+                        chunk, words[kind], waiting[kind] = chunk + 1, 0, ([], [], [])
 
-    texts = docs.select(*keep, F.col(text).alias("__text"), F.col(trains).alias("__trains"))
+    texts = docs.select(*keep, F.col(text).alias("__text"), F.col(trains).alias("__trains"), fold_of(text).alias("__fold"))
     return texts.mapInArrow(run, schema).repartitionById(shards, "shard").sortWithinPartitions(F.desc("trains"))
 
 
+def folds_of(row: dict) -> np.ndarray:
+    """The fold of each pair of a dealt row."""
+    return np.repeat(np.frombuffer(row["folds"], np.uint8), np.frombuffer(row["sizes"], "<u4"))
+
+
 def count_pairs(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of some dealt rows, in order, and their counts."""
+    """The distinct pairs of some dealt rows, in order, and for each fold their counts in all others."""
     pairs = np.concatenate([np.zeros(0, "<u4"), *map(unpacked, rows)])
     counts = np.concatenate([np.zeros(0, "<u4"), *(np.frombuffer(r["counts"], "<u4") for r in rows)])
+    folds = np.concatenate([np.zeros(0, np.uint8), *map(folds_of, rows)])
     found, place = np.unique(pairs, return_inverse=True)
-    return found, np.bincount(place, counts, len(found)).astype(np.int64)
+    own = np.stack([np.bincount(place[folds == f], counts[folds == f], len(found)).astype(np.int64) for f in range(FOLDS)])
+    return found, own.sum(axis=0) - own
 
 
 @dataclass
 class WordModel:
-    """What the model knows of single classes; the counts of pairs stay in their shards.
+    """What the model of each fold knows of single classes; the counts of pairs stay in their shards.
 
     `total` counts the words after each class and `spare` is the share of probability that discounts leave to pairs not
-    seen. `chance` is a class's own probability, by how many classes it follows.
+    seen. `chance` is a class's own probability, by how many classes it follows. The first axis of each is the fold.
     """
 
     discount: np.ndarray
@@ -121,11 +138,11 @@ class WordModel:
     spare: np.ndarray
     chance: np.ndarray
 
-    def log_chances(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Log probability of each pair's second word after the first; `counts` are the pairs' own in trusted text."""
+    def log_chances(self, pairs: np.ndarray, counts: np.ndarray, folds: np.ndarray) -> np.ndarray:
+        """Log probability of each pair's second word after the first; `counts` are the pairs' own in trusted text of other folds."""
         before, word = pairs >> 16, pairs & 0xFFFF
-        seen = (counts - self.discount[np.minimum(counts, 3)]) / np.maximum(self.total[before], 1)
-        return np.log(seen + self.spare[before] * self.chance[word])
+        seen = (counts - self.discount[folds, np.minimum(counts, 3)]) / np.maximum(self.total[folds, before], 1)
+        return np.log(seen + self.spare[folds, before] * self.chance[folds, word])
 
 
 def discounts(n: list[int]) -> np.ndarray:
@@ -140,15 +157,24 @@ def train(dealt: DataFrame) -> WordModel:
     names = ("total", "once", "twice", "thrice", "four", "followers", "leaders")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, counts = count_pairs([r for b in batches for r in b.to_pylist()])
-        before, word = pairs >> 16, pairs & 0xFFFF
-        sums = [np.bincount(before, counts, CLASSES), *(np.bincount(before[counts == k], minlength=CLASSES) for k in (1, 2, 3, 4))]
-        sums += [np.bincount(before, minlength=CLASSES), np.bincount(word, minlength=CLASSES)]
-        used = np.flatnonzero(sums[0] + sums[-1])
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()) for a in (used, *(s[used].astype(np.int64) for s in sums))], ["class", *names])
-
-    summed = dealt.select("pairs", "counts").mapInArrow(run, "class long, " + ", ".join(f"{n} long" for n in names))
-    table = summed.groupBy("class").agg(*[F.sum(n).alias(n) for n in names]).toPandas()
+        every, table = count_pairs([r for b in batches for r in b.to_pylist()])
+        for fold, counts in enumerate(table):
+            pairs, counts = every[counts > 0], counts[counts > 0]
+            before, word = pairs >> 16, pairs & 0xFFFF
+            sums = [np.bincount(before, counts, CLASSES), *(np.bincount(before[counts == k], minlength=CLASSES) for k in (1, 2, 3, 4))]
+            sums += [np.bincount(before, minlength=CLASSES), np.bincount(word, minlength=CLASSES)]
+            used = np.flatnonzero(sums[0] + sums[-1])
+            columns = (np.full(len(used), fold), used, *(s[used].astype(np.int64) for s in sums))
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()) for a in columns], ["fold", "class", *names])
+
+    summed = dealt.select("folds", "sizes", "pairs", "counts").mapInArrow(run, "fold long, class long, " + ", ".join(f"{n} long" for n in names))
+    table = summed.groupBy("fold", "class").agg(*[F.sum(n).alias(n) for n in names]).toPandas()
+    models = [_fit(table[table["fold"] == f], names) for f in range(FOLDS)]
+    return WordModel(*map(np.stack, zip(*models)))
+
+
+def _fit(table: pd.DataFrame, names: tuple[str, ...]) -> tuple[np.ndarray, ...]:
+    """The fields of a WordModel for one fold, from its sums per class."""
     known = {n: np.zeros(CLASSES) for n in names}
     for n in names:
         known[n][table["class"]] = table[n]
@@ -159,7 +185,7 @@ def train(dealt: DataFrame) -> WordModel:
     leaders = known["leaders"].astype(np.int64)
     own = discounts([(leaders == k).sum() for k in (1, 2, 3, 4)])[np.minimum(leaders, 3)]
     chance = (leaders - own + own.sum() / CLASSES) / leaders.sum() if leaders.any() else np.full(CLASSES, 1 / CLASSES)
-    return WordModel(off, known["total"], spare, chance)
+    return off, known["total"], spare, chance
 
 
 def perplexities(dealt: DataFrame, model: WordModel) -> DataFrame:
@@ -176,8 +202,9 @@ def perplexities(dealt: DataFrame, model: WordModel) -> DataFrame:
     def score(row: dict, known: np.ndarray, counts: np.ndarray) -> dict:
         pairs, times, sizes = unpacked(row), np.frombuffer(row["counts"], "<u4"), np.frombuffer(row["sizes"], "<u4")
         at = np.minimum(np.searchsorted(known, pairs), max(len(known) - 1, 0))
-        met = np.where(known[at] == pairs, counts[at], 0) if len(known) else np.zeros(len(pairs), np.int64)
-        logs = times * shared.value.log_chances(pairs, met)
+        folds = folds_of(row)
+        met = np.where(known[at] == pairs, counts[folds, at], 0) if len(known) else np.zeros(len(pairs), np.int64)
+        logs = times * shared.value.log_chances(pairs, met, folds)
         sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), logs, len(sizes))
         return {"chunk": row["chunk"], "shard": row["shard"], "sums": sums.astype("<f4").tobytes(), "docs": row["docs"]}
 
@@ -206,28 +233,47 @@ def perplexities(dealt: DataFrame, model: WordModel) -> DataFrame:
     return dealt.mapInArrow(run, part).groupBy("chunk").applyInArrow(finish, columns)
 
 
+def thresholds(trusted: DataFrame, lang: str, quantile: float = QUANTILE) -> tuple[DataFrame, float | None]:
+    """The perplexity that a share `quantile` (below 1) of good texts stays under: `threshold` per language `__lang`, and of all texts.
+
+    The quantile of few texts is just their largest, which many good texts exceed. There the threshold comes from the
+    texts' mean logarithm and from how much logarithms vary within all languages, as for a normal distribution. The more texts a
+    language has, the more its own quantile counts.
+    """
+    logs = F.log("perplexity")
+    known = trusted.filter("perplexity IS NOT NULL")
+    measures = (F.count("*").alias("n"), F.avg(logs).alias("mean"), F.var_samp(logs).alias("var"),
+                F.log(F.percentile_approx("perplexity", quantile, F.lit(10_000))).alias("own"))
+    by_lang = stored(known.groupBy(F.col(lang).alias("__lang")).agg(*measures), "thresholds")
+    whole = known.agg(*measures)
+    within = by_lang.filter("n > 1").agg(F.sum(F.expr("(n - 1) * var")) / F.sum(F.expr("n - 1"))).first()[0]
+    wide, enough = NormalDist().inv_cdf(quantile), 1 / (1 - quantile)
+
+    def cut(var: Column) -> Column:
+        normal = F.col("mean") + wide * F.sqrt(var * (1 + 1 / F.col("n")))
+        return F.exp((F.col("n") * F.col("own") + enough * normal) / (F.col("n") + enough)).alias("threshold")
+
+    overall = whole.filter("n > 0").select(cut(F.col("var"))).first()
+    return by_lang.select("__lang", cut(F.lit(within).cast("double"))), overall and overall[0]
+
+
 def classify(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE, doc_id: str = "doc_id", text: str = "text",
              lang: str = "lang") -> DataFrame:
     """Per row: id, language, `n_words`, `perplexity`, `threshold` of its language, and `kept`.
 
-    `trusted_ids` names the trusted documents. Most of them train the model; the others set the thresholds. A language
-    without any of these gets the threshold of all languages. Texts without words are not kept; if nothing is
-    trusted, all others are.
+    `trusted_ids` names the trusted documents, which train the model and set the thresholds. A language without any gets the
+    threshold of all languages. Texts without words are not kept; if too little is trusted for a threshold, all others are.
     """
     ids = trusted_ids.select(F.col(doc_id).alias("__id")).filter("__id IS NOT NULL").distinct()
-    ids = ids.withColumn("__held", F.pmod(F.xxhash64("__id"), F.lit(HELD_BACK)) == 0)
-    marked = docs.select(doc_id, lang, text).join(bounded_broadcast(ids), F.col(doc_id) == F.col("__id"), "left").drop("__id")
-    marked = marked.withColumns({"__trains": F.coalesce(~F.col("__held"), F.lit(False)), "__held": F.coalesce("__held", F.lit(False))})
+    marked = docs.select(doc_id, lang, text).join(bounded_broadcast(ids), F.col(doc_id) == F.col("__id"), "left")
+    marked = marked.withColumn("__trusted", F.col("__id").isNotNull()).drop("__id")
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     shards = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(size / SHARD_BYTES))
     # trusted text is a part of all text, so training has enough with half as many shards, and fewer sums to add up
-    model = train(deal_pairs(marked.filter("__trains"), math.ceil(shards / 2), text, "__trains", ()))
-    scored = stored(perplexities(deal_pairs(marked, shards, text, "__trains", (doc_id, lang, "__held")), model), "perplexities")
-    cut = F.percentile_approx("perplexity", quantile, F.lit(10_000)).alias("threshold")
-    held = scored.filter("__held")
-    overall = held.agg(cut).first()[0]
-    by_lang = stored(held.groupBy(F.col(lang).alias("__lang")).agg(cut), "thresholds")
-    out = scored.drop("__held").join(bounded_broadcast(by_lang), F.col(lang).eqNullSafe(F.col("__lang")), "left").drop("__lang")
+    model = train(deal_pairs(marked.filter("__trusted"), math.ceil(shards / 2), text, "__trusted", ()))
+    scored = stored(perplexities(deal_pairs(marked, shards, text, "__trusted", (doc_id, lang, "__trusted")), model), "perplexities")
+    by_lang, overall = thresholds(scored.filter("__trusted"), lang, quantile)
+    out = scored.drop("__trusted").join(bounded_broadcast(by_lang), F.col(lang).eqNullSafe(F.col("__lang")), "left").drop("__lang")
     out = out.withColumn("threshold", F.coalesce("threshold", F.lit(overall).cast("double"), F.lit(float("inf"))))
     return out.withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)))
 
