@@ -226,38 +226,48 @@ def test_fingerprint_likeness(docs):
 
 
 def test_word_model_matches_plain_counts(spark):
+    def pairs_in(text):
+        line = ["", *text.split(), ""] if text else []
+        return list(zip(line, line[1:]))
+
     texts = [words(i, 150) for i in range(40)] + ["", None, "one"]
     table = spark.createDataFrame([(i, t, i < 30) for i, t in enumerate(texts)], "doc_id long, text string, trains boolean")
     dealt = perplexity.deal_pairs(table, 5, "text", "trains", ("doc_id",))
-    model = perplexity.train(dealt.filter("trains"))
+    known, models = perplexity.train(dealt.filter("kind = 1"), 5)
     folds = {r["doc_id"]: r["fold"] for r in table.select("doc_id", perplexity.fold_of("text").alias("fold")).collect()}
     assert len(set(folds.values())) == perplexity.FOLDS
-    assert np.abs(model.chance.sum(axis=1) - 1).max() < 1e-9
-    got = {r["doc_id"]: r["perplexity"] for r in perplexity.perplexities(dealt, model).collect()}
+    got = {r["doc_id"]: r["perplexity"] for r in perplexity.perplexities(dealt, known, models, 5).collect()}
     assert len(got) == len(texts) and got[40] is None and got[41] is None
     for i in (0, 7, 29, 30, 39, 42):
         # a text meets the trusted texts of the other folds
-        seen = Counter(int(p) for k, t in enumerate(texts[:30]) if folds[k] != folds[i] for p in perplexity.word_pairs(t))
+        seen = Counter(p for k, t in enumerate(texts[:30]) if folds[k] != folds[i] for p in pairs_in(t))
         after, leads = {}, {}
-        for pair, n in seen.items():
-            after.setdefault(pair >> 16, []).append(n)
-            leads.setdefault(pair & 0xFFFF, set()).add(pair >> 16)
+        for (before, word), n in seen.items():
+            after.setdefault(before, []).append(n)
+            leads.setdefault(word, set()).add(before)
         off = perplexity.discounts([sum(len(v) == k for v in leads.values()) for k in (1, 2, 3, 4)])
         cut = perplexity.discounts([sum(c == k for c in seen.values()) for k in (1, 2, 3, 4)])
         lower = Counter(min(len(v), 3) for v in leads.values())
 
         def chance(before, word):
-            own, n = seen[before << 16 | word], len(leads.get(word, ()))
-            base = (n - off[min(n, 3)] + sum(off[k] * c for k, c in lower.items()) / perplexity.CLASSES) / sum(map(len, leads.values()))
+            own, n = seen[before, word], len(leads.get(word, ()))
+            base = (n - off[min(n, 3)] + sum(off[k] * c for k, c in lower.items()) / (len(leads) + 1)) / sum(map(len, leads.values()))
             if before not in after:
                 return base
             return (own - cut[min(own, 3)] + sum(cut[min(c, 3)] for c in after[before]) * base) / sum(after[before])
 
-        pairs = [int(p) for p in perplexity.word_pairs(texts[i])]
-        expected = np.exp(-np.mean([np.log(chance(p >> 16, p & 0xFFFF)) for p in pairs]))
+        assert sum(chance(None, word) for word in [*leads, "unknown"]) == pytest.approx(1)
+        expected = np.exp(-np.mean([np.log(chance(*p)) for p in pairs_in(texts[i])]))
         assert got[i] == pytest.approx(expected, rel=1e-4)
 
 
+def test_every_word_has_its_own_sums(spark):
+    # 100,000 made-up words, each of them once
+    rows = [(i, " ".join(f"w{1000 * i + k}" for k in range(1000)), True) for i in range(100)]
+    dealt = perplexity.deal_pairs(spark.createDataFrame(rows, "doc_id long, text string, trains boolean"), 4, "text", "trains", ())
+    assert perplexity.train(dealt, 4)[0].select("word").distinct().count() == 100_001  # with the edge
+
+
 def test_good_texts_of_rare_languages_are_kept(spark):
     # made-up languages with 6 trusted and 40 other texts each, all alike
     rows = [(100 * k + i, words(5000 + 100 * k + i, 80), f"l{k}", "s", 0) for k in range(12) for i in range(46)]

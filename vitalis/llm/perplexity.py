@@ -6,10 +6,10 @@ perplexity) is unlike the trusted text of its language and is rejected beyond a
 All trusted texts train the model, and all set thresholds. So that none is judged by its own words, texts are dealt to folds by their
 hash, and each text, trusted or not, is judged by the trusted texts of the other folds. Copies share a fold.
 
-Words are read as one of 65,536 classes by their hash, so each word has a class and a pair fits into 32 bits. What is known about
-single classes is a table of fixed size, which every task gets. Counts of pairs grow with the trusted text. They are never
-gathered: pairs are dealt to shards by their hash, and each document's pairs go there to meet their counts. Documents
-travel in chunks, whose pairs for one shard are one row, so that a pair takes little more than its four bytes.
+Neither pairs nor words are gathered, as both grow with the text. Pairs are dealt to shards by their hash, and each document's pairs
+go there to meet their counts. The log probability of a pair is that of its words if the pair were new, plus a bonus if it is
+known. So each word is dealt as well, as a pair with NONE, and a shard needs to know the words of its own trusted pairs only.
+Documents travel in chunks, whose pairs for one shard are one row with a list of its words.
 """
 
 from __future__ import annotations
@@ -20,41 +20,59 @@ from dataclasses import dataclass
 from statistics import NormalDist
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalis.llm.storage import stored
-from vitalis.llm.text import mixed, word_hashes, words_of
+from vitalis.llm.text import mixed, signed, word_hashes, words_of
 from vitalis.operators.lookup import bounded_broadcast
 
-CLASSES = 1 << 16
 CHUNK_WORDS = 1 << 20
 #: Bytes of text whose pairs one shard takes at most, on average.
 SHARD_BYTES = 1 << 25
 QUANTILE = 0.995
 #: A text is judged by the trusted texts of all folds but its own.
 FOLDS = 5
+#: Stands before the first and after the last word.
+EDGE = np.zeros(1, np.uint64)
+#: The second part of a pair that stands for its first word alone.
+NONE = np.uint64((1 << 64) - 1)
+#: What is summed for each word and fold: pairs that it begins, how many distinct ones occur 1 to 4 times and at all, and how many it ends.
+SUMS = ("total", "once", "twice", "thrice", "four", "followers", "leaders")
+_COLUMNS = [f"{n}_{f}" for f in range(FOLDS) for n in SUMS]
 
 
-def word_pairs(text: str | None) -> np.ndarray:
-    """Each word's class with that of the word before it in the upper half; the first word follows class 0."""
-    classes = (word_hashes(words_of(text)) >> np.uint64(48)).astype(np.uint32)
-    return np.concatenate([np.zeros(1, np.uint32), classes])[:-1] << np.uint32(16) | classes
+def word_line(text: str | None) -> np.ndarray:
+    """64-bit hashes of the words of a text between two edges; nothing for a text without words."""
+    hashes = word_hashes(words_of(text))
+    return np.concatenate([EDGE, hashes, EDGE]) if len(hashes) else hashes
 
 
-def packed(pairs: np.ndarray) -> bytes:
-    """Compressed pairs: all first words, where common ones repeat, and then all second words."""
-    return pa.compress(np.concatenate([pairs >> 16, pairs & 0xFFFF]).astype("<u2").tobytes(), "zstd", asbytes=True)
+def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each pair."""
+    return mixed(mixed(first + np.uint64(1)) * np.uint64(0xD1342543DE82EF95) + second)
 
 
-def unpacked(row: dict) -> np.ndarray:
-    """The pairs of a dealt row."""
-    halves = np.frombuffer(pa.decompress(row["pairs"], len(row["counts"]), "zstd", asbytes=True), "<u2").astype(np.uint32)
-    first, second = np.split(halves, 2)
-    return first << np.uint32(16) | second
+def packed(values: np.ndarray) -> bytes:
+    """Compressed numbers, all their lowest bytes first: the upper bytes of small numbers are zeros."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, kind: str) -> np.ndarray:
+    """The numbers that `packed` got."""
+    n, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], n * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, n).T).view(kind).reshape(-1)
+
+
+def pairs_of(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The first and second words of the pairs of a dealt row."""
+    words = np.cumsum(unpacked(row["words"], "<u8"), dtype=np.uint64)
+    first, second = np.split(unpacked(row["pairs"], "<u4"), 2)
+    return words[first], words[second]
 
 
 def fold_of(text: str) -> Column:
@@ -65,26 +83,36 @@ def fold_of(text: str) -> Column:
 def deal_pairs(docs: DataFrame, shards: int, text: str, trains: str, keep: tuple[str, ...]) -> DataFrame:
     """One row per chunk of documents and shard: the distinct pairs of each document there, and how often it has them.
 
-    `sizes` says how many pairs belong to each document of the chunk, and `folds` has the documents' folds. Shard 0 also gets the documents' columns
-    `keep` and their numbers of words. Partition n holds shard n, the rows that train first.
+    `sizes` says how many pairs belong to each document of the chunk, and `folds` has the documents' folds. Shard 0 also gets the
+    documents' columns `keep` and their numbers of words. `kind` is 1 for rows that train and 0 for others.
     """
     types = dict(docs.dtypes)
     fields = "".join(f"`{c}`: {types[c]}, " for c in keep)
-    schema = f"chunk long, shard int, trains boolean, folds binary, sizes binary, pairs binary, counts binary, docs array<struct<{fields}n_words: long>>"
+    schema = ("chunk long, shard int, kind int, folds binary, sizes binary, words binary, pairs binary, counts binary, "
+              f"docs array<struct<{fields}n_words: long>>")
     out = _arrow(schema)
 
-    def rows(chunk: int, trains: bool, docs: list[dict], pairs: list[np.ndarray], folds: list[int]) -> Iterator[dict]:
-        owner = np.repeat(np.arange(len(pairs), dtype=np.uint64), [len(p) for p in pairs])
-        keys, counts = np.unique(owner << np.uint64(32) | np.concatenate(pairs), return_counts=True)
-        own = keys.astype(np.uint32)
-        shard = (mixed(own.astype(np.uint64)) % np.uint64(shards)).astype(np.int64)
-        order = np.argsort(shard, kind="stable")
-        ends = np.searchsorted(shard[order], np.arange(shards + 1))
+    def rows(chunk: int, trains: bool, docs: list[dict], lines: list[np.ndarray], folds: list[int]) -> Iterator[dict]:
+        owner = np.repeat(np.arange(len(lines), dtype=np.uint64), [max(len(x) - 1, 0) for x in lines])
+        words, first = np.unique(np.concatenate([x[:-1] for x in lines]), return_inverse=True)
+        second = np.searchsorted(words, np.concatenate([x[1:] for x in lines]))
+        alone = np.full(len(first), len(words))
+        words = np.append(words, NONE)
+        codes = np.concatenate([first, first]).astype(np.uint64) << np.uint64(32) | np.concatenate([second, alone]).astype(np.uint64)
+        codes, place = np.unique(codes, return_inverse=True)
+        first, second = (codes >> np.uint64(32)).astype(np.int64), (codes & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        shard_of = (pair_hashes(words[first], words[second]) % np.uint64(shards)).astype(np.int32)
+        keys, counts = np.unique(np.concatenate([owner, owner]) << np.uint64(32) | place.astype(np.uint64), return_counts=True)
+        pair = (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        order = np.argsort(shard_of[pair], kind="stable")
+        ends = np.searchsorted(shard_of[pair][order], np.arange(shards + 1))
         for s in range(shards):
             at = order[ends[s] : ends[s + 1]]
-            sizes = np.bincount((keys[at] >> np.uint64(32)).astype(np.int64), minlength=len(pairs))
+            sizes = np.bincount((keys[at] >> np.uint64(32)).astype(np.int64), minlength=len(lines))
+            used, ids = np.unique(np.concatenate([first[pair[at]], second[pair[at]]]), return_inverse=True)
             yield {
-                "chunk": chunk, "shard": s, "trains": trains, "folds": bytes(folds), "sizes": sizes.astype("<u4").tobytes(), "pairs": packed(own[at]),
+                "chunk": chunk, "shard": s, "kind": int(trains), "folds": bytes(folds), "sizes": sizes.astype("<u4").tobytes(),
+                "words": packed(np.diff(words[used], prepend=EDGE)), "pairs": packed(ids.astype("<u4")),
                 "counts": counts[at].astype("<u4").tobytes(), "docs": None if s else docs,
             }
 
@@ -96,18 +124,18 @@ def deal_pairs(docs: DataFrame, shards: int, text: str, trains: str, keep: tuple
             for i in range(len(batch) + 1):
                 if i < len(batch):
                     row = {c: batch[c][i].as_py() for c in batch.schema.names}
-                    kind, pairs = row.pop("__trains"), word_pairs(row.pop("__text"))
+                    kind, line = row.pop("__trains"), word_line(row.pop("__text"))
                     waiting[kind][2].append(row.pop("__fold"))
-                    waiting[kind][0].append(row | {"n_words": len(pairs)})
-                    waiting[kind][1].append(pairs)
-                    words[kind] += len(pairs)
+                    waiting[kind][0].append(row | {"n_words": max(len(line) - 2, 0)})
+                    waiting[kind][1].append(line)
+                    words[kind] += len(line)
                 for kind in (True, False):
                     if waiting[kind][0] and (words[kind] >= CHUNK_WORDS or i == len(batch)):
                         yield pa.RecordBatch.from_pylist(list(rows(chunk, kind, *waiting[kind])), schema=out)
                         chunk, words[kind], waiting[kind] = chunk + 1, 0, ([], [], [])
 
     texts = docs.select(*keep, F.col(text).alias("__text"), F.col(trains).alias("__trains"), fold_of(text).alias("__fold"))
-    return texts.mapInArrow(run, schema).repartitionById(shards, "shard").sortWithinPartitions(F.desc("trains"))
+    return texts.mapInArrow(run, schema)
 
 
 def folds_of(row: dict) -> np.ndarray:
@@ -115,34 +143,14 @@ def folds_of(row: dict) -> np.ndarray:
     return np.repeat(np.frombuffer(row["folds"], np.uint8), np.frombuffer(row["sizes"], "<u4"))
 
 
-def count_pairs(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of some dealt rows, in order, and for each fold their counts in all others."""
-    pairs = np.concatenate([np.zeros(0, "<u4"), *map(unpacked, rows)])
+def count_pairs(rows: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of the distinct pairs of some dealt rows, in order, their two words, and for each fold their counts in all others."""
+    first, second = (np.concatenate([EDGE[:0], *x]) for x in (zip(*map(pairs_of, rows)) if rows else ((), ())))
     counts = np.concatenate([np.zeros(0, "<u4"), *(np.frombuffer(r["counts"], "<u4") for r in rows)])
     folds = np.concatenate([np.zeros(0, np.uint8), *map(folds_of, rows)])
-    found, place = np.unique(pairs, return_inverse=True)
+    found, index, place = np.unique(pair_hashes(first, second), return_index=True, return_inverse=True)
     own = np.stack([np.bincount(place[folds == f], counts[folds == f], len(found)).astype(np.int64) for f in range(FOLDS)])
-    return found, own.sum(axis=0) - own
-
-
-@dataclass
-class WordModel:
-    """What the model of each fold knows of single classes; the counts of pairs stay in their shards.
-
-    `total` counts the words after each class and `spare` is the share of probability that discounts leave to pairs not
-    seen. `chance` is a class's own probability, by how many classes it follows. The first axis of each is the fold.
-    """
-
-    discount: np.ndarray
-    total: np.ndarray
-    spare: np.ndarray
-    chance: np.ndarray
-
-    def log_chances(self, pairs: np.ndarray, counts: np.ndarray, folds: np.ndarray) -> np.ndarray:
-        """Log probability of each pair's second word after the first; `counts` are the pairs' own in trusted text of other folds."""
-        before, word = pairs >> 16, pairs & 0xFFFF
-        seen = (counts - self.discount[folds, np.minimum(counts, 3)]) / np.maximum(self.total[folds, before], 1)
-        return np.log(seen + self.spare[folds, before] * self.chance[folds, word])
+    return found, first[index], second[index], own.sum(axis=0) - own
 
 
 def discounts(n: list[int]) -> np.ndarray:
@@ -152,85 +160,134 @@ def discounts(n: list[int]) -> np.ndarray:
     return np.array([0.0] + [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.05) for k in (1, 2, 3)])
 
 
-def train(dealt: DataFrame) -> WordModel:
-    """Fit the model to all dealt rows. Shards count their pairs, and only sums per class leave the cluster."""
-    names = ("total", "once", "twice", "thrice", "four", "followers", "leaders")
+@dataclass
+class FoldModel:
+    """What holds for all words in the model of one fold.
+
+    `pair` and `word` are the discounts of pairs and of how many words come before a word, `leaders` is the sum of the latter, and
+    `unknown` is the chance of a word that trusted text doesn't have.
+    """
+
+    pair: np.ndarray
+    word: np.ndarray
+    leaders: int
+    unknown: float
+
+    def log_values(self, sums: dict[str, np.ndarray], first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """What each pair adds to a text's log probability. `first` and `second` are places in `sums`; the latter is -1 for NONE."""
+        more = sums["followers"] - sums["once"] - sums["twice"]
+        total = np.maximum(sums["total"], 1)
+        left = self.pair[1] * sums["once"] + self.pair[2] * sums["twice"] + self.pair[3] * more
+        spare = np.where(sums["total"] > 0, left / total, 1.0)
+        chance = (sums["leaders"] - self.word[np.minimum(sums["leaders"], 3)]) / max(self.leaders, 1) + self.unknown
+        seen = (counts - self.pair[np.minimum(counts, 3)]) / total[first]
+        return np.where(second < 0, np.log(spare * chance)[first], np.log1p(seen / (spare[first] * chance[second])))
+
+
+def train(dealt: DataFrame, shards: int) -> tuple[DataFrame, list[FoldModel]]:
+    """Fit the model to all dealt rows: for each shard the SUMS of its words over all shards, and what holds for all words."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        every, table = count_pairs([r for b in batches for r in b.to_pylist()])
-        for fold, counts in enumerate(table):
-            pairs, counts = every[counts > 0], counts[counts > 0]
-            before, word = pairs >> 16, pairs & 0xFFFF
-            sums = [np.bincount(before, counts, CLASSES), *(np.bincount(before[counts == k], minlength=CLASSES) for k in (1, 2, 3, 4))]
-            sums += [np.bincount(before, minlength=CLASSES), np.bincount(word, minlength=CLASSES)]
-            used = np.flatnonzero(sums[0] + sums[-1])
-            columns = (np.full(len(used), fold), used, *(s[used].astype(np.int64) for s in sums))
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()) for a in columns], ["fold", "class", *names])
-
-    summed = dealt.select("folds", "sizes", "pairs", "counts").mapInArrow(run, "fold long, class long, " + ", ".join(f"{n} long" for n in names))
-    table = summed.groupBy("fold", "class").agg(*[F.sum(n).alias(n) for n in names]).toPandas()
-    models = [_fit(table[table["fold"] == f], names) for f in range(FOLDS)]
-    return WordModel(*map(np.stack, zip(*models)))
-
-
-def _fit(table: pd.DataFrame, names: tuple[str, ...]) -> tuple[np.ndarray, ...]:
-    """The fields of a WordModel for one fold, from its sums per class."""
-    known = {n: np.zeros(CLASSES) for n in names}
-    for n in names:
-        known[n][table["class"]] = table[n]
-    off = discounts([known[n].sum() for n in ("once", "twice", "thrice", "four")])
-    more = known["followers"] - known["once"] - known["twice"]
-    left = off[1] * known["once"] + off[2] * known["twice"] + off[3] * more
-    spare = np.where(known["total"] > 0, left / np.maximum(known["total"], 1), 1.0)
-    leaders = known["leaders"].astype(np.int64)
-    own = discounts([(leaders == k).sum() for k in (1, 2, 3, 4)])[np.minimum(leaders, 3)]
-    chance = (leaders - own + own.sum() / CLASSES) / leaders.sum() if leaders.any() else np.full(CLASSES, 1 / CLASSES)
-    return off, known["total"], spare, chance
-
-
-def perplexities(dealt: DataFrame, model: WordModel) -> DataFrame:
-    """The columns that were kept in `dealt`, `n_words` and `perplexity` per word; null for a text without words.
-
-    The rows of `dealt` that train hold the counts that the others meet in their shard.
+        rows = [r for b in batches for r in b.to_pylist()]
+        if not rows:
+            return
+        _, first, second, table = count_pairs(rows)
+        real = second != NONE
+        words = np.unique(np.concatenate([first, second[real]]))
+        before, after, sums = np.searchsorted(words, first[real]), np.searchsorted(words, second[real]), []
+        for counts in table[:, real]:
+            sums.append(np.bincount(before, counts, len(words)))
+            sums += [np.bincount(before[counts == k], minlength=len(words)) for k in (1, 2, 3, 4)]
+            sums += [np.bincount(x[counts > 0], minlength=len(words)) for x in (before, after)]
+        columns = (np.full(len(words), rows[0]["shard"]), signed(words), *(s.astype(np.int64) for s in sums))
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()) for a in columns], ["shard", "word", *_COLUMNS])
+
+    dealt = dealt.select("shard", "folds", "sizes", "words", "pairs", "counts").repartitionById(shards, "shard")
+    parts = stored(dealt.mapInArrow(run, "shard long, word long, " + ", ".join(f"{c} long" for c in _COLUMNS)), "word_parts")
+    words = stored(parts.groupBy("word").agg(*[F.sum(c).alias(c) for c in _COLUMNS]), "words")
+    wanted = [F.sum(c).alias(c) for c in _COLUMNS]
+    wanted += [F.count_if(F.least(f"leaders_{f}", F.lit(5)) == k).alias(f"led_{k}_{f}") for f in range(FOLDS) for k in range(1, 6)]
+    whole = {k: v or 0 for k, v in words.agg(*wanted).first().asDict().items()}
+    models = []
+    for f in range(FOLDS):
+        led = [whole[f"led_{k}_{f}"] for k in range(1, 6)]
+        pair, word = discounts([whole[f"{n}_{f}"] for n in ("once", "twice", "thrice", "four")]), discounts(led[:4])
+        # what discounts leave is shared by all known words and one unknown; without trusted text, all hashes are as likely
+        left = word[1] * led[0] + word[2] * led[1] + word[3] * sum(led[2:])
+        leaders = whole[f"leaders_{f}"]
+        models.append(FoldModel(pair, word, leaders, left / (sum(led) + 1) / leaders if leaders else 2.0**-64))
+    return parts.select("shard", "word").join(words, "word"), models
+
+
+def perplexities(dealt: DataFrame, known: DataFrame, models: list[FoldModel], shards: int) -> DataFrame:
+    """The columns that were kept in `dealt`, `n_words` and `perplexity` per word and end; null for a text without words.
+
+    The rows of `dealt` that train hold the counts that the others meet in their shard; `known` has the sums of the words there.
     """
-    shared = dealt.sparkSession.sparkContext.broadcast(model)
     docs_type = dealt.schema["docs"].dataType
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs_type.elementType) + ", perplexity double"
     part = f"chunk long, shard int, sums binary, docs {docs_type.simpleString()}"
     part_schema, schema = _arrow(part), _arrow(columns)
+    sums_schema = _arrow("shard int, kind int, words binary, counts binary")
+    unknown = np.log([m.unknown for m in models])
 
-    def score(row: dict, known: np.ndarray, counts: np.ndarray) -> dict:
-        pairs, times, sizes = unpacked(row), np.frombuffer(row["counts"], "<u4"), np.frombuffer(row["sizes"], "<u4")
-        at = np.minimum(np.searchsorted(known, pairs), max(len(known) - 1, 0))
-        folds = folds_of(row)
-        met = np.where(known[at] == pairs, counts[folds, at], 0) if len(known) else np.zeros(len(pairs), np.int64)
-        logs = times * shared.value.log_chances(pairs, met, folds)
-        sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), logs, len(sizes))
+    def pack_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shard, words = batch["shard"].to_numpy(), batch["word"].to_numpy()
+            sums = np.stack([batch[c].to_numpy() for c in _COLUMNS])
+            made = [{"shard": int(s), "kind": 2, "words": packed(words[shard == s]), "counts": packed(sums[:, shard == s].reshape(-1))}
+                    for s in np.unique(shard)]
+            yield pa.RecordBatch.from_pylist(made, schema=sums_schema)
+
+    def values(known: list[dict], training: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+        found, first, second, counts = count_pairs(training)
+        if not len(found):
+            return found, np.zeros((FOLDS, 0))
+        words = np.concatenate([unpacked(r["words"], "<i8") for r in known]).view(np.uint64)
+        sums = np.concatenate([unpacked(r["counts"], "<i8").reshape(len(_COLUMNS), -1) for r in known], axis=1)
+        order = np.argsort(words)
+        words, sums = words[order], sums[:, order].reshape(FOLDS, len(SUMS), -1)
+        before, after = np.searchsorted(words, first), np.where(second == NONE, -1, np.searchsorted(words, second))
+        return found, np.stack([m.log_values(dict(zip(SUMS, s)), before, after, c) for m, s, c in zip(models, sums, counts)])
+
+    def score(row: dict, found: np.ndarray, value: np.ndarray) -> dict:
+        (first, second), folds = pairs_of(row), folds_of(row)
+        times, sizes = np.frombuffer(row["counts"], "<u4"), np.frombuffer(row["sizes"], "<u4")
+        logs = np.where(second == NONE, unknown[folds], 0.0)
+        if len(found):
+            pairs = pair_hashes(first, second)
+            at = np.minimum(np.searchsorted(found, pairs), len(found) - 1)
+            logs = np.where(found[at] == pairs, value[folds, at], logs)
+        sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), times * logs, len(sizes))
         return {"chunk": row["chunk"], "shard": row["shard"], "sums": sums.astype("<f4").tobytes(), "docs": row["docs"]}
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        training, table = [], None
+        waiting, table = {2: [], 1: []}, None
         for batch in batches:
             rows = batch.to_pylist()
             if table is None:
-                training += [r for r in rows if r["trains"]]
-                rows = [r for r in rows if not r["trains"]]
+                for r in rows:
+                    if r["kind"]:
+                        waiting[r["kind"]].append(r)
+                rows = [r for r in rows if not r["kind"]]
                 if not rows:
                     continue
-                table = count_pairs(training)
-                rows, training = training + rows, []
+                table = values(waiting[2], waiting[1])
+                rows = waiting[1] + rows
             yield pa.RecordBatch.from_pylist([score(r, *table) for r in rows], schema=part_schema)
-        if training:
-            table = count_pairs(training)
-            yield pa.RecordBatch.from_pylist([score(r, *table) for r in training], schema=part_schema)
+        if table is None and waiting[1]:
+            table = values(waiting[2], waiting[1])
+            yield pa.RecordBatch.from_pylist([score(r, *table) for r in waiting[1]], schema=part_schema)
 
     def finish(chunk: pa.Table) -> pa.Table:
         rows = sorted(chunk.to_pylist(), key=lambda r: r["shard"])
         sums = np.sum([np.frombuffer(r["sums"], "<f4") for r in rows], axis=0, dtype=np.float64)
-        made = [d | {"perplexity": math.exp(-s / d["n_words"]) if d["n_words"] else None} for d, s in zip(rows[0]["docs"], sums)]
+        made = [d | {"perplexity": math.exp(-s / (d["n_words"] + 1)) if d["n_words"] else None} for d, s in zip(rows[0]["docs"], sums)]
         return pa.Table.from_pylist(made, schema=schema)
 
-    return dealt.mapInArrow(run, part).groupBy("chunk").applyInArrow(finish, columns)
+    sums = known.mapInArrow(pack_sums, "shard int, kind int, words binary, counts binary")
+    met = dealt.unionByName(sums, allowMissingColumns=True).repartitionById(shards, "shard").sortWithinPartitions(F.desc("kind"))
+    return met.mapInArrow(run, part).groupBy("chunk").applyInArrow(finish, columns)
 
 
 def thresholds(trusted: DataFrame, lang: str, quantile: float = QUANTILE) -> tuple[DataFrame, float | None]:
@@ -269,9 +326,9 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE
     marked = marked.withColumn("__trusted", F.col("__id").isNotNull()).drop("__id")
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     shards = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(size / SHARD_BYTES))
-    # trusted text is a part of all text, so training has enough with half as many shards, and fewer sums to add up
-    model = train(deal_pairs(marked.filter("__trusted"), math.ceil(shards / 2), text, "__trusted", ()))
-    scored = stored(perplexities(deal_pairs(marked, shards, text, "__trusted", (doc_id, lang, "__trusted")), model), "perplexities")
+    known, models = train(deal_pairs(marked.filter("__trusted"), shards, text, "__trusted", ()), shards)
+    dealt = deal_pairs(marked, shards, text, "__trusted", (doc_id, lang, "__trusted"))
+    scored = stored(perplexities(dealt, known, models, shards), "perplexities")
     by_lang, overall = thresholds(scored.filter("__trusted"), lang, quantile)
     out = scored.drop("__trusted").join(bounded_broadcast(by_lang), F.col(lang).eqNullSafe(F.col("__lang")), "left").drop("__lang")
     out = out.withColumn("threshold", F.coalesce("threshold", F.lit(overall).cast("double"), F.lit(float("inf"))))
