@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalis.llm.storage import stored
-from vitalis.llm import mixing, packing, passages, perplexity, pii, rules, simhash, toxicity
+from vitalis.llm import codebooks, mixing, packing, passages, perplexity, pii, rules, simhash, toxicity
+from vitalis.operators.lookup import bounded_broadcast
 from vitalis.sources.tables import read_table
 
 
@@ -72,3 +73,13 @@ def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.3) ->
     model = toxicity.train(toxicity.sample_texts(docs, labels))
     scored = model.score(docs).withColumn("held_out", held_out)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Code of every embedding, its error and that of all embeddings with its label, and a digest of the codebooks."""
+    vectors = read_table(spark, folder, "embeddings")
+    books = codebooks.train_codebooks(vectors)
+    codes = stored(codebooks.encode(vectors, books, keep=("vec_id", "label")), "codes")
+    labels = codes.groupBy(F.col("label").alias("of")).agg(F.try_sum("error").alias("label_error"))
+    joined = codes.join(bounded_broadcast(labels), F.col("label").eqNullSafe(F.col("of")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256"))
