@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalis.llm.storage import stored
-from vitalis.llm import codebooks, mixing, packing, passages, perplexity, pii, rules, simhash, toxicity
+from vitalis.llm import codebooks, contamination, mixing, packing, passages, perplexity, pii, rules, simhash, toxicity
 from vitalis.operators.lookup import bounded_broadcast
 from vitalis.sources.tables import read_table
 
@@ -75,6 +75,15 @@ def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.3) ->
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in passages of benchmark items, and of which ones."""
+    found = contamination.find_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    ids = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(ids, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
 def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Code of every embedding, its error and that of all embeddings with its label, and a digest of the codebooks."""
     vectors = read_table(spark, folder, "embeddings")
