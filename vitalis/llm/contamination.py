@@ -19,6 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -202,7 +203,7 @@ def phrases(items: DataFrame, text: str = "text", item_id: str = "item_id") -> D
 
 def _shards(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Consecutive rows with up to SHARD_BYTES of text together, one at least."""
-    sizes = np.array([0 if n is None else n for n in pa.compute.binary_length(batch.column("text")).to_pylist()], np.int64)
+    sizes = np.array([0 if n is None else n for n in pc.binary_length(batch.column("text")).to_pylist()], np.int64)
     first = total = 0
     for row, size in enumerate(sizes.tolist()):
         if row > first and total + size > SHARD_BYTES:
