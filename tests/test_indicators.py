@@ -6,7 +6,7 @@ import pytest
 
 from vitalis.plans import who
 
-COLUMNS = ("country_code", "indicator_code", "indicator_name", "year", "sex", "age_group_code", "age_group", "line_no", "number", "pct_of_total", "age_std_rate", "crude_rate")
+COLUMNS = ("country_code", "indicator_code", "indicator_name", "year", "sex", "age_group_code", "age_group", "line_no", "number", "pct_of_total", "age_std_rate", "crude_rate", "file_name")
 
 
 @pytest.fixture
@@ -21,8 +21,8 @@ def exports(spark, monkeypatch):
     return give
 
 
-def row(line, number, name="Injuries", code="I", year="2015", sex="All", age="Age_all", pct="5", rate="1.5"):
-    return "QAA", code, name, year, sex, age, age.lower(), line, number, pct, rate, "-1"
+def row(line, number, name="Injuries", code="I", year="2015", sex="All", age="Age_all", pct="5", rate="1.5", file="a.csv"):
+    return "QAA", code, name, year, sex, age, age.lower(), line, number, pct, rate, "-1", file
 
 
 def test_fact_keeps_first_line_and_drops_values_out_of_range(exports):
@@ -56,3 +56,10 @@ def test_rate_needs_a_population(spark, exports, monkeypatch):
     monkeypatch.setattr(who, "stage_population", lambda _: population)
     got = {r["anio"]: (r["deaths"], r["population"], r["rate_per_100k"]) for r in who.mortality_rate_per_100k(None).collect()}
     assert got == {2015: (40.0, 80_000.0, 50.0), 2016: (9.0, None, None), 2017: (9.0, 0.0, None)}
+
+
+def test_rate_takes_the_first_file_and_reads_padded_years(spark, exports, monkeypatch):
+    exports(row(3, "4", file="b.csv"), row(3, "9", file="a.csv"), row(5, "1", year=" 2015"), row(1, None, year="2016 "), row(2, "7", year="2016"))
+    none = spark.createDataFrame([], "country_code string, anio int, sex string, age_group_code string, population double")
+    monkeypatch.setattr(who, "stage_population", lambda _: none)
+    assert {(r["anio"], r["deaths"]) for r in who.mortality_rate_per_100k(None).collect()} == {(2015, 9.0), (2016, None)}

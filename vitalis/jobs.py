@@ -528,20 +528,14 @@ def fact_deaths(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_estimates(spark: SparkSession, root: str) -> DataFrame:
-    """Estimate fact keyed to the dimensions."""
+    """Estimate fact keyed to the dimensions of the other jobs, which are written first, since each is read twice."""
     from vitalis.plans import estimates, warehouse
+    from vitalis.sources.files import materialise
 
-    inputs = _inputs(spark, root)
-    dims = {
-        "dim_geografia": warehouse.dim_geography(inputs["death_records"], inputs["code_dictionary"],
-                                                 inputs["gbd_estimates"]),
-        "dim_tiempo": warehouse.dim_time(inputs["death_records"], inputs["annual_totals"], inputs["annual_rates"]),
-        "dim_causa": warehouse.dim_cause(inputs["death_records"], inputs["icd_names"], inputs["cause_rules"],
-                                         inputs["short_list"], inputs["gbd_estimates"], inputs["who_export_lines"]),
-        "dim_ihme_perfil": estimates.dim_estimate_profile(inputs["gbd_estimates"]),
-    }
-    staged = estimates.stage_estimates(inputs["gbd_estimates"], inputs["cause_rules"])
-    return warehouse.fact_estimates(staged, dims)
+    t = _t(spark, root)
+    dims = {"dim_geografia": dim_geography, "dim_tiempo": dim_time, "dim_causa": dim_cause, "dim_ihme_perfil": dim_estimate_profile}
+    staged = estimates.stage_estimates(t.gbd_estimates, t.cause_rules)
+    return warehouse.fact_estimates(staged, {name: materialise(job(spark, root)) for name, job in dims.items()})
 
 
 def range_partitions(spark: SparkSession, root: str) -> DataFrame:

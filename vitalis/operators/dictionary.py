@@ -9,7 +9,9 @@ carried down its block with a window per source file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from zlib import crc32
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from vitalis.functions.text import clean_text
@@ -103,7 +105,31 @@ def decode_column(df: DataFrame, column: str, pairs: DataFrame, prefix: str, out
     return res.drop(f"__c_{out}", f"__l_{out}")
 
 
-def checked_pairs(pairs: DataFrame, max_rows: int = 200_000) -> tuple[DataFrame, bool]:
-    """Check once that the whole dictionary is small; every per-variable slice then is too."""
-    n = pairs.limit(max_rows + 1).count()
-    return pairs, n <= max_rows
+#: Small maps per variable; a value is looked up in the one that its checksum names.
+LOOKUP_BUCKETS = 64
+
+
+def lookup_maps(spark: SparkSession, pairs: list[Row], prefix: str) -> Column:
+    """The pairs of one variable as a value that travels with the plan, so that looking them up needs no join.
+
+    Its fields are arrays of maps: `codes` from code to label, and `labels` from lower-case label to label.
+    """
+    maps = {"codes": [{} for _ in range(LOOKUP_BUCKETS)], "labels": [{} for _ in range(LOOKUP_BUCKETS)]}
+    for r in sorted(pairs, key=lambda r: r["label"], reverse=True):  # of several labels the least stays
+        if r["variable"].startswith(prefix):
+            for field, key in (("codes", r["code"]), ("labels", r["label"].lower())):
+                maps[field][crc32(key.encode()) % LOOKUP_BUCKETS][key] = r["label"]
+    kind = "array<map<string,string>>"
+    return spark.createDataFrame([(maps,)], f"maps struct<codes: {kind}, labels: {kind}>").scalar()
+
+
+def decoded(value: Column, maps: Column, match_labels: bool = False) -> Column:
+    """`value` (already cleaned) as its label; see `decode_column`."""
+    find = lambda field, key: F.try_element_at(F.get(maps[field], (F.crc32(key) % LOOKUP_BUCKETS).cast("int")), key)
+    return F.coalesce(find("codes", value), *([find("labels", F.lower(value))] if match_labels else []), value)
+
+
+def small_dictionary(pairs: DataFrame, max_rows: int) -> list[Row] | None:
+    """All pairs if there are at most `max_rows`."""
+    rows = pairs.limit(max_rows + 1).collect()
+    return rows if len(rows) <= max_rows else None

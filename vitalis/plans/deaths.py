@@ -15,7 +15,7 @@ from vitalis.functions.parse import period_start
 from vitalis.functions.text import INVISIBLE_SPACES, clean_text, fold_accents
 from vitalis.operators.reshape import percent_change, period_change, top_k
 from vitalis.plans.records import (
-    Decoder, counted, with_cause, with_cause_group, with_date, with_month, with_year, year_expr,
+    Decoder, counted, row_prints, with_cause, with_cause_group, with_date, with_month, with_year, year_expr,
 )
 
 # The period the dashboards compare: five years before the pandemic against five after.
@@ -143,9 +143,9 @@ def registration_lag(raw: DataFrame) -> DataFrame:
 
 
 def deaths_by_age_band(raw: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Deaths per band of the 21-member age grid."""
-    df = Decoder(dictionary).with_age(counted(raw, "edadif", "perdif"))
-    return df.groupBy("id_etario", "categoria_etaria").agg(F.count(F.lit(1)).alias("deaths"))
+    """Deaths per band of the 21-member age grid. The few raw ages are counted first, then read."""
+    ages = counted(raw, "edadif", "perdif").groupBy("edadif", "perdif").agg(F.count(F.lit(1)).alias("deaths"))
+    return Decoder(dictionary).with_age(ages).groupBy("id_etario", "categoria_etaria").agg(F.sum("deaths").alias("deaths"))
 
 
 def deaths_by_sex_flag(raw: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -268,7 +268,7 @@ def month_numbers(raw: DataFrame) -> DataFrame:
 
 def duplicate_death_rows(raw: DataFrame) -> DataFrame:
     """Per source file: rows, distinct rows and exact repeats."""
-    per_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
+    per_row = raw.groupBy("_source_file", *row_prints(raw)).agg(F.count(F.lit(1)).alias("n"))
     out = per_row.groupBy("_source_file").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     return out.select(
         "_source_file", F.col("rows").cast("long").alias("rows"), "distinct_rows",

@@ -16,7 +16,7 @@ from vitalis.functions.codes import (
 from vitalis.functions.parse import date_from_parts, int_in_range, month_number
 from vitalis.functions.text import clean_text
 from vitalis.operators.crosswalk import apply_prefix_crosswalk, cause_group_table
-from vitalis.operators.dictionary import DEATH_RECORD_VARIABLES, checked_pairs, decode_column, label_keys
+from vitalis.operators.dictionary import DEATH_RECORD_VARIABLES, decode_column, decoded, lookup_maps, small_dictionary
 
 # Years accepted as a year of death or registration.
 YEAR_MIN, YEAR_MAX = 1900, 2030
@@ -43,10 +43,14 @@ def counted(raw: DataFrame, *columns: str) -> DataFrame:
     """
     if not columns:
         return raw.distinct()
+    return raw.select(*row_prints(raw), *columns).distinct().select(*columns)
+
+
+def row_prints(raw: DataFrame) -> list[Column]:
+    """Two 64-bit hashes of the whole row."""
     missing = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in raw.columns])
     row = [F.col(c) for c in raw.columns]
-    prints = [F.xxhash64(missing, *row).alias("__row_a"), F.xxhash64(F.lit(1), *reversed(row), missing).alias("__row_b")]
-    return raw.select(*prints, *columns).distinct().select(*columns)
+    return [F.xxhash64(missing, *row).alias("__row_a"), F.xxhash64(F.lit(1), *reversed(row), missing).alias("__row_b")]
 
 
 def year_expr(col: str = "anoocu") -> Column:
@@ -93,18 +97,14 @@ def dictionary_pairs(dictionary: DataFrame) -> DataFrame:
 class Decoder:
     """Decodes death-record columns by the variable dictionary, checking its size once.
 
-    The parsed dictionary is checkpointed to the shared checkpoint folder: each decoded
-    column broadcasts a slice of it, and those broadcasts then read a small file instead
-    of re-running the windowed parse.
+    A small dictionary is looked up in maps that travel with the plan, so decoding any number of columns needs no join.
+    One over `max_rows` is joined column by column.
     """
 
-    def __init__(self, dictionary: DataFrame):
-        from vitalis.sources.files import shared_dir
-
-        shared_dir(dictionary.sparkSession)
-        pairs = dictionary_pairs(dictionary).checkpoint(eager=True)
-        self.pairs, self.small = checked_pairs(pairs)
-        self.labels = label_keys(self.pairs).checkpoint(eager=True)
+    def __init__(self, dictionary: DataFrame, max_rows: int = 20_000):
+        self.pairs = dictionary_pairs(dictionary)
+        self.rows = small_dictionary(self.pairs, max_rows)
+        self.maps: dict[str, Column] = {}
 
     def prefix_of(self, column: str) -> str:
         return dict((c, p) for p, c in DEATH_RECORD_VARIABLES)[column]
@@ -112,9 +112,11 @@ class Decoder:
     def decode(self, df: DataFrame, column: str, out: str, match_labels: bool) -> DataFrame:
         tmp = f"__clean_{out}"
         df = df.withColumn(tmp, clean_text(column))
-        df = decode_column(df, tmp, self.pairs, self.prefix_of(column), out=out,
-                           match_labels=match_labels, checked=self.small, labels=self.labels)
-        return df.drop(tmp)
+        if self.rows is None:
+            return decode_column(df, tmp, self.pairs, self.prefix_of(column), out=out, match_labels=match_labels).drop(tmp)
+        if column not in self.maps:
+            self.maps[column] = lookup_maps(df.sparkSession, self.rows, self.prefix_of(column))
+        return df.withColumn(out, decoded(F.col(tmp), self.maps[column], match_labels)).drop(tmp)
 
     def with_department(self, df: DataFrame, out: str = "department") -> DataFrame:
         return self.decode(df, "depocu", out, match_labels=True)

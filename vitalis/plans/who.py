@@ -157,14 +157,10 @@ def stage_indicators(lines: DataFrame) -> DataFrame:
 
 def mortality_rate_per_100k(lines: DataFrame) -> DataFrame:
     """Indicator deaths over population per country, year, sex and age code; NULL without a denominator."""
-    deaths = indicator_rows(lines).select(
-        "country_code", "indicator_code", "year", "sex", "age_group_code", "line_no",
-        number_in_range(F.col("number")).alias("deaths"),
-    )
-    deaths = _first_per_key(deaths, ["country_code", "indicator_code", "year", "sex", "age_group_code"])
-    deaths = deaths.select(
-        "country_code", "indicator_code", F.trim("year").try_cast("int").alias("anio"), "sex", "age_group_code", "deaths"
-    )
+    keys = ("country_code", "indicator_code", "anio", "sex", "age_group_code")
+    rows = indicator_rows(lines).withColumn("anio", F.trim("year").try_cast("int"))
+    first = F.min(F.struct("line_no", "file_name", number_in_range(F.col("number")).alias("deaths"))).alias("first")
+    deaths = rows.groupBy(*keys).agg(first).select(*keys, "first.deaths")
     pop = bounded_broadcast(
         stage_population(lines).select(
             F.col("country_code").alias("p_cc"), F.col("anio").alias("p_anio"), F.col("sex").alias("p_sex"),
