@@ -808,3 +808,14 @@ def driver_holdout_predictions(spark: SparkSession, root: str) -> DataFrame:
     columns = ("anio int, mes int, departamento string, causa_capitulo string, sexo string, grupo_edad string, "
                "defunciones bigint, prediccion double")
     return _published(models.driver_holdout_predictions(features_long(spark, root)), "driver_holdout_predictions", columns)
+
+
+# Releases.
+
+def protected_cause_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly tables of deaths by department and cause group with totals, from which no small count can be worked out; written."""
+    from vitalis.plans import disclosure
+
+    t = _t(spark, root)
+    tables = disclosure.protected_cause_tables(t.death_records, t.code_dictionary, t.cause_rules)
+    return _published(tables, "protected_cause_tables", disclosure.COLUMNS)
