@@ -213,15 +213,16 @@ def dim_cause(raw_deaths: DataFrame | None, icd_names: DataFrame, rules: DataFra
 
 # Facts at natural-key grain, then keyed.
 
-def fact_deaths_natural(raw_deaths: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Deaths by place, month, cause code, age band, sex and person profile (natural keys)."""
+def fact_deaths_natural(raw_deaths: DataFrame, dictionary: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Deaths by place, month, cause code, age band, sex and person profile (natural keys), and by the record columns `by`."""
     dec = Decoder(dictionary)
     df = with_cause(with_month(with_year(counted(
-        raw_deaths, "anoocu", "mesocu", "caudef", "depocu", "mupocu", "edadif", "perdif", "sexo", "ecidif", "escodif", "asist", "ocur"
+        raw_deaths, *by, "anoocu", "mesocu", "caudef", "depocu", "mupocu", "edadif", "perdif", "sexo", "ecidif", "escodif", "asist", "ocur"
     ))))
     df = dec.with_municipality(dec.with_department(df))
     df = dec.with_profile(dec.with_sex(dec.with_age(df)))
     out = df.groupBy(
+        *by,
         F.coalesce("department", F.lit(NOT_APPLICABLE)).alias("dep_ocurrencia"),
         F.coalesce("municipality", F.lit(NOT_APPLICABLE)).alias("mun_ocurrencia"),
         F.col("year").alias("anio"),
