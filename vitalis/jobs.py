@@ -819,3 +819,36 @@ def protected_cause_tables(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     tables = disclosure.protected_cause_tables(t.death_records, t.code_dictionary, t.cause_rules)
     return _published(tables, "protected_cause_tables", disclosure.COLUMNS)
+
+
+def chart_metrics_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Median age and distinct causes for every combination of dashboard dimensions; written, and so are the summaries behind them."""
+    from vitalis.plans import chart_metrics
+
+    t = _t(spark, root)
+    summaries = chart_metrics.chart_summaries(t.death_records, t.code_dictionary, t.cause_rules)
+    summaries = _published(summaries, "chart_summaries", chart_metrics.SUMMARY_COLUMNS)
+    return _published(chart_metrics.metrics_cube(summaries), "chart_metrics_cube", chart_metrics.CUBE_COLUMNS)
+
+
+def forecast_by_cause(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly deaths for 2025-2027 per cause chapter and in total, with bands; written."""
+    from vitalis.plans import trends
+
+    return _published(trends.forecast_by_cause(features_long(spark, root)), "forecast_by_cause", trends.BAND_COLUMNS)
+
+
+def structural_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """The month in which deaths of each department and cause chapter jumped to a lasting new level."""
+    from vitalis.plans import trends
+
+    return trends.structural_breaks(features_long(spark, root))
+
+
+def nowcast_deaths(spark: SparkSession, root: str) -> DataFrame:
+    """Deaths of each year that are registered, and those still to come."""
+    from vitalis.plans import trends
+    from vitalis.plans.records import counted, with_year
+
+    records = with_year(counted(_t(spark, root).death_records, "anio", "anoocu"))
+    return trends.nowcast_deaths(records.groupBy("year", "anio").agg(F.count("*").alias("n")))
