@@ -852,3 +852,28 @@ def nowcast_deaths(spark: SparkSession, root: str) -> DataFrame:
 
     records = with_year(counted(_t(spark, root).death_records, "anio", "anoocu"))
     return trends.nowcast_deaths(records.groupBy("year", "anio").agg(F.count("*").alias("n")))
+
+
+def screen_death_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write landed death records as accepted or quarantined rows, and report per file which rules were broken."""
+    from vitalis.plans import screening
+    from vitalis.sources.files import new_run_dir, write_table
+
+    t = _t(spark, root)
+    path = write_table(screening.screened(t.death_records, t.code_dictionary), new_run_dir(spark, "screened"), partition_by=["outcome"])
+    return screening.screening_report(spark.read.parquet(path))
+
+
+def reassign_ill_defined_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Deaths per year and cause group after sharing out those with ill-defined causes."""
+    from vitalis.plans import adjustments
+
+    t = _t(spark, root)
+    return adjustments.reassign_ill_defined(t.death_records, t.code_dictionary, t.cause_rules)
+
+
+def mortality_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """What population size, ageing and risk added to each country's deaths since 2019."""
+    from vitalis.plans import adjustments
+
+    return adjustments.change_drivers(_t(spark, root).who_export_lines)
