@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vitalis.llm import mixing, packing, pii, rules, simhash
 from vitalis.llm.jobs import tokenizer_file
+from vitalis.llm.storage import stored
 from vitalis.sources.files import new_run_dir
 from vitalis.sources.tables import table_path
 
@@ -18,18 +19,18 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that pass the rules and their source's verdict."""
-    return rules.judge(rules.measure(docs.select(*COLUMNS))).filter("kept").select(*COLUMNS)
+    """Keep documents that pass the rules and their source's verdict. Null texts have no words and go."""
+    measured = stored(rules.measure(docs.select(*COLUMNS)), "measured")  # judging reads it twice
+    return rules.judge(measured).filter("kept").select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates: the one with the smallest id."""
+    """Keep one document of each group of near-duplicates: the one with the smallest id, of several texts with that id the one of least hash."""
     tagged = docs.select(*COLUMNS).withColumn("tie", F.xxhash64("text"))
     groups = simhash.near_duplicate_groups(simhash.fingerprints(tagged, keep=("doc_id", "tie")))
-    # of rows that share the group's smallest id, one text stays; a group without ids keeps one text too
-    chosen = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id", F.when(F.col("doc_id").isNull(), F.col("fingerprint"))).agg(F.min("tie").alias("tie")).select("doc_id", "tie")
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("tie") == F.col("t"))
-    kept = tagged.join(chosen.select(F.col("doc_id").alias("id"), F.col("tie").alias("t")), same, "left_semi")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col("tie").alias("t"))).alias("first")
+    chosen = groups.groupBy("root").agg(first).select("first.id", "first.t")
+    kept = tagged.join(chosen, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("tie") == F.col("t")), "left_semi")
     return kept.dropDuplicates(["doc_id", "tie"]).select(*COLUMNS)
 
 

@@ -82,14 +82,14 @@ def mix_sources(docs: DataFrame, order: tuple[str, ...] = ("doc_id",), seed: int
     docs = docs.drop("source_size", "target", "taken")
     targets = source_targets(docs, weights, total)
     blocks = F.round(F.sum("target").over(Window.partitionBy(F.lit(1))) / block_words).cast("long")
-    quotas = apportion(targets.withColumn("blocks", blocks), "target", "blocks").withColumnRenamed("won", "quota").drop("blocks")
+    quotas = apportion(targets.withColumn("blocks", blocks), "target", "blocks").withColumnRenamed("won", "__quota").drop("blocks")
     quotas = bounded_broadcast(stored(quotas, "quotas").withColumnRenamed("source", "__source"))
     place = F.xxhash64(F.lit(seed), *order)
     dealt = docs.withColumn("__place", place).join(quotas, F.col("source").eqNullSafe(F.col("__source"))).drop("__source")
     count = F.ceil(F.col("source_size") / shard_words)
     dealt = dealt.withColumn("__shard", F.pmod(F.xxhash64("__place"), F.greatest(count, F.lit(1))))
-    shards = dealt.groupBy("source", "__shard", "quota").agg(F.sum("size").alias("__size"))
-    shards = apportion(shards, "__size", "quota", ("source",)).select(
+    shards = dealt.groupBy("source", "__shard", "__quota").agg(F.sum("size").alias("__size"))
+    shards = apportion(shards, "__size", "__quota", ("source",)).select(
         F.col("source").alias("__s"), F.col("__shard").alias("__h"), "__size",
         F.least(F.col("won") * block_words, MAX_REPEATS * F.col("__size")).alias("__wanted"),
     )

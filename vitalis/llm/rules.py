@@ -94,8 +94,8 @@ def host_verdicts(measured: DataFrame, host: str, max_rate: float = MAX_HOST_RAT
 
 def judge(measured: DataFrame, host: str = "source") -> DataFrame:
     """Add `base_failed` and `kept` to measured documents. A null host is a host of its own; an empty table stays empty."""
-    hosts = host_verdicts(measured, host).select(F.col("host").alias("__host"), "condemned")
+    hosts = host_verdicts(measured, host).select(F.col("host").alias("__host"), F.col("condemned").alias("__condemned"))
     joined = measured.join(bounded_broadcast(hosts), F.col(host).eqNullSafe(F.col("__host")))
     return joined.withColumns(
-        {"base_failed": fails_basic(), "kept": ~fails_basic() & ~(F.col("condemned") & fails_wider())}
-    ).drop("__host", "condemned")
+        {"base_failed": fails_basic(), "kept": ~fails_basic() & ~(F.col("__condemned") & fails_wider())}
+    ).drop("__host", "__condemned")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalis.llm.graph import connected_components
-from vitalis.llm.storage import stored
+from vitalis.llm.storage import hash_sample, stored
 from vitalis.llm.text import map_rows, signed
 
 SHARD_POINTS = 10_000  # distinct fingerprints that one shard should hold
@@ -128,7 +128,7 @@ def close_fingerprints(points: DataFrame, max_bits: int = 2, shard_points: int =
     group, so a dense group gives as many links as points, not all pairs.
     """
     total = points.count()
-    sample = [r[0] for r in points.orderBy(F.xxhash64("fingerprint")).limit(SAMPLE_POINTS).collect()]
+    sample = [r[0] for r in hash_sample(points, total, SAMPLE_POINTS, "fingerprint").select("fingerprint").orderBy(F.xxhash64("fingerprint")).collect()]
     seen = np.array(sample, np.int64).view(np.uint64)
     tree = grow_tree(seen, max_bits, max(2.0, shard_points * len(seen) / max(total, 1)))
 
@@ -148,7 +148,7 @@ def close_fingerprints(points: DataFrame, max_bits: int = 2, shard_points: int =
 
 
 def near_duplicate_groups(prints: DataFrame, doc_id: str = "doc_id", max_bits: int = 2) -> DataFrame:
-    """Add `component_id`, the smallest document id reachable over fingerprints within `max_bits`.
+    """Add `component_id`, the smallest document id reachable over fingerprints within `max_bits`, and `root`, a fingerprint that names the group.
 
     `prints` has a long `fingerprint` per row, from `fingerprints`. Repeated rows stay; equal
     fingerprints are one point, so a group of copies costs as much as one document. Rows
@@ -162,7 +162,7 @@ def near_duplicate_groups(prints: DataFrame, doc_id: str = "doc_id", max_bits: i
         "fingerprint", "__least", F.coalesce("root", "fingerprint").alias("__root")
     )
     least = members.groupBy("__root").agg(F.min("__least").alias("component_id"))
-    return prints.join(members.join(least, "__root").select("fingerprint", "component_id"), "fingerprint")
+    return prints.join(members.join(least, "__root").select("fingerprint", "component_id", F.col("__root").alias("root")), "fingerprint")
 
 
 def hex_digits(fingerprint: str = "fingerprint"):

@@ -21,7 +21,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalis.llm.storage import stored
+from vitalis.llm.storage import hash_sample, stored
 from vitalis.llm.text import map_rows
 
 FEATURES = ("n_words", "lexicon", "lexicon_hits", "lexicon_kinds", "near_you", "you", "capitals", "exclaims", "punctuation", "obfuscated")
@@ -91,12 +91,15 @@ def learn_lexicon(rows: DataFrame, text: str = "text", label: str = "toxic", siz
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    lexicon: frozenset[str]
-    trees: PipelineModel
-    calibration: IsotonicRegressionModel
+    lexicon: frozenset[str] = frozenset()
+    trees: PipelineModel | None = None
+    calibration: IsotonicRegressionModel | None = None
+    share: float = 0.0  # the score of all texts where there was nothing to learn
 
     def score(self, docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
         """The columns `keep` and `score`, the chance from 0 to 1 that the text is toxic. Null and empty texts get a score too."""
+        if self.trees is None:
+            return docs.select(*keep, F.lit(self.share).alias("score"))
         raw = _margin(self.trees.transform(with_features(docs, self.lexicon, text, keep)))
         fitted = self.calibration.transform(raw)
         # steps of the calibration tie many rows; a small share of the trees' own chance keeps their order
@@ -108,26 +111,33 @@ def _margin(scored: DataFrame) -> DataFrame:
 
 
 def sample_texts(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
-    """Texts of at most `max_rows` labelled documents, chosen by a hash of their id; the chosen labels are few enough to broadcast."""
-    chosen = stored(labels.dropDuplicates([doc_id]).orderBy(F.xxhash64(doc_id), doc_id).limit(max_rows), "labels")
+    """Texts of about `max_rows` labelled documents, chosen by a hash of their id; the chosen labels are few enough to broadcast."""
+    labels = labels.filter(F.col(doc_id).isNotNull()).dropDuplicates([doc_id])
+    chosen = stored(hash_sample(labels, labels.count(), max_rows, doc_id), "labels")
     return docs.select(doc_id, "text").join(F.broadcast(chosen), doc_id)
 
 
 def train(rows: DataFrame, text: str = "text", label: str = "toxic", max_rows: int = MAX_TRAINING_ROWS, seed: int = 0) -> ToxicityModel:
     """Fit lexicon, trees and calibration on labelled texts.
 
-    At most `max_rows` rows are used, chosen by a hash of the text, so reruns agree. Rows without a
-    label are left out. A quarter of the rows is kept from the lexicon and the trees and calibrates their scores.
+    About `max_rows` rows are used, chosen by a hash of the text, so reruns agree. Rows without a label are left out. A quarter of the rows is kept from
+    the lexicon and the trees and calibrates their scores. If these or the others have no row of one of the two labels, there is nothing
+    to learn, and every text gets the share of toxic rows as its score, 0 without any row.
     """
     place = F.pmod(F.xxhash64(F.lit(seed), F.coalesce(text, F.lit(""))), F.lit(1_000_003))
-    rows = stored(rows.filter(F.col(label).isNotNull()).select(text, label, place.alias("place")).orderBy("place", text).limit(max_rows), "training")
-    lexicon = learn_lexicon(rows.filter("place % 4 != 0"), text, label)
+    rows = rows.filter(F.col(label).isNotNull()).select(text, label, place.alias("place"))
+    chosen = hash_sample(rows, rows.count(), max_rows, text, "place")
+    rows = stored(chosen.repartition(rows.sparkSession.sparkContext.defaultParallelism), "training")
+    held = F.col("place") % 4 == 0
+    kinds = rows.groupBy(held.alias("held"), (F.col(label) > 0).alias("toxic")).agg(F.count("*").alias("n")).collect()
+    if len(kinds) < 4:
+        return ToxicityModel(share=sum(r["n"] for r in kinds if r["toxic"]) / max(sum(r["n"] for r in kinds), 1))
+    lexicon = learn_lexicon(rows.filter(~held), text, label)
     made = stored(with_features(rows, lexicon, text, (label, "place")).withColumn("label", F.col(label).cast("double")), "features")
     steps = [
         VectorAssembler(inputCols=[f"f_{f}" for f in FEATURES], outputCol="features"),
         GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.2, seed=seed, minInstancesPerNode=5),
     ]
-    trees = Pipeline(stages=steps).fit(made.filter("place % 4 != 0"))
-    unseen = _margin(trees.transform(made.filter("place % 4 = 0")))
-    calibration = IsotonicRegression(featuresCol="margin", predictionCol="calibrated").fit(unseen)
+    trees = Pipeline(stages=steps).fit(made.filter(~held))
+    calibration = IsotonicRegression(featuresCol="margin", predictionCol="calibrated").fit(_margin(trees.transform(made.filter(held))))
     return ToxicityModel(lexicon, trees, calibration)
