@@ -95,3 +95,20 @@ def check_surrogate_references(fact: DataFrame, dims: dict[str, DataFrame], tabl
                  F.coalesce("null_rows", F.lit(0)).cast("long").alias("null_rows"),
                  F.coalesce("orphan_rows", F.lit(0)).cast("long").alias("orphan_rows")))
     return reduce(DataFrame.unionByName, reports)
+
+
+def reconcile_totals(left: DataFrame, right: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Totals of `value` per key in two tables, and whether they agree once cut to whole numbers.
+
+    A key that one table lacks, and values that aren't numbers, count as 0. NULL keys equal each other. A last row with
+    `grand_total` true compares the sums over all keys.
+    """
+    number = F.coalesce(F.nanvl(F.trim(F.col(value).cast("string")).try_cast("double"), F.lit(0.0)), F.lit(0.0))
+    side = lambda df, name, other: df.select(*keys, number.alias(name), F.lit(0.0).alias(other))
+    both = side(left, "left_total", "right_total").unionByName(side(right, "right_total", "left_total"))
+    sums = [F.sum(c).alias(c) for c in ("left_total", "right_total")]
+    per_key = both.groupBy(*keys).agg(*sums).withColumn("grand_total", F.lit(False))
+    whole = both.agg(*sums).dropna().withColumn("grand_total", F.lit(True))
+    out = per_key.unionByName(whole, allowMissingColumns=True)
+    difference = F.col("right_total").cast("long") - F.col("left_total").cast("long")
+    return out.select(*keys, "grand_total", "left_total", "right_total", difference.alias("difference"), (difference == 0).alias("ok"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalis.functions.codes import ALL_AGES_ID, age_band_id
+from vitalis.functions.codes import ALL_AGES_ID, age_band_id, age_category, sex_flags
 from vitalis.functions.parse import int_in_range, number_in_range
 from vitalis.functions.text import strip_parenthetical
 from vitalis.operators.reshape import percent_change
@@ -170,11 +170,14 @@ def stage_estimates(raw: DataFrame, rules: DataFrame) -> DataFrame:
         val.alias("valor"),
         F.when(lo <= val, lo).alias("limite_inferior"),
         F.when(hi >= val, hi).alias("limite_superior"),
-        F.col("_source_file").alias("source_file"),
+        F.col("_source_file").alias("source_file"), F.col("_ingestion_timestamp").alias("ingestion_ts"),
     ).dropna(subset=["pais_iso3", "anio", "valor"])
-    staged = staged.distinct()
+    staged = staged.groupBy(*[c for c in staged.columns if c != "ingestion_ts"]).agg(F.max("ingestion_ts").alias("ingestion_ts"))
     out = staged.join(groups, staged["causa"] == groups["group_name"], "left").drop("group_name")
-    return out.select("*", (F.col("sexo") == "Ambos").alias("es_total_sexo"))
+    return out.select(
+        F.monotonically_increasing_id().alias("id_stage"), "*", F.when(F.col("gbd_code").isNotNull(), F.col("causa")).alias("gbd_nombre"),
+        *[flag.alias(name) for name, flag in sex_flags("sexo").items()], age_category("id_etario").alias("categoria_etaria"),
+    )
 
 
 def dim_estimate_profile(raw: DataFrame) -> DataFrame:

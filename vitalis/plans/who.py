@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalis.functions.codes import ALL_AGES_ID, UNKNOWN_AGE_ID, flag_small_cells
+from vitalis.functions.codes import ALL_AGES_ID, UNKNOWN_AGE_ID, age_category, flag_small_cells, sex_flags
 from vitalis.functions.parse import int_in_range, number_in_range, parse_export_time
 from vitalis.functions.text import record_hash, slugify, squash_spaces
 from vitalis.operators.lookup import bounded_broadcast
@@ -152,7 +152,12 @@ def stage_indicators(lines: DataFrame) -> DataFrame:
     df = df.withColumn("small_cell", flag_small_cells(F.col("number"), SMALL_CELL))
     key = ["country_code", "indicator_code", "anio", "sexo", "age_group_code", "age_group"]
     df = _first_per_key(df, key)
-    return df.withColumn("row_hash", record_hash([F.col(c) for c in key], null_token=""))
+    return df.select(
+        F.monotonically_increasing_id().alias("id_stage"), F.lit("WHO").alias("source_system"), F.lit("indicator").alias("table_kind"),
+        F.lit("aggregate").alias("privacy_class"), "*", F.col("indicator_name").alias("gbd_nombre"),
+        *[flag.alias(name) for name, flag in sex_flags("sexo").items()], age_category("id_etario").alias("categoria_etaria"),
+        record_hash([F.col(c) for c in key], null_token="").alias("row_hash"),
+    )
 
 
 def mortality_rate_per_100k(lines: DataFrame) -> DataFrame:
