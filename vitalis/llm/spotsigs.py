@@ -3,16 +3,21 @@
 Common words ("the", "of", "und") occur all through running text but hardly in menus and other boilerplate. Each of them
 is an anchor: it and the next few content words form a signature, and a document's fingerprint is the set of its
 signatures. Likeness is the Jaccard index of two sets.
+
+`similar_points` searches all documents for those like given ones. Sets of very different length can't be alike, so they are dealt to bands
+of length; within a band two sets are compared only if they share one of their rarest signatures, which alike sets always do.
 """
 
 from __future__ import annotations
 
+import math
 from functools import cache
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalis.llm.storage import stored
 from vitalis.llm.text import gram_hashes, map_rows, mixed, word_hashes
 
 CHAIN_WORDS = 2
@@ -87,3 +92,40 @@ def compare_texts(docs: DataFrame, text: str, others: dict[str, str], keep: tupl
 
     texts = [F.col(text).alias("__text"), *(F.col(c).alias(f"__{n}") for n, c in others.items())]
     return map_rows(docs.select(*keep, *texts), run, schema)
+
+
+def fingerprint_points(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> tuple[DataFrame, DataFrame]:
+    """The `point` of each row, and each point's `signatures`: documents with equal fingerprints are one point.
+
+    Texts without words are one point without signatures.
+    """
+    types = dict(docs.dtypes)
+    schema = ", ".join([f"`{c}` {types[c]}" for c in keep] + ["signatures array<long>"])
+    run = lambda cols: {c: cols[c] for c in keep} | {"signatures": [signatures(t).astype(np.int64) for t in cols["__text"]]}
+    made = map_rows(docs.select(*keep, F.col(text).alias("__text")), run, schema)
+    made = stored(made.withColumn("point", F.xxhash64("signatures")), "fingerprints")
+    return made.select(*keep, "point"), made.groupBy("point").agg(F.first("signatures").alias("signatures"))
+
+
+def similar_points(points: DataFrame, queries: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """All points whose likeness to a point of `queries` is at least `threshold`: (`query`, `point`, `likeness`), without the query itself.
+
+    `points` has point and signatures, `queries` some of the points. Nothing is left out: sets that are alike lie in the same or in
+    neighbouring bands, and share one of the first n - ceil(threshold n) + 1 of their n signatures in any common order, here the rarest first.
+    """
+    points = stored(points.filter(F.size("signatures") > 0).withColumn("n", F.size("signatures")), "points")
+    single = points.select("point", "n", F.explode("signatures").alias("signature"))
+    spread = single.groupBy("signature").agg(F.count("*").alias("seen")).filter("seen > 1")  # others have no partner
+    rare = F.row_number().over(Window.partitionBy("point").orderBy("seen", "signature"))
+    # signatures of one document only come first in the order, so they take up places without being joined
+    shared = single.join(spread, "signature").withColumn("place", rare + F.col("n") - F.count("*").over(Window.partitionBy("point")))
+    band = F.floor(F.log("n") / math.log(1.001 / threshold)).cast("int")
+    first = stored(shared.filter(F.col("place") <= F.col("n") - F.ceil(F.col("n") * threshold - 1e-9) + 1).select("point", "signature", band.alias("band")), "rare")
+    asked = first.join(queries.select("point").distinct(), "point", "left_semi").select(
+        F.col("point").alias("query"), "signature", F.explode(F.array(*[F.col("band") + k for k in (-1, 0, 1)])).alias("band"))
+    pairs = asked.join(first, ["band", "signature"]).filter("query != point").select("query", "point").distinct()
+    theirs = points.select(F.col("point").alias("query"), F.col("signatures").alias("own"))
+    both = pairs.join(points.select("point", "signatures"), "point").join(theirs, "query")
+    common = F.size(F.array_intersect("own", "signatures"))
+    likeness = common / (F.size("own") + F.size("signatures") - common)
+    return both.select("query", "point", likeness.alias("likeness")).filter(F.col("likeness") >= threshold)
