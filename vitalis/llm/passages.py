@@ -25,6 +25,7 @@ from vitalis.operators.lookup import bounded_broadcast
 
 SEED_WORDS = 12
 WINDOW_WORDS = 50
+COMMON_PATH = 1_000  # occurrences beyond which what to do with a path is sent to its rows
 _LAST_ID = (1 << 63) - 1
 
 
@@ -67,7 +68,7 @@ def repeated_runs(keyed: DataFrame, window: int = WINDOW_WORDS, seed: int = SEED
     seeds = paths.groupBy("seed").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).filter("lo < hi").select("seed")
     seeds = stored(seeds, "shared-seeds")
     shared = stored(paths.join(seeds, "seed"), "shared-paths")
-    kinds = shared.groupBy("seed", "path", "n").agg(F.min(F.struct("id", "tag", "first")).alias("at"))
+    kinds = shared.groupBy("seed", "path", "n").agg(F.min(F.struct("id", "tag", "first")).alias("at"), F.count("*").alias("times"))
     kinds = stored(kinds, "path-kinds")
     branching = stored(kinds.groupBy("seed").count().filter("count > 1").select("seed"), "branching-seeds")
     # windows of different paths with one seed, read again where they first occur
@@ -96,10 +97,15 @@ def repeated_runs(keyed: DataFrame, window: int = WINDOW_WORDS, seed: int = SEED
     earlier = edges.join(owners, ["seed", "edge"]).filter("owner < id").groupBy("seed", "path").agg(
         F.bit_or(F.expr("shiftleft(1L, at)")).alias("own")
     )
-    decided = kinds.select("seed", "path", F.col("at.id").alias("first_id")).join(earlier, ["seed", "path"], "left")
+    decided = kinds.select("seed", "path", "times", F.col("at.id").alias("first_id")).join(earlier, ["seed", "path"], "left")
+    decided = stored(decided, "decided-paths")
     every = F.expr("shiftleft(1L, n) - 1L")
     bits = F.when(F.col("id") > F.col("first_id"), every).otherwise(F.coalesce("own", F.lit(0)))
-    return shared.join(decided, ["seed", "path"]).select("id", "tag", "first", bits.alias("windows")).filter("windows != 0")
+    # a path that very many documents have would send all its rows to one task, but is one row here
+    hot = bounded_broadcast(decided.filter(F.col("times") > COMMON_PATH))
+    others = shared.join(hot.select("seed", "path"), ["seed", "path"], "left_anti").join(decided.filter(F.col("times") <= COMMON_PATH), ["seed", "path"])
+    found = shared.join(hot, ["seed", "path"]).unionByName(others)
+    return found.select("id", "tag", "first", bits.alias("windows")).filter("windows != 0")
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW_WORDS,
