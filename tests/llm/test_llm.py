@@ -83,7 +83,9 @@ def test_near_duplicate_groups(docs, empty):
     assert simhash.near_duplicate_groups(simhash.fingerprints(empty)).count() == 0
 
 
-def test_passages_match_brute_force(docs, empty):
+@pytest.mark.parametrize("common", [1, passages.COMMON_PATH])
+def test_passages_match_brute_force(docs, empty, monkeypatch, common):
+    monkeypatch.setattr(passages, "COMMON_PATH", common)
     got = {r["doc_id"]: r for r in passages.remove_repeats(docs).collect() if r["doc_id"] is not None}
     texts = {r["doc_id"]: r["text"] or "" for r in docs.collect() if r["doc_id"] is not None}
     seen: set = set()
