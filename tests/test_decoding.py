@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import re
+from contextlib import redirect_stdout
+from io import StringIO
+
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from vitalis import jobs
+from vitalis.functions.text import clean_text, is_unclean
 from vitalis.plans import estimates
-from vitalis.plans.records import Decoder
+from vitalis.plans.deaths import null_marker_profile
+from vitalis.plans.records import RAW_TEXT_COLUMNS, Decoder
+from vitalis.plans.warehouse import fact_deaths_natural
 
 DICTIONARY = [
     (1, "Variables", None, None), (2, "Departamento de ocurrencia", "01", "Valle Central"), (3, None, "Código", "x"), (4, None, "02", "Sierra Alta "),
@@ -41,3 +48,28 @@ def test_estimates_are_keyed_to_their_own_cause(spark):
     raw, rules = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("gbd_estimates", "cause_rules"))
     staged = estimates.stage_estimates(raw, rules).groupBy("causa").agg(F.count("*").alias("n")).collect()
     assert dict(map(tuple, named)) == dict(map(tuple, staged))
+
+
+def test_conforming_many_columns_keeps_generated_code_compilable(spark):
+    """The JVM does not compile methods of over 8,000 bytes, so rows would be interpreted."""
+    lines = spark.createDataFrame([(*r, "d.csv") for r in DICTIONARY], "line_no long, _c0 string, _c1 string, _c2 string, _source_file string")
+    rows = spark.createDataFrame([["1"] * len(RAW_TEXT_COLUMNS)], ", ".join(f"{c} string" for c in RAW_TEXT_COLUMNS))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        with redirect_stdout(StringIO()) as text:
+            fact_deaths_natural(rows, lines).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", text.getvalue())]
+    assert sizes and max(sizes) < 8000
+
+
+def test_only_unclean_values_are_profiled_and_cleaned(spark):
+    """The values are made up."""
+    values = ["01", "a b", "", " ", " a", "a ", "a  b", "a\u00a0b", "\ufeffa", "a\tb", "a\n", "IGNORADO", " Ignorado ", "ignorados", None]
+    rows = spark.createDataFrame([(v,) for v in values], "v string")
+    out = rows.select("v", is_unclean("v").alias("unclean"), clean_text("v").alias("clean")).collect()
+    assert [r.v for r in out if r.unclean is False] == ["01", "a b", "ignorados"]
+    assert [r.clean for r in out] == ["01", "a b", None, None, "a", "a", "a b", "a b", "a", "a b", "a", None, None, "ignorados", None]
+    assert null_marker_profile(rows).collect() == [("v", 15, 1, 2, 2, 8)]
