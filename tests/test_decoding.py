@@ -36,6 +36,22 @@ def test_maps_and_joins_decode_alike(spark):
         ], key=str)
 
 
+def test_values_spelt_as_in_the_dictionary_decode_alike(spark):
+    """Labels that differ in case only, and a label that is also a code, need no cleaning but the same rules."""
+    lines = [*DICTIONARY, (9, "Sexo del difunto(a)", "Mujer", "Otro")]
+    lines = spark.createDataFrame([(*r, "d.csv") for r in lines], "line_no long, _c0 string, _c1 string, _c2 string, _source_file string")
+    rows = spark.createDataFrame([("valle", "Mujer"), ("Valle", "Hombre"), ("Sierra Alta", "2"), (" valle", " Mujer ")], "depocu string, sexo string")
+    for dec in (Decoder(lines), Decoder(lines, max_rows=2)):
+        out = dec.decode(dec.with_department(rows), "sexo", "label", match_labels=False).select("department", "label").collect()
+        assert sorted(map(tuple, out)) == [("Sierra Alta", "Mujer"), ("Valle", "Hombre"), ("Valle", "Otro"), ("Valle", "Otro")]
+
+
+def test_view_decodes_only_after_repeats_are_gone(spark):
+    plan = jobs.view_deaths(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    distinct = plan[plan.index("__row_a"):]  # what stands below reads the landed records
+    assert "zip_with" in plan and "zip_with" not in distinct[distinct.index("\n"):]
+
+
 def test_stage_decodes_without_joins(spark):
     plan = jobs.stage_death_records(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") <= 5

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vitalis.functions.codes import age_category, is_pre_covid
 from vitalis.functions.parse import int_in_range, month_name, number_in_range, period_start
 from vitalis.operators.crosswalk import describe_codes
-from vitalis.operators.lookup import bounded_broadcast, star_join
+from vitalis.operators.lookup import bounded_broadcast
 from vitalis.plans import estimates, national, warehouse, who
 from vitalis.plans.records import NOT_APPLICABLE, Decoder, counted, with_cause_group, with_year
 
@@ -20,12 +20,15 @@ ALL_CAUSES = "all causes"
 
 
 def _age_labels(df: DataFrame) -> DataFrame:
-    """Attach the age grid's `grupo_edad` and `categoria_etaria` by `id_etario`."""
+    """Attach the age grid's `grupo_edad` and `categoria_etaria` by `id_etario`.
+
+    The join keeps every row. An inner one would let Spark test `id_etario` early, and so decode ages before repeated records are gone.
+    """
     ages = warehouse.dim_age(df.sparkSession).select(
         F.col("id_etario"), F.when(F.col("id_etario") == 98, "No especificada").otherwise(F.col("grupo_edad")).alias("grupo_edad"),
         age_category(F.col("id_etario")).alias("categoria_etaria"),
     )
-    return star_join(df.drop("grupo_edad", "categoria_etaria"), [(ages, "id_etario")])
+    return df.drop("grupo_edad", "categoria_etaria").join(bounded_broadcast(ages), "id_etario", "left")
 
 
 def deaths_view(fact: DataFrame, icd_names: DataFrame, rules: DataFrame) -> DataFrame:
