@@ -57,6 +57,13 @@ def test_stage_decodes_without_joins(spark):
     assert plan.count("BroadcastHashJoin") <= 5
 
 
+def test_stage_decodes_each_column_once(spark, monkeypatch):
+    decoded, decode = [], Decoder.decode
+    monkeypatch.setattr(Decoder, "decode", lambda self, df, column, *a, **k: decoded.append(column) or decode(self, df, column, *a, **k))
+    jobs.stage_death_records(spark, data_dir("sf0.001"))
+    assert "perdif" in decoded and len(decoded) == len(set(decoded))
+
+
 def test_estimates_are_keyed_to_their_own_cause(spark):
     root = data_dir("sf0.001")
     fact, causes = jobs.fact_estimates(spark, root), jobs.dim_cause(spark, root)
