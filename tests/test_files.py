@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from vitalis.sources.files import file_manifest, read_drifting_csvs, read_headerless_csv
+from vitalis.sources.files import file_manifest, read_drifting_csvs, read_headerless_csv, write_table
 
 
 def test_headerless_lines_keep_their_order(spark, scratch):
@@ -33,3 +33,14 @@ def test_manifest_lists_missing_files(spark, scratch):
     (folder / "a.csv").write_text("x")
     found = {r["file_name"]: (r["present"], r["length"]) for r in file_manifest(spark, str(folder), "*.csv", ["a.csv", "b.csv"]).collect()}
     assert found == {"a.csv": (True, 1), "b.csv": (False, None)}
+
+
+def test_partitioned_tables_are_written_without_sorting(spark, scratch):
+    rows = spark.range(1000).selectExpr("id", "id % 3 AS part")
+    path = write_table(rows, f"{scratch}/parts", partition_by=["part"])
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = runs.apply(runs.size() - 1).physicalPlanDescription()
+    assert "InsertIntoHadoopFsRelationCommand" in plan and "Sort" not in plan
+    assert sorted(p.name for p in Path(path).glob("part=*")) == ["part=0", "part=1", "part=2"]
+    assert spark.read.parquet(path).count() == 1000
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
