@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vitalis.llm import chat, graph, mixing, packing, passages, perplexity, pii, rules, simhash, spotsigs, toxicity
 from vitalis.llm.jobs import tokenizer_file
+from vitalis.llm.text import map_rows
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 LONG = " ".join(f"w{i % 997}" for i in range(30_000))
@@ -36,6 +37,12 @@ def empty(spark):
     return spark.createDataFrame([], DOCS)
 
 
+def test_long_texts_are_handled_a_few_at_a_time(spark):
+    texts = spark.range(0, 40, 1, 1).selectExpr("id", "repeat('x', 1000000) AS text")
+    got = map_rows(texts, lambda cols: {"id": cols["id"], "together": [len(cols["id"])] * len(cols["id"])}, "id long, together long").collect()
+    assert [r["id"] for r in got] == list(range(40)) and max(r["together"] for r in got) <= 9
+
+
 def test_components_follow_chains_and_hubs(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (200, 201), (201, 200)]
     got = dict(graph.connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
