@@ -67,6 +67,14 @@ def test_rows_count_once_only_if_all_columns_are_equal(spark):
     assert counted(table).count() == 4
 
 
+def test_records_are_dealt_out_before_repeats_are_sought(spark):
+    table = spark.createDataFrame([("a", "b"), ("a", "b"), ("a", None)], "x string, y string")
+    for once in (counted(table), counted(table, "x")):
+        plan = once._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+        assert once.count() == 2
+
+
 def test_bounds_are_inclusive(spark):
     values = spark.createDataFrame([("1",), ("5",), ("6",), ("x",), (None,)], "v string")
     assert [r[0] for r in values.select(int_in_range("v", 1, 5)).collect()] == [1, 5, None, None, None]
