@@ -185,3 +185,11 @@ def test_registration_lag_counts_distinct_rows_and_keeps_odd_lags(spark):
         (2020, 0): (1, 1 / 6), (2020, 2): (1, 1 / 6), (2020, 1): (1, 1 / 6),
         (2020, None): (2, 2 / 6), (2020, -1): (1, 1 / 6), (2021, 0): (1, 1.0),
     }
+
+
+def test_keys_are_shuffled_as_fingerprints(spark):
+    df = spark.createDataFrame([("a", "b"), ("a", None), (None, "a"), (None, "a")], "x string, y string")
+    checked = check_primary_key(df, ["x", "y"], "t")
+    plan = checked._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(" in plan and "hashpartitioning(x" not in plan
+    assert (checked.first()["distinct_keys"], checked.first()["collisions"]) == (3, 1)
